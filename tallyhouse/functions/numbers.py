@@ -40,6 +40,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value held within two bounds; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def finite(value: Column) -> Column:
     """The value, or null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -1,14 +1,25 @@
 """Text rules. Comparisons with a literal ignore case; accents and spaces always matter."""
 
 from collections.abc import Iterable, Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SPELLINGS = 32
+
 
 def is_one_of(text: Column, values: Iterable[str]) -> Column:
-    """Whether the text equals one of the values in any case; null for null text."""
-    return F.lower(text).isin([value.lower() for value in values])
+    """Whether the text equals one of the values in any case; null for null text.
+
+    Short values are looked up by all their spellings. That is faster than lower-casing every cell,
+    and as a filter it reaches the Parquet reader.
+    """
+    lowered = [value.lower() for value in values]
+    if sum(2 ** len(value) for value in lowered) > _MAX_SPELLINGS or not "".join(lowered).isascii():
+        return F.lower(text).isin(lowered)
+    cases = (letters for value in lowered for letters in product(*zip(value, value.upper())))
+    return text.isin(sorted(set(map("".join, cases))))
 
 
 def contains(text: Column, part: str) -> Column:

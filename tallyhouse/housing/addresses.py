@@ -68,46 +68,22 @@ _SUFFIX, _DIRECTION = _any_of(STREET_SUFFIXES), _any_of(DIRECTIONS)
 _CARE_OF = r"(?<![^,])(?:C/O|ATTN:?) ([^,]*)"
 _BOX = r"(?:\b(?:P ?O|POST OFFICE) ?BOX\b|(?<![^,])BOX(?= \d)) ?#?(\d[\w-]*)?"
 _NUMBERED_UNIT = rf"(?:\b{_any_of(UNIT_KINDS)} #?|# ?)(?:[A-Z]?-?\d[\w-]*|[A-Z])\b"
-_UNIT = rf"{_NUMBERED_UNIT}|(?<![^,])(?:{'|'.join(UNNUMBERED_UNITS)})(?![^,])"
+_FIELD_START_OR_STREET_END = rf"(?:(?<![^,])|(?<=\d | {_SUFFIX} ))"
+_UNIT = rf"{_NUMBERED_UNIT}|\b{_FIELD_START_OR_STREET_END}(?:{'|'.join(UNNUMBERED_UNITS)})(?![^,])"
 _POSTAL_CODE = r"(?<=[ ,][A-Z]{2})[ ,](\d{5}(?:-\d{4})?)$"
 _HOUSE_NUMBER = r"^(\d+[A-Z]?(?:-\d+[A-Z]?)?(?: \d/\d)?) "
-_STATE = r"(?:^|,)([A-Z]{2})$"
+_STATE = r"^([A-Z]{2})$"
+
+# A cheap test for whether an address can hold any of the parts that are lifted out. Most hold none.
+_MARKER_WORDS = ("ATTN", "C/O", *UNIT_KINDS, *UNIT_KINDS.values(), *UNNUMBERED_UNITS)
+_MARKER = rf"[ ,](?:(?:{'|'.join(_MARKER_WORDS)})\b|(?:P?O)?BOX|\d{{5}})"
 
 
 def parse_addresses(rows: DataFrame, column: str) -> DataFrame:
     """Add the :data:`PARTS` of the address in ``column``, upper-cased and null where absent."""
-    rest = F.col("_rest")
-    one_line = F.regexp_replace(F.upper(F.replace(F.col(column), F.lit("."))), r"\R", ",")
-    parsed = rows.withColumn("_rest", _tidy(F.regexp_replace(one_line, r"\h+", " ")))
-
-    units = F.array_join(F.regexp_extract_all(rest, F.lit(_UNIT), 0), " ")
-    lifted = "|".join([_CARE_OF, _BOX, _UNIT, _POSTAL_CODE])
-    parsed = parsed.withColumns(
-        {
-            "care_of": _found(rest, _CARE_OF),
-            "po_box": _found(rest, _BOX),
-            "_has_box": rest.rlike(_BOX),
-            "unit": _blank_as_null(units),
-            "postal_code": _found(rest, _POSTAL_CODE),
-            "_rest": _tidy(F.regexp_replace(rest, lifted, ",")),
-        }
-    )
-    parsed = parsed.withColumn("_rest", _restore_commas(rest))
-    parsed = parsed.withColumns(
-        {"state": _found(rest, _STATE), "_rest": F.regexp_replace(rest, _STATE, "")}
-    )
-
-    # Beside a box, a lone field without a house number is the city.
-    has_street = rest.contains(",") | ~F.col("_has_box") | rest.rlike(_HOUSE_NUMBER)
-    street = F.regexp_replace(F.substring_index(rest, ",", 1), _HOUSE_NUMBER, "")
-    city = F.when(rest.contains(",") | ~has_street, F.substring_index(rest, ",", -1))
-    parsed = parsed.withColumns(
-        {
-            "house_number": _found(rest, _HOUSE_NUMBER),
-            "street": _blank_as_null(F.when(has_street, street)),
-            "city": _blank_as_null(city),
-        }
-    )
+    plain = F.upper(F.translate(column, "\n\r\t\N{NO-BREAK SPACE}.", ",,  "))
+    parsed = _lift_marked_parts(rows.withColumn("_rest", _tidy(plain)))
+    parsed = _split_street_and_place(parsed)
     standard = {"street": _standard_street(F.col("street")), "unit": _standard_unit(F.col("unit"))}
     return parsed.withColumns(standard).select(*rows.columns, *PARTS)
 
@@ -156,23 +132,60 @@ def standardize_addresses(staging: DataFrame) -> DataFrame:
     return completed.withColumn("standard_address", _blank_as_null(standard))
 
 
+def _lift_marked_parts(rows: DataFrame) -> DataFrame:
+    """Move the addressee, box, unit and postal code from ``_rest`` into their own columns."""
+    rest, marked = F.col("_rest"), F.col("_marked")
+    has_marker = F.concat(F.lit(","), rest).rlike(_MARKER) | rest.contains("#")
+    units = F.array_join(F.regexp_extract_all(marked, F.lit(_UNIT), 0), " ")
+    remainder = F.regexp_replace(marked, "|".join([_CARE_OF, _BOX, _UNIT, _POSTAL_CODE]), ",")
+    return rows.withColumn("_marked", F.when(has_marker, rest)).withColumns(
+        {
+            "care_of": _found(marked, _CARE_OF),
+            "po_box": _found(marked, _BOX),
+            "unit": _blank_as_null(units),
+            "postal_code": _found(marked, _POSTAL_CODE),
+            "_has_box": marked.isNotNull() & marked.rlike(_BOX),
+            "_rest": F.coalesce(_tidy(remainder), rest),
+        }
+    )
+
+
+def _split_street_and_place(rows: DataFrame) -> DataFrame:
+    rest = F.col("_rest")
+    first, last = F.substring_index(rest, ",", 1), F.substring_index(rest, ",", -1)
+    # A box without a house stands in for the street, so its first field is already the city.
+    no_street = F.when(F.col("_has_box") & ~rest.rlike(_HOUSE_NUMBER), ",").otherwise("")
+    return (
+        rows.withColumn("_rest", _restore_commas(F.concat(no_street, rest)))
+        .withColumn("state", _found(last, _STATE))
+        .withColumn("_rest", F.nvl2(F.col("state"), F.left(rest, F.length(rest) - 3), rest))
+        .withColumns(
+            {
+                "house_number": _found(first, _HOUSE_NUMBER),
+                "street": _blank_as_null(F.regexp_replace(first, _HOUSE_NUMBER, "")),
+                "city": F.when(rest.contains(","), _blank_as_null(last)),
+            }
+        )
+    )
+
+
 def _blank_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _found(text: Column, pattern: str) -> Column:
-    return _blank_as_null(F.regexp_extract(text, pattern, 1))
+def _found(text: Column, pattern: str, group: int = 1) -> Column:
+    return _blank_as_null(F.regexp_extract(text, pattern, group))
 
 
 def _tidy(text: Column) -> Column:
-    """Fields separated by a bare comma, none of them empty."""
-    return F.btrim(F.regexp_replace(text, " ?,[ ,]*", ","), F.lit(" ,"))
+    """Fields separated by a bare comma, none of them empty, and words by one space."""
+    return F.btrim(F.regexp_replace(text, " *+(,)[ ,]*|( ) +", "$1$2"), F.lit(" ,"))
 
 
 def _restore_commas(text: Column) -> Column:
     """Separate ``12 OAK ST ALTON TN``: the street ends with its suffix, the state stands last."""
-    street = rf"^(\d[^ ,]* [^,]+? {_SUFFIX}(?: {_SUFFIX})*+(?: {_DIRECTION})?+) (?=[^,]*$)"
-    return F.regexp_replace(F.regexp_replace(text, street, "$1,"), "(,[^,]+) ([A-Z]{2})$", "$1,$2")
+    street = rf"^(?=[^,]*+$)(\d\S* .+? {_SUFFIX}(?: {_SUFFIX})*+(?: {_DIRECTION})?+) "
+    return F.regexp_replace(F.regexp_replace(text, street, "$1,"), ",([^,]+) ([A-Z]{2})$", ",$1,$2")
 
 
 def _abbreviated(word: Column, abbreviations: Mapping[str, str]) -> Column:
@@ -181,10 +194,9 @@ def _abbreviated(word: Column, abbreviations: Mapping[str, str]) -> Column:
 
 
 def _standard_street(street: Column) -> Column:
-    """Abbreviate the directions and the suffix, but not the name: ``NORTH COURT`` is ``NORTH CT``."""
+    """Abbreviate directions and suffix but not the name: ``NORTH COURT`` is ``NORTH CT``."""
     shape = rf"^(?:({_DIRECTION}) (?!{_SUFFIX}$))?(.+?)(?: ({_SUFFIX})(?: ({_DIRECTION}))?)?$"
-    words = F.split(F.regexp_replace(street, shape, "$1,$2,$3,$4"), ",")
-    before, name, suffix, after = (F.get(words, index) for index in range(4))
+    before, name, suffix, after = (_found(street, shape, group) for group in range(1, 5))
     standard = F.concat_ws(
         " ",
         _abbreviated(before, DIRECTIONS),
@@ -192,7 +204,9 @@ def _standard_street(street: Column) -> Column:
         _abbreviated(suffix, STREET_SUFFIXES),
         _abbreviated(after, DIRECTIONS),
     )
-    return _blank_as_null(F.trim(standard))
+    long_words = [word for word, short in (STREET_SUFFIXES | DIRECTIONS).items() if word != short]
+    has_long_word = F.arrays_overlap(F.split(street, " "), F.lit(long_words))
+    return F.when(has_long_word, standard).otherwise(street)
 
 
 def _standard_unit(unit: Column) -> Column:

@@ -108,7 +108,10 @@ def number_duplicates(staging: DataFrame) -> DataFrame:
     order = [name for name in STAGING_COLUMNS if name not in SALE_KEY]
     known_before_fill = [name for name in SALE_KEY if name in STAGING_COLUMNS]
     hot = find_hot_keys(parse_records(staging.select(known_before_fill)), known_before_fill)
-    return over_groups(apply_rules(staging), SALE_KEY, order, {"row_num": position()}, hot)
+    records = recode_vacancy(split_property_address(fill_addresses(parse_records(staging))))
+    numbered = over_groups(records, SALE_KEY, order, {"row_num": position()}, hot)
+    # The owner's address is split last, so that its parts stay out of the shuffle.
+    return reshape(split_owner_address(numbered), drop=[], move_after={"owner_state": ["row_num"]})
 
 
 def find_duplicates(staging: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from tallyhouse.functions.text import canonical, digest
 from tallyhouse.housing.cleaning import priced_records
 from tallyhouse.operators.cleaning import normalize_nulls
 from tallyhouse.operators.components import clusters, star_edges
-from tallyhouse.operators.skew import measured
 from tallyhouse.operators.spelling import one_edit_links
 from tallyhouse.sources.folders import Scratch, materialize
 
@@ -29,7 +28,7 @@ def duplicate_clusters(staging: DataFrame) -> DataFrame:
     """
     records = priced_records(staging).withColumnRenamed("uniqueid", "node").dropna(subset="node")
     agreements = F.array(*[agreement_key(*rule) for rule in MATCH_RULES])
-    links = measured(records.select("node", F.explode(agreements).alias("link")))
+    links = records.select("node", F.explode(agreements).alias("link"))
     clustered = clusters(records.select("node").distinct(), star_edges(links))
     return clustered.toDF("uniqueid", "cluster_id", "cluster_size")
 
@@ -48,11 +47,12 @@ def owner_clusters(staging: DataFrame) -> DataFrame:
             canonical(F.col("owneraddress")).alias("address"),
             "parcelid",
         )
-        .withColumn("node", agreement_key("owner", "address"))
     )
-    spellings = materialize(records.select("node", "owner", "address").distinct())
-    moves = records.select("node", agreement_key("owner", "parcelid").alias("link"))
+    keys = {"node": agreement_key("owner", "address"), "link": agreement_key("owner", "parcelid")}
     with Scratch(staging.sparkSession) as scratch:
+        records = scratch.keep(records.withColumns(keys).drop("parcelid"))
+        spellings = materialize(records.drop("link").distinct())
+        moves = records.select("node", "link")
         slips = one_edit_links(spellings, "address", "owner", scratch)
         labelled = spellings.withColumn("spelling", F.struct("owner", "address"))
         clustered = clusters(labelled, star_edges(moves.union(slips)), label="spelling")

@@ -32,14 +32,16 @@ def peer_groups(vaccinations: DataFrame, groups: int = 4, restarts: int = 3) ->
     several starts is taken.
     """
     profiles = materialize(indicators(countries(vaccinations), PEER_FEATURES))
-    moments = profiles.agg(*[F.array(F.avg(f), F.stddev_pop(f)) for f in PEER_FEATURES]).first()
-    if moments[0][0] is None:
+    # A feature that does not vary adds nothing to any distance.
+    summaries = [
+        F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))).alias(name)
+        for name in PEER_FEATURES
+    ]
+    moments = {name: pair for name, pair in profiles.agg(*summaries).first().asDict().items() if pair}
+    if not moments:
         return profiles.withColumn("peer_group", F.lit(0))
 
-    scaled = [
-        (F.col(name) - mean) / spread if spread > 1e-12 * abs(mean) else F.lit(0.0)
-        for name, (mean, spread) in zip(PEER_FEATURES, moments)
-    ]
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.items()]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     search = KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-3)
     models = search.fit(points, [{search.seed: seed} for seed in range(restarts)])

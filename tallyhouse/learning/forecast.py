@@ -1,14 +1,18 @@
 """Forecasting each country's daily deaths a week ahead.
 
-One regression serves all countries. On a log scale it combines the recent level of deaths with the
-growth of cases, which deaths follow. Every feature of a day ends a full week before that day.
+One regression serves all countries. On a log scale it predicts the departure from the last known
+week's mean, mainly from the growth of cases, which deaths follow. With little to learn from, it
+falls back on that mean. Every feature of a day ends a full week before that day.
 """
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import clamp
 from tallyhouse.learning.fitting import fit, with_features
 from tallyhouse.panel.days import DAY_KEY, countries, daily_reports, timeline
 from tallyhouse.sources.folders import materialize
@@ -52,8 +56,9 @@ def outlook(model: PipelineModel, deaths: DataFrame) -> DataFrame:
 
 
 def _fit(reports: DataFrame) -> PipelineModel:
-    examples = reports.dropna(subset=_COMPARED).withColumn("label", F.log1p("actual_deaths"))
-    return fit(LinearRegression(solver="normal", regParam=1e-3), examples, [0.0])
+    departure = F.log1p("actual_deaths") - F.col("feature_level")
+    examples = reports.dropna(subset=_COMPARED).withColumn("label", departure)
+    return fit(LinearRegression(solver="normal", regParam=0.02), examples, [0.0])
 
 
 def _reports(deaths: DataFrame) -> DataFrame:
@@ -99,5 +104,5 @@ def _features(reports: DataFrame) -> DataFrame:
 
 
 def _predicted_deaths() -> Column:
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.log(F.lit(2.0**63)))
-    return F.expm1(bounded).alias("predicted_deaths")
+    log_deaths = clamp(F.col("feature_level") + F.col("prediction"), 0, math.log(2**63))
+    return F.expm1(log_deaths).alias("predicted_deaths")

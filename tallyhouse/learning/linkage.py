@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import loose_date
 from tallyhouse.functions.numbers import money, whole_number
-from tallyhouse.functions.text import canonical, digest, field
+from tallyhouse.functions.text import canonical, digest
+from tallyhouse.housing.addresses import parse_addresses
 from tallyhouse.learning.match_model import CLOSE, DIFFERENT, EQUAL, FIELDS, MISSING, MatchModel
 from tallyhouse.operators.cleaning import normalize_nulls, nulls_last
 from tallyhouse.operators.components import clusters
@@ -63,7 +64,7 @@ def comparable_records(staging: DataFrame) -> DataFrame:
     """The distinct records, each with its number of ``copies`` and its fields in standard form."""
     fields = {
         "parcel": F.col("parcelid"),
-        "street": F.nullif(canonical(field(F.col("propertyaddress"), 1)), F.lit("")),
+        "street": F.nullif(F.concat_ws(" ", "house_number", "street"), F.lit("")),
         "assessment": whole_number(F.col("totalvalue")),
         "deed": F.col("legalreference"),
         "date": loose_date(F.col("saledate")),
@@ -71,7 +72,8 @@ def comparable_records(staging: DataFrame) -> DataFrame:
         "owner": F.nullif(canonical(F.col("ownername")), F.lit("")),
     }
     node = digest(*map(F.col, staging.columns))
-    standard = normalize_nulls(staging).withColumns(fields | {"node": node})
+    parsed = parse_addresses(normalize_nulls(staging), "propertyaddress")
+    standard = parsed.withColumns(fields | {"node": node})
     return standard.groupBy("node", "uniqueid", *FIELDS).agg(F.count("*").alias("copies"))
 
 
@@ -82,7 +84,7 @@ def compare_neighbours(records: DataFrame) -> DataFrame:
             F.col(block).isNotNull(),
             F.struct(
                 F.xxhash64(F.lit(block), block).alias("block"),
-                F.array(*[F.col(name).cast("string") for name in order]).alias("place"),
+                F.concat_ws("|", *[F.concat_ws("", name) for name in order]).alias("place"),
             ),
         )
         for block, order in PASSES.items()

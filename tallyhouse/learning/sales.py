@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import whole_number
+from tallyhouse.functions.numbers import clamp, whole_number
 from tallyhouse.functions.text import canonical, field, is_one_of
 from tallyhouse.housing.cleaning import priced_records
 from tallyhouse.learning.fitting import fit, with_features
@@ -39,7 +39,7 @@ def predict_prices(
 ) -> DataFrame:
     """The recorded and the predicted price of every sale from ``from_year`` on."""
     records = priced_records(staging).where(F.year("saledate") >= from_year)
-    predicted = F.exp(_clamp(F.col("prediction"), 0, math.log(_MAX_PRICE)))
+    predicted = F.exp(clamp(F.col("prediction"), 0, math.log(_MAX_PRICE)))
     scored = model.transform(_price_features(records))
     return scored.select("uniqueid", "saledate", "price", predicted.alias("predicted_price"))
 
@@ -91,7 +91,7 @@ def _price_features(records: DataFrame) -> DataFrame:
         "built_later": F.when(age < 0, land_share),
         "built_that_year": F.when(age == 0, land_share),
         # Limited, so that a mistyped year does not tilt the trend.
-        "years": _clamp(F.unix_date("saledate") / 365.25, 0, 100),
+        "years": clamp(F.unix_date("saledate") / 365.25, 0, 100),
     }
     # Without an assessment, land use and city have to explain the whole level of the price.
     basis = is_assessed.cast("string")
@@ -102,7 +102,7 @@ def _price_features(records: DataFrame) -> DataFrame:
 def _vacancy_features(records: DataFrame) -> DataFrame:
     age = F.col("building_age")
     log_price = F.when(F.col("price") >= MIN_MARKET_PRICE, F.log("price"))
-    discount = _clamp(F.col("log_value") - log_price, 0, 1)
+    discount = clamp(F.col("log_value") - log_price, 0, 1)
     numbers = {
         "is_assessed": F.col("log_value").isNotNull(),
         "has_no_building": ~F.col("has_building"),
@@ -112,7 +112,3 @@ def _vacancy_features(records: DataFrame) -> DataFrame:
         "discount_before_building": F.when(age <= 0, discount),
     }
     return with_features(_with_assessment(records), numbers, {"use": F.col("land_use")})
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -15,15 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.sources.folders import Scratch, materialize
 
 
 def star_edges(links: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all ``node``s with the same non-null ``link``."""
-    links = links.dropna(subset=["node", "link"])
+    links = measured(links).dropna()
     spans = links.groupBy("link").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    hubs = spans.where(F.col("b") != F.col("last")).select("link", "b")
+    hubs = measured(spans.where(F.col("b") != F.col("last")).select("link", "b"))
     return lookup(links, hubs, ["link"], "inner").select(F.col("node").alias("a"), "b")
 
 

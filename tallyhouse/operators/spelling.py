@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.sources.folders import Scratch
 
 
@@ -46,4 +46,4 @@ def _sharing_a_half(named: DataFrame, scratch: Scratch) -> DataFrame:
     offered = F.array(*halves(F.length(value)), *halves(F.length(value) + 1))
     offers = scratch.keep(named.select("node", F.explode(offered).alias("half")))
     shared = offers.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return lookup(offers, shared, ["half"], "left_semi").select("node")
+    return measured(lookup(offers, measured(shared), ["half"], "left_semi").select("node"))

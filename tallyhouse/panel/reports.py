@@ -28,17 +28,11 @@ def death_percent(deaths: DataFrame, name_part: str = DEFAULT_LOCATION) -> DataF
     )
 
 
-def infected_percent(
-    deaths: DataFrame, location: str = DEFAULT_LOCATION, match_case: bool = False
-) -> DataFrame:
-    """Day by day the share of one location's people infected so far.
-
-    With ``match_case`` the filter reaches the Parquet reader, which can then skip row groups.
-    """
-    name = F.col("location")
+def infected_percent(deaths: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:
+    """Day by day the share of one location's people infected so far."""
     share = rounded_percent(F.col("total_cases"), F.col("population"), 4)
     return (
-        deaths.where(name == location if match_case else is_one_of(name, [location]))
+        deaths.where(is_one_of(F.col("location"), [location]))
         .select(*REPORT_KEY, "population", "total_cases", share.alias("infected_percentage"))
         .orderBy(REPORT_KEY)
     )

@@ -7,6 +7,7 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
     """A local session with one shuffle partition per core and without the web page."""
     defaults = {
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": "8g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression slows down building wide plans.

@@ -8,6 +8,7 @@ A job that stops early leaves the table as it was, and readers of the old versio
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ class Namespace:
         location = f"LOCATION {sql_text(folders.qualified(spark, folder))}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {location}")
         facts = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())
-        return cls(spark, name, facts["Location"])
+        return cls(spark, name, unquote(facts["Location"]))
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
