@@ -1,12 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,64 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped when it is about to call a method for the ``call``-th time."""
+    original, calls = getattr(owner, method), []
+
+    def guarded(*args: object, **kwargs: object) -> object:
+        calls.append(args)
+        if len(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, method, guarded)
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a file with CRLF line ends."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+
+
+def unpack_files(data_dir: str, table: str, folder: Path) -> str:
+    """Write a table of lines as the files that it describes."""
+    files = f"SELECT file_name, list(line_text ORDER BY line_no) FROM {table} GROUP BY 1"
+    folder.mkdir()
+    for name, lines in sql_rows(data_dir, files):
+        write_lines(folder / name.lstrip("_"), *lines)
+    return str(folder)
+
+
 def arrow_table(schema: StructType, records: Iterable[dict]) -> pa.Table:
     """A table in which every column that a record omits is null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
