@@ -6,36 +6,45 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import sql_name, sql_text
+
 _MAX_SPELLINGS = 32
 
 
-def is_one_of(text: Column, values: Iterable[str]) -> Column:
-    """Whether the text equals one of the values in any case; null for null text.
+def one_of_sql(column: str, values: Iterable[str]) -> str:
+    """SQL for whether a column equals one of the values in any case; null for null text.
 
     Short values are looked up by all their spellings. That is faster than lower-casing every cell,
     and as a filter it reaches the Parquet reader.
     """
-    lowered = [value.lower() for value in values]
+    text, lowered = sql_name(column), [value.lower() for value in values]
+    if not lowered:
+        return f"{text} <> {text}"
     if sum(2 ** len(value) for value in lowered) > _MAX_SPELLINGS or not "".join(lowered).isascii():
-        return F.lower(text).isin(lowered)
-    cases = (letters for value in lowered for letters in product(*zip(value, value.upper())))
-    return text.isin(sorted(set(map("".join, cases))))
+        return f"lower({text}) IN ({', '.join(map(sql_text, lowered))})"
+    cases = {"".join(case) for value in lowered for case in product(*zip(value, value.upper()))}
+    return f"{text} IN ({', '.join(map(sql_text, sorted(cases)))})"
+
+
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """Whether a column equals one of the values in any case; null for null text."""
+    return F.expr(one_of_sql(column, values))
 
 
-def contains(text: Column, part: str) -> Column:
-    """Whether the text holds ``part`` in any case; null for null text."""
-    return F.lower(text).contains(part.lower())
+def contains(column: str, part: str) -> Column:
+    """Whether a column holds ``part`` in any case; null for null text."""
+    return F.lower(column).contains(part.lower())
 
 
-def null_if_one_of(text: Column, tokens: Iterable[str]) -> Column:
-    """Null in place of the tokens; other text is left byte for byte."""
-    return F.when(~is_one_of(text, tokens), text)
+def null_if_one_of(column: str, tokens: Iterable[str]) -> Column:
+    """A column with null in place of the tokens; other text is left byte for byte."""
+    return F.expr(f"if({one_of_sql(column, tokens)}, NULL, {sql_name(column)})")
 
 
-def recoded(text: Column, mapping: Mapping[str, str]) -> Column:
-    """The text with listed values replaced and all others passed through."""
-    replacements = [F.when(is_one_of(text, [old]), new) for old, new in mapping.items()]
-    return F.coalesce(*replacements, text)
+def recoded(column: str, mapping: Mapping[str, str]) -> Column:
+    """A column with listed values replaced and all others passed through."""
+    replacements = [F.when(is_one_of(column, [old]), new) for old, new in mapping.items()]
+    return F.coalesce(*replacements, column)
 
 
 def field(text: Column, number: int, separator: str = ",") -> Column:

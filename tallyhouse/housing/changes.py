@@ -17,6 +17,7 @@ from tallyhouse.sources.folders import Scratch
 from tallyhouse.sources.tables import Namespace
 
 _OWN_ADDRESS = "recorded_address"
+_FILLED_PARTS = ["property_address", "property_city"]
 _STORED_COLUMNS = [*schemas.CLEANED_COLUMNS, _OWN_ADDRESS]
 
 
@@ -68,8 +69,11 @@ class CleanedSales:
         applied = namespace.read(self.applied)
         contenders = changes.where(is_named).unionByName(applied, allowMissingColumns=True)
         latest = latest_per_key(contenders, ["uniqueid"], ["changed_at", "change_id"])
+        unapplied = latest.join(applied.select("change_id"), "change_id", "left_anti")
         with Scratch(namespace.spark) as scratch:
-            winners = scratch.keep(latest.where(F.col("change_kind").isNotNull()))
+            winners = scratch.keep(unapplied)
+            if winners.isEmpty():
+                return
             namespace.save(self.table, _merged(namespace.read(self.table), winners, scratch))
             namespace.append(self.applied, winners.select(applied.columns))
 
@@ -84,24 +88,32 @@ def _stored_layout(records: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, winners: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored records with the changes applied and the affected fills made again."""
     ids = winners.select("uniqueid", F.lit(True).alias("is_removed"))
     added = _stored_layout(_parse(winners.where(F.col("change_kind") != "delete")))
     marked = lookup(stored, ids, ["uniqueid"]).unionByName(
         added.withColumn("is_added", F.lit(True)), allowMissingColumns=True
     )
-    stays, own_address = F.col("is_removed").isNull(), F.col(_OWN_ADDRESS)
+    remaining, is_gap = marked.where(F.col("is_removed").isNull()), F.col(_OWN_ADDRESS).isNull()
+
+    gaps = lookup(remaining.where(is_gap), scratch.keep(_new_fills(marked)), ["parcelid"])
+    fill = F.coalesce("fill", F.struct(_FILLED_PARTS))
+    refilled = gaps.withColumns({part: fill[part] for part in _FILLED_PARTS})
+    return remaining.where(~is_gap).select(_STORED_COLUMNS).union(refilled.select(_STORED_COLUMNS))
+
 
-    parcels = marked.where(F.col("parcelid").isNotNull()).groupBy("parcelid")
-    refills = parcels.agg(
-        F.min(F.when(stays, own_address)).alias("propertyaddress"),
-        F.bool_or(F.coalesce("is_removed", "is_added")).alias("is_touched"),
-        F.bool_or(stays & own_address.isNull()).alias("has_gap"),
-    ).where(F.col("is_touched") & F.col("has_gap"))
-    parts = ["property_address", "property_city"]
-    fills = cleaning.split_property_address(refills).select("parcelid", F.struct(parts).alias("fill"))
-
-    gaps = lookup(marked.where(stays & own_address.isNull()), scratch.keep(fills), ["parcelid"])
-    fill = F.coalesce("fill", F.struct(parts))
-    refilled = gaps.withColumns({part: fill[part] for part in parts})
-    complete = marked.where(stays & own_address.isNotNull())
-    return complete.select(_STORED_COLUMNS).union(refilled.select(_STORED_COLUMNS))
+def _new_fills(marked: DataFrame) -> DataFrame:
+    """The ``fill`` of each parcel that gained or lost a record and has one without an address."""
+    stays, own_address = F.col("is_removed").isNull(), F.col(_OWN_ADDRESS)
+    parcels = (
+        marked.where(F.col("parcelid").isNotNull())
+        .groupBy("parcelid")
+        .agg(
+            F.min(F.when(stays, own_address)).alias("propertyaddress"),
+            F.bool_or(F.coalesce("is_removed", "is_added")).alias("is_touched"),
+            F.bool_or(stays & own_address.isNull()).alias("has_gap"),
+        )
+        .where(F.col("is_touched") & F.col("has_gap"))
+    )
+    fill = F.struct(_FILLED_PARTS).alias("fill")
+    return cleaning.split_property_address(parcels).select("parcelid", fill)

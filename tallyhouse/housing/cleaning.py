@@ -69,7 +69,7 @@ def recode_vacancy(
     records: DataFrame, mapping: Mapping[str, str] = VACANCY_FLAGS, into: str = "soldasvacant"
 ) -> DataFrame:
     """Spell out the short forms of the sold-as-vacant flag and pass other values through."""
-    return records.withColumn(into, recoded(F.col("soldasvacant"), mapping))
+    return records.withColumn(into, recoded("soldasvacant", mapping))
 
 
 def split_and_recode(records: DataFrame) -> DataFrame:
@@ -106,8 +106,9 @@ def number_duplicates(staging: DataFrame) -> DataFrame:
     Records go by ``uniqueid`` as text, so 10 precedes 9, and then by their other columns.
     """
     order = [name for name in STAGING_COLUMNS if name not in SALE_KEY]
-    known_before_fill = [name for name in SALE_KEY if name in STAGING_COLUMNS]
-    hot = find_hot_keys(parse_records(staging.select(known_before_fill)), known_before_fill)
+    # Part of the key is enough to find hot sales, and this part needs no parsing or filling.
+    staged_key = ["parcelid", "saleprice", "legalreference"]
+    hot = find_hot_keys(normalize_nulls(staging.select(staged_key)), staged_key)
     records = recode_vacancy(split_property_address(fill_addresses(parse_records(staging))))
     numbered = over_groups(records, SALE_KEY, order, {"row_num": position()}, hot)
     # The owner's address is split last, so that its parts stay out of the shuffle.

@@ -53,6 +53,14 @@ PRICED_RECORDS = f"(SELECT * REPLACE ({_DATE} AS saledate), {_PRICE} AS price FR
 
 REAL_NULLS = f"SELECT * FROM {_VALUES}"
 
+PARCELS_BY_YEAR = f"""
+    SELECT year(saledate) AS sale_year, parcelid
+    FROM {PRICED_RECORDS} WHERE saledate IS NOT NULL AND parcelid IS NOT NULL"""
+
+PRICES_BY_LAND_USE = f"""
+    SELECT landuse, list(price ORDER BY price) AS prices
+    FROM {PRICED_RECORDS} WHERE price IS NOT NULL GROUP BY ALL"""
+
 DATE_CONVERSIONS = f"""
     SELECT uniqueid, saledate AS saledate_text, {_DATE} AS saledate,
            saledate IS NOT NULL AND {_DATE} IS NULL AS unparsed

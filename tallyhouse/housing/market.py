@@ -125,9 +125,12 @@ def owner_holdings(staging: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_parcel(staging: DataFrame) -> DataFrame:
-    """Each parcel's sales as one line of ``uniqueid=saleprice`` entries, in text order."""
+def sales_by_parcel(staging: DataFrame, in_parts: bool = False) -> DataFrame:
+    """Each parcel's sales as one line of ``uniqueid=saleprice`` entries, in text order.
+
+    With ``in_parts`` a parcel with very many sales takes several rows instead of one huge value.
+    """
     records = normalize_nulls(staging.select("parcelid", "uniqueid", "saleprice"))
     entry = F.concat("uniqueid", F.lit("="), "saleprice")
-    lines = group_concat(records, ["parcelid"], entry, ["uniqueid", "saleprice"], ", ")
+    lines = group_concat(records, ["parcelid"], entry, ["uniqueid", "saleprice"], ", ", in_parts)
     return lines.withColumnRenamed("text", "sales")

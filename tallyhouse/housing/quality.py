@@ -33,7 +33,7 @@ def date_conversions(staging: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def missing_addresses(staging: DataFrame) -> DataFrame:
-    """The records without a property address; ``still_missing`` marks those the fill cannot help."""
+    """The records without a property address; ``still_missing`` marks those without a donor."""
     gaps = gaps_with_donors(cleaning.parse_records(staging), "parcelid", "propertyaddress")
     return gaps.withColumn("still_missing", F.col("donated").isNull()).drop("donated")
 
@@ -89,12 +89,12 @@ def remaining_flags(staging: DataFrame) -> DataFrame:
 
 def step_audit(staging: DataFrame) -> DataFrame:
     """A dry run: one row that counts the records which each cleaning step would change."""
-    has_token = F.greatest(*[is_one_of(F.col(c), NULL_TOKENS) for c in text_columns(staging)])
+    has_token = F.greatest(*[is_one_of(c, NULL_TOKENS) for c in text_columns(staging)])
     marked = staging.select(
         *["parcelid", "propertyaddress", "saledate", "saleprice", "legalreference"],
         has_token.alias("has_token"),
         _value("saledate").isNotNull().alias("has_date_text"),
-        is_one_of(F.col("soldasvacant"), cleaning.VACANCY_FLAGS).alias("has_short_flag"),
+        is_one_of("soldasvacant", cleaning.VACANCY_FLAGS).alias("has_short_flag"),
     )
     filled = cleaning.fill_addresses(cleaning.parse_records(marked), flag="filled")
     conditions = {
@@ -125,7 +125,7 @@ def with_broken_rules(staging: DataFrame) -> DataFrame:
         "missing_parcel": _value("parcelid").isNull(),
         "bad_date": date.isNotNull() & spelled_date(date).isNull(),
         "bad_price": price.isNotNull() & money(price).isNull(),
-        "bad_flag": ~is_one_of(_value("soldasvacant"), flags),
+        "bad_flag": _value("soldasvacant").isNotNull() & ~is_one_of("soldasvacant", flags),
         "too_long": F.greatest(*map(F.length, text_columns(staging))) > MAX_VALUE_LENGTH,
     }
     broken = F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))
@@ -146,4 +146,4 @@ def validate(namespace: Namespace, staging: DataFrame) -> DataFrame:
 
 
 def _value(name: str) -> Column:
-    return null_if_one_of(F.col(name), NULL_TOKENS)
+    return null_if_one_of(name, NULL_TOKENS)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.housing.cleaning import parse_records, priced_records
 from tallyhouse.operators.profiling import SKETCH_BITS, merge_lane
 
-# Quantiles are off by at most one part in this many of the group's rows.
-_QUANTILE_ACCURACY = 2_000
+# At this size a KLL sketch places a quantile within about a thousandth of the group's rows.
+_QUANTILE_SKETCH_SIZE = 4_000
 
 
 def yearly_parcel_sketches(staging: DataFrame) -> DataFrame:
@@ -43,16 +43,21 @@ def parcels_sold(sketches: DataFrame) -> DataFrame:
 
 def price_quantiles(staging: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Per land use the number of priced records and estimated percentiles of their prices."""
-    quantiles = F.percentile_approx("price", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
+    sketches = (
         priced_records(staging)
         .where(F.col("price").isNotNull())
+        .select("landuse", "price", merge_lane().alias("lane"))
+        .groupBy("landuse", "lane")
+        .agg(F.kll_sketch_agg_bigint("price", _QUANTILE_SKETCH_SIZE).alias("prices"))
         .groupBy("landuse")
-        .agg(
-            F.count("*").alias("sale_count"),
-            *[quantiles[index].alias(f"p{p}") for index, p in enumerate(percents)],
-        )
+        .agg(F.kll_merge_agg_bigint("prices", _QUANTILE_SKETCH_SIZE).alias("prices"))
     )
+    estimates = {
+        f"p{percent}": F.kll_sketch_get_quantile_bigint("prices", F.lit(percent / 100))
+        for percent in percents
+    }
+    counted = sketches.withColumn("sale_count", F.kll_sketch_get_n_bigint("prices"))
+    return counted.withColumns(estimates).drop("prices")
 
 
 def _one_per_year(sketches: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def peer_groups(vaccinations: DataFrame, groups: int = 4, restarts: int = 3) ->
         F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))).alias(name)
         for name in PEER_FEATURES
     ]
-    moments = {name: pair for name, pair in profiles.agg(*summaries).first().asDict().items() if pair}
+    summary = profiles.agg(*summaries).first()
+    moments = {name: summary[name] for name in PEER_FEATURES if summary[name]}
     if not moments:
         return profiles.withColumn("peer_group", F.lit(0))
 

@@ -7,9 +7,12 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.folders import Scratch
+
 # Categories are hashed into this many features, so no list of their values is ever gathered.
 _HASHED_FEATURES = 256
 _PRIOR_WEIGHT = 1e-6
+_REFITS = 2
 
 
 def with_features(
@@ -24,13 +27,18 @@ def with_features(
     return rows.withColumns(columns | ({"tags": F.array(*tags)} if tags else {}))
 
 
-def fit(estimator: Estimator, examples: DataFrame, prior_labels: Sequence[float]) -> PipelineModel:
+def fit(
+    estimator: Estimator,
+    examples: DataFrame,
+    prior_labels: Sequence[float],
+    weight: Column | float = 1.0,
+) -> PipelineModel:
     """Fit on rows that have features and a ``label``.
 
     One nearly weightless example without features is added for each prior label. So there is a
     model even without data, or with one class only, and it then predicts from the prior.
     """
-    numbers = [name for name in examples.columns if name.startswith("feature_")]
+    numbers = _number_columns(examples)
     blank = {name: F.lit(0.0) for name in numbers}
     stages = [VectorAssembler(inputCols=numbers, outputCol="features")]
     if "tags" in examples.columns:
@@ -42,5 +50,27 @@ def fit(estimator: Estimator, examples: DataFrame, prior_labels: Sequence[float]
 
     labels = examples.sparkSession.tvf.explode(F.lit(list(prior_labels))).toDF("label")
     prior = labels.withColumns(blank | {"weight": F.lit(_PRIOR_WEIGHT)})
-    weighted = examples.withColumn("weight", F.lit(1.0)).select(prior.columns).union(prior)
+    weighted = examples.withColumn("weight", F.lit(weight)).select(prior.columns).union(prior)
     return Pipeline(stages=[*stages, estimator.setWeightCol("weight")]).fit(weighted)
+
+
+def fit_robustly(
+    regression: Estimator, examples: DataFrame, prior_label: float, noise: float
+) -> PipelineModel:
+    """A regression that gross errors in the labels cannot drag along.
+
+    It is refitted with Cauchy weights, which fade the examples that the last fit missed by much
+    more than the usual ``noise``. The features are computed once for all fits.
+    """
+    residual = (F.col("label") - F.col("prediction")) / noise
+    weight = 1 / (1 + residual * residual)
+    with Scratch(examples.sparkSession) as scratch:
+        examples = scratch.keep(examples.select("label", "tags", *_number_columns(examples)))
+        model = fit(regression, examples, [prior_label])
+        for _ in range(_REFITS):
+            model = fit(regression, model.transform(examples), [prior_label], weight)
+    return model
+
+
+def _number_columns(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name.startswith("feature_")]

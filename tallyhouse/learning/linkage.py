@@ -123,7 +123,7 @@ def _agreement(name: str, one: Column, other: Column) -> Column:
 
 
 def _best_partners(scored: DataFrame, threshold: float) -> DataFrame:
-    """Per record its likeliest ``match``, and the likeliest ``parcel_donor`` of the same property."""
+    """Per record its likeliest ``match``, and its likeliest source of an id, ``parcel_donor``."""
     views = [
         F.struct(F.col(f"{own}.node"), F.col(other).alias("partner"))
         for own, other in (("a", "b"), ("b", "a"))

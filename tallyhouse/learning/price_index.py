@@ -5,6 +5,8 @@ The regression needs only a count and a sum for each pair of quarters. Spark red
 to those, so the system left to solve is sized by the calendar, not by the data.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,15 +57,33 @@ def _quarter_effects(
     quarters, ends = np.unique(np.concatenate([earlier, later]), return_inverse=True)
     start, end = np.split(ends, 2)
     size = len(quarters)
-    links = np.zeros((size, size))
-    links[start, end] = links[end, start] = pairs
-    net_change = np.bincount(end, log_change, size) - np.bincount(start, log_change, size)
-
     reached = np.arange(size) == 0
-    while (frontier := links[reached].any(axis=0) & ~reached).any():
-        reached |= frontier
-    free = np.flatnonzero(reached)[1:]
-    laplacian = np.diag(links.sum(axis=1)) - links
-    effects = np.zeros(size)
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], net_change[free])
+    while (crossing := reached[start] != reached[end]).any():
+        reached[start[crossing]] = reached[end[crossing]] = True
+    is_free = reached & (np.arange(size) > 0)
+
+    def per_quarter(change: np.ndarray) -> np.ndarray:
+        return (np.bincount(end, change, size) - np.bincount(start, change, size)) * is_free
+
+    effects = _conjugate_gradients(
+        lambda guess: per_quarter(pairs * (guess[end] - guess[start])),
+        per_quarter(log_change),
+        diagonal=np.bincount(ends, np.tile(pairs, 2), size),
+    )
     return dict(zip(quarters[reached].tolist(), effects[reached].tolist()))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system without its matrix, which mistyped years could make huge."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-28 * first_error:
+        product = multiply(direction)
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution

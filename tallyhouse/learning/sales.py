@@ -10,28 +10,33 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clamp, whole_number
 from tallyhouse.functions.text import canonical, field, is_one_of
 from tallyhouse.housing.cleaning import priced_records
-from tallyhouse.learning.fitting import fit, with_features
+from tallyhouse.learning.fitting import fit, fit_robustly, with_features
 
 CUTOFF_YEAR = 2019
 
 # Lower amounts are tokens in gifts and transfers, not market prices.
 MIN_MARKET_PRICE = 1_000
 _MAX_PRICE = 10**12
+# Like properties sell within about a quarter of one another.
+_LOG_PRICE_NOISE = 0.25
 
 
 def fit_price_model(staging: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> PipelineModel:
-    """Regress the log price on assessment, time, land use and city; one pass over the sales."""
+    """Regress the log price on assessment, time, land use and city.
+
+    The fit is robust, because extra zeros and the full prices of joint deeds are common.
+    """
     records = priced_records(staging)
     is_example = (F.year("saledate") < cutoff_year) & (F.col("price") >= MIN_MARKET_PRICE)
     examples = _price_features(records.where(is_example)).withColumn("label", F.log("price"))
     regression = LinearRegression(solver="normal", regParam=1e-4)
-    return fit(regression, examples, [math.log(MIN_MARKET_PRICE)])
+    return fit_robustly(regression, examples, math.log(MIN_MARKET_PRICE), _LOG_PRICE_NOISE)
 
 
 def predict_prices(
@@ -61,7 +66,7 @@ def predict_vacancy(
 
 
 def _flagged_records(staging: DataFrame, cutoff_year: int) -> DataFrame:
-    flag = F.col("soldasvacant")
+    flag = "soldasvacant"
     vacant = F.when(is_one_of(flag, ["Y", "Yes"]), True).when(is_one_of(flag, ["N", "No"]), False)
     in_training = F.coalesce(vacant.isNotNull() & (F.year("saledate") < cutoff_year), F.lit(False))
     return priced_records(staging).withColumns({"vacant": vacant, "in_training": in_training})

@@ -24,7 +24,7 @@ def normalize_nulls(
 ) -> DataFrame:
     """Turn the tokens, in any case, into nulls; by default in every text column."""
     names = text_columns(rows) if columns is None else columns
-    return rows.withColumns({name: null_if_one_of(F.col(name), tokens) for name in names})
+    return rows.withColumns({name: null_if_one_of(name, tokens) for name in names})
 
 
 def standardize_dates(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:

@@ -79,8 +79,8 @@ def _flatten(edges: DataFrame, seed: int) -> DataFrame:
             is_leaf = root != np.arange(len(nodes))
             yield pd.DataFrame({"a": nodes[is_leaf], "b": nodes[root[is_leaf]]})
 
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    distinct = oriented.where(F.col("a") != F.col("b")).distinct()
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     return distinct.withColumns(priorities).mapInPandas(to_stars, "a string, b string")
 
@@ -90,7 +90,7 @@ def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    offers = edges.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "best")
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 

@@ -128,39 +128,35 @@ def medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
-def concat_in_parts(
-    rows: DataFrame, keys: Sequence[str], text: Column, order: Order, separator: str
+def group_concat(
+    rows: DataFrame,
+    keys: Sequence[str],
+    text: Column,
+    order: Order,
+    separator: str,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Join each group's non-null texts in order, as ``text`` in one or more ascending ``part``s.
+    """Each group's non-null texts, joined in ascending order as ``text``; null without any.
 
-    Only hot groups have several parts. Use this form where a group may outgrow a single string.
+    A hot group is sorted and joined by many tasks, and the last step only strings their parts
+    together. Where a group may outgrow a single value, ``in_parts`` leaves that step out and
+    returns the pieces with an ascending ``part`` number.
     """
+    joined = _ordered_concat(text, order, separator)
     hot = find_hot_keys(rows, keys)
-    parts = rows.withColumn("_slice", F.lit(0))
+    result = rows.where(~hot.holds()).groupBy(*keys).agg(F.lit(0).alias("part"), joined)
     if hot:
         sliced = _slice(rows.where(hot.holds()), keys, order, split_ties=True)
-        parts = parts.where(~hot.holds()).unionByName(sliced)
-    return parts.groupBy(*keys, F.col("_slice").alias("part")).agg(
-        _ordered_concat(text, order, separator).alias("text")
-    )
-
-
-def group_concat(
-    rows: DataFrame, keys: Sequence[str], text: Column, order: Order, separator: str
-) -> DataFrame:
-    """Each group's non-null texts in ascending order as one ``text``; null without any.
-
-    Hot groups are sorted and joined by many tasks; the last step only strings their parts together.
-    """
-    parts = concat_in_parts(rows, keys, text, order, separator)
-    whole = _ordered_concat(F.col("text"), ["part"], separator)
-    return parts.groupBy(*keys).agg(whole.alias("text"))
+        parts = sliced.groupBy(*keys, F.col("_slice").alias("part")).agg(joined)
+        strung = _ordered_concat(F.col("text"), ["part"], separator)
+        result = result.union(parts if in_parts else parts.groupBy(*keys).agg(F.lit(0), strung))
+    return result if in_parts else result.drop("part")
 
 
 def _ordered_concat(text: Column, order: Order, separator: str) -> Column:
     entry = F.when(text.isNotNull(), F.struct(*order, text.alias("_text")))
     joined = F.array_join(F.sort_array(F.collect_list(entry))["_text"], separator)
-    return F.when(F.count(text) > 0, joined)
+    return F.when(F.count(text) > 0, joined).alias("text")
 
 
 def _windowed(

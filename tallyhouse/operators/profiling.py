@@ -29,7 +29,7 @@ def column_profile(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> Data
     """
     counted = _cells(rows).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
     value, copies = F.col("value"), F.col("copies")
-    is_token = is_one_of(value, tokens)
+    is_token = is_one_of("value", tokens)
     real = F.when(~is_token, value)
     return (
         _with_every_column(counted, rows)
@@ -47,7 +47,7 @@ def column_profile(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> Data
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
-    """Per column the number of values and an estimate of how many differ, to find keys and codes."""
+    """Per column its number of values and about how many differ, to find keys and code lists."""
     lanes = (
         _cells(rows)
         .withColumn("lane", merge_lane())

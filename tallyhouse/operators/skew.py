@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import materialize
@@ -92,52 +92,63 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.drop("_salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_source: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which keys may repeat on both sides.
 
     A key is hot by the number of rows that it produces. Its larger side is dealt and its smaller
-    side copied, so the copies never outnumber the result.
+    side copied. If ``right`` is costly to compute, its keys are counted in ``right_source``.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
-    key = F.xxhash64(*keys).alias("key")
-    sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
-    lefts, rights = F.count_if("on_left"), F.count_if(~F.col("on_left"))
-    loads = sides.groupBy("key").agg(
-        (lefts.cast("double") * rights).alias("load"), (lefts >= rights).alias("left_is_larger")
-    )
-    heaviest = _heaviest(loads)
-    if not heaviest:
+    counted = right if right_source is None else right_source
+    hot_on_left, hot_on_right = _hot_by_larger_side(left, counted, keys)
+    salts = []
+    if hot_on_left:
+        left, right = hot_on_left.deal(left, "_left_salt"), hot_on_left.copy(right, "_left_salt")
+        salts.append("_left_salt")
+    if hot_on_right:
+        left, right = hot_on_right.copy(left, "_salt"), hot_on_right.deal(right, "_salt")
+        salts.append("_salt")
+    if not salts:
         return left.join(right, list(keys))
 
-    def hot_where(left_is_larger: bool) -> HotKeys:
-        chosen = [row for row in heaviest if row.left_is_larger == left_is_larger]
-        return HotKeys(keys, {row.key: _salts_for(loads.sparkSession, row.load) for row in chosen})
+    # Small inputs can have a huge result, so they must be neither broadcast nor coalesced.
+    tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
 
-    salts = []
-    if hot := hot_where(left_is_larger=True):
-        left, right = hot.deal(left, "_left_salt"), hot.copy(right, "_left_salt")
-        salts.append("_left_salt")
-    if hot := hot_where(left_is_larger=False):
-        left, right = hot.copy(left, "_right_salt"), hot.deal(right, "_right_salt")
-        salts.append("_right_salt")
-    # A fixed partition count keeps a small input with a huge result from being coalesced.
-    spread = left.repartition(_shuffle_partitions(loads.sparkSession), *keys, *salts)
-    return spread.join(right, [*keys, *salts]).drop(*salts)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks per shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heaviest(loads: DataFrame) -> list:
+def _hot_by_larger_side(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[HotKeys, HotKeys]:
+    lefts, rights = F.count_if("on_left"), F.count_if(~F.col("on_left"))
+    loads = (
+        left.select(*keys, F.lit(True).alias("on_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .dropna()
+        .groupBy(F.xxhash64(*keys).alias("key"))
+        .agg((lefts.cast("double") * rights).alias("load"), (lefts >= rights).alias("on_left"))
+    )
+    salts = {True: {}, False: {}}
+    for row in _heaviest(loads):
+        salts[row.on_left][row.key] = _salts_for(left.sparkSession, row.load)
+    return HotKeys(keys, salts[True]), HotKeys(keys, salts[False])
+
+
+def _heaviest(loads: DataFrame) -> list[Row]:
     hot = loads.where(F.col("load") > _hot_key_rows(loads.sparkSession))
     return hot.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
 
 
 def _salts_for(spark: SparkSession, load: float) -> int:
-    most = _SALTS_PER_PARTITION * _shuffle_partitions(spark)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     return min(_SALTS_PER_PARTITION * math.ceil(load / _hot_key_rows(spark)), most)
 
 
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup, measured, shuffle_partitions
 from tallyhouse.sources.folders import Scratch
 
 
@@ -20,9 +20,8 @@ def one_edit_links(items: DataFrame, group: str, text: str, scratch: Scratch) ->
     value, start, width = F.col("text"), F.col("start"), F.col("width")
     around_gap = F.concat(F.left(value, start), F.substr(value, start + width + 1))
     # The rows multiply from here on, so their small size must not decide the number of tasks.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return scratch.keep(
-        suspects.repartition(tasks, "node")
+        suspects.repartition(shuffle_partitions(items.sparkSession), "node")
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(F.length(value) >= width)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(value) - width)))

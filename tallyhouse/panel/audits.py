@@ -32,7 +32,7 @@ def join_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 
 def cumulative_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Days on which a total fell, or moved otherwise than the daily figures since the last total."""
+    """Days on which a total fell, or changed by other than the daily figures since the last."""
     series = _measures(
         deaths, cases=("total_cases", "new_cases"), deaths=("total_deaths", "new_deaths")
     ).union(_measures(vaccinations, doses=("total_vaccinations", "new_vaccinations")))

@@ -45,7 +45,8 @@ def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     reports = with_continent(deaths).select("continent", *REPORT_KEY, "population")
     totals = _running_doses(reports, vaccinations).select(*REPORT_KEY, _ROLLING)
     doses = keyed(vaccinations).select(*REPORT_KEY, "new_vaccinations")
-    pairs = join_many(reports, measured(lookup(doses, totals, REPORT_KEY, "inner")), REPORT_KEY)
+    with_totals = lookup(doses, totals, REPORT_KEY, "inner")
+    pairs = join_many(reports, with_totals, REPORT_KEY, right_source=doses)
     return pairs.select(*reports.columns, "new_vaccinations", _ROLLING)
 
 
@@ -180,7 +181,7 @@ def fatality_by_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
 
 
 def _reports_except(deaths: DataFrame, exclude: Sequence[str]) -> DataFrame:
-    return keyed(with_continent(deaths)).where(~is_one_of(F.col("location"), exclude))
+    return keyed(with_continent(deaths)).where(~is_one_of("location", exclude))
 
 
 def _running_doses(

@@ -21,7 +21,7 @@ def death_percent(deaths: DataFrame, name_part: str = DEFAULT_LOCATION) -> DataF
     """Day by day the share of cases that ended in death, where the location contains a text."""
     share = rounded_percent(F.col("total_deaths"), F.col("total_cases"), 2)
     return (
-        deaths.where(contains(F.col("location"), name_part))
+        deaths.where(contains("location", name_part))
         .select(*REPORT_KEY, "total_cases", "new_cases", "total_deaths", "population")
         .withColumn("death_percent", share)
         .orderBy(REPORT_KEY)
@@ -32,7 +32,7 @@ def infected_percent(deaths: DataFrame, location: str = DEFAULT_LOCATION) -> Dat
     """Day by day the share of one location's people infected so far."""
     share = rounded_percent(F.col("total_cases"), F.col("population"), 4)
     return (
-        deaths.where(is_one_of(F.col("location"), [location]))
+        deaths.where(is_one_of("location", [location]))
         .select(*REPORT_KEY, "population", "total_cases", share.alias("infected_percentage"))
         .orderBy(REPORT_KEY)
     )
@@ -101,5 +101,5 @@ def _infection_peaks(deaths: DataFrame) -> DataFrame:
 
 
 def _death_peaks(deaths: DataFrame, exclude: Sequence[str], keys: list[str]) -> DataFrame:
-    kept = deaths.where(F.col("location").isNotNull() & ~is_one_of(F.col("location"), exclude))
+    kept = deaths.where(~is_one_of("location", exclude))
     return kept.groupBy(keys).agg(F.max("total_deaths").alias("total_death_count"))

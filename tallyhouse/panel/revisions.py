@@ -84,7 +84,7 @@ class RevisedPanel:
         unkeyed = revisions.where(F.col("location").isNull() | F.col("date").isNull())
         namespace.append_missing(self.quarantine, unkeyed, "revision_id")
         revisions = keyed(revisions)
-        namespace.append(self.withdrawals, revisions.where(_is_withdrawal()))
+        namespace.append_missing(self.withdrawals, revisions.where(_is_withdrawal()), "revision_id")
 
         months = months_of(revisions)
         is_touched, is_original = F.col(MONTH).isin(months), F.col("revision_id").isNull()

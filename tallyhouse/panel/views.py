@@ -4,20 +4,17 @@ A view that outlives the session has to be SQL text, so the reports of :mod:`.re
 :mod:`.coverage` are stated here once more, with their default arguments. Tests keep them equal.
 """
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import sql_text
+from tallyhouse.functions.text import one_of_sql
 from tallyhouse.panel.days import CONTINENTS, SUBTOTALS
 from tallyhouse.panel.reports import DEFAULT_LOCATION
 from tallyhouse.sources.loading import DEATHS_FEED, VACCINATIONS_FEED
-from tallyhouse.sources.tables import Namespace, sql_text
-
-
-def _names(locations: Iterable[str]) -> str:
-    return ", ".join(sql_text(name.lower()) for name in locations)
+from tallyhouse.sources.tables import Namespace
 
 
 def _percent(part: str, whole: str) -> str:
@@ -36,13 +33,13 @@ VIEWS = {
         SELECT location, date, total_cases, new_cases, total_deaths, population,
                {_rounded_percent("total_deaths", "total_cases", 2)} AS death_percent
         FROM reports
-        WHERE contains(lower(location), {_names([DEFAULT_LOCATION])})
+        WHERE contains(lower(location), {sql_text(DEFAULT_LOCATION.lower())})
         ORDER BY location, date""",
     "india_infected_percent": f"""
         SELECT location, date, population, total_cases,
                {_rounded_percent("total_cases", "population", 4)} AS infected_percentage
         FROM reports
-        WHERE lower(location) = {_names([DEFAULT_LOCATION])}
+        WHERE {one_of_sql("location", [DEFAULT_LOCATION])}
         ORDER BY location, date""",
     "countries_highest_infected": f"""
         SELECT location, population, max(total_cases) AS highest_infection_count,
@@ -53,7 +50,7 @@ VIEWS = {
     "countries_highest_death_count": f"""
         SELECT location, max(total_deaths) AS total_death_count
         FROM reports
-        WHERE lower(location) NOT IN ({_names(SUBTOTALS)})
+        WHERE NOT {one_of_sql("location", SUBTOTALS)}
         GROUP BY ALL
         ORDER BY total_death_count DESC""",
     "continents_death_count": """
@@ -70,7 +67,7 @@ VIEWS = {
                {_rounded_percent("max(vaccinated)", "population", 2)} AS vaccinated_percentage
         FROM (SELECT DISTINCT continent, location, date, population
               FROM with_continent
-              WHERE lower(location) NOT IN ({_names(CONTINENTS)}))
+              WHERE NOT {one_of_sql("location", CONTINENTS)})
         JOIN (SELECT location, date, max(people_fully_vaccinated) AS vaccinated
               FROM figures
               GROUP BY ALL) USING (location, date)

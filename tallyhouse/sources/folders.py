@@ -71,9 +71,18 @@ class Scratch:
         file_system.delete(path, True)
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A new, empty private folder that is removed when the application ends."""
+    folder = fresh_folder(spark, "session")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :meth:`Scratch.keep`, for a result that the caller goes on reading lazily."""
-    return _write_and_scan(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "result"))
+    """Like :meth:`Scratch.keep`, for a result that may be read until the application ends."""
+    return _write_and_scan(rows.sparkSession, rows, f"{session_folder(rows.sparkSession)}/rows")
 
 
 def _write_and_scan(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ table is its own input. So every save writes a new folder and only then points t
 A job that stops early leaves the table as it was, and readers of the old version can finish.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.functions.quoting import sql_name, sql_text
 from tallyhouse.sources import folders
 
 BATCH_ID = "batch_id"
@@ -42,17 +44,17 @@ def snapshot(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
 
     It replaces any earlier one of that name, and later changes to its inputs do not reach it.
     """
-    folders.materialize(conform(rows, schema)).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    spark, table, typed = rows.sparkSession, sql_name(name), conform(rows, schema)
+    spark.catalog.dropTempView(name)
+    storage = f"USING parquet OPTIONS (path {sql_text(folders.session_folder(spark))})"
+    spark.sql(f"CREATE TEMPORARY VIEW {table} {_column_list(schema)} {storage}")
+    typed.write.insertInto(table)
+    return spark.table(table)
 
 
-def sql_text(value: str) -> str:
-    """A string literal for Spark SQL."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _column_list(schema: StructType) -> str:
+    columns = [f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in schema]
+    return f"({', '.join(columns)})"
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,8 @@ class Namespace:
     def open(cls, spark: SparkSession, name: str, folder: str | None = None) -> Self:
         """The database ``name``, created in ``folder`` or the warehouse if it is absent."""
         location = f"LOCATION {sql_text(folders.qualified(spark, folder))}" if folder else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {location}")
-        facts = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} {location}")
+        facts = dict(spark.sql(f"DESCRIBE DATABASE {sql_name(name)}").collect())
         return cls(spark, name, unquote(facts["Location"]))
 
     @classmethod
@@ -79,7 +81,7 @@ class Namespace:
 
     def qualify(self, table: str) -> str:
         """The name by which any session can read the table."""
-        return f"{_identifier(self.name)}.{_identifier(table)}"
+        return f"{sql_name(self.name)}.{sql_name(table)}"
 
     def exists(self, table: str) -> bool:
         """Whether the table or view exists. Completes a replacement that was cut short."""
@@ -174,15 +176,28 @@ class Namespace:
         The path is a property of the table, so a stream whose table is gone starts over instead
         of skipping input that nothing holds any more.
         """
-        name = self.qualify(table)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _CHECKPOINT_PROPERTY in properties:
-            return properties[_CHECKPOINT_PROPERTY]
-        folder = f"{self.folder}/streams/{folders.unique_name(table)}"
-        setting = f"{sql_text(_CHECKPOINT_PROPERTY)} = {sql_text(folder)}"
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({setting})")
+        folder = self._describe(table).get("table_properties", {}).get(_CHECKPOINT_PROPERTY)
+        if folder is None:
+            folder = f"{self.folder}/streams/{folders.unique_name(table)}"
+            setting = f"{sql_text(_CHECKPOINT_PROPERTY)} = {sql_text(folder)}"
+            self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET TBLPROPERTIES ({setting})")
         return folder
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of table versions that no table reads any more.
+
+        Nothing here deletes them. Ask while no job is writing, and hand the list to whatever
+        enforces retention.
+        """
+        paths = []
+        for table in self.spark.catalog.listTables(sql_name(self.name)):
+            if table.tableType == "EXTERNAL":
+                paths.append(self._describe(table.name)["location"])
+                paths.extend(self.read(table.name).inputFiles())
+        in_use = {part for path in paths for part in path.split("/")}
+        home = f"{self.folder}/versions"
+        return [f"{home}/{name}" for name in sorted(folders.subfolders(self.spark, home) - in_use)]
+
     def _new_version(self, table: str) -> str:
         return f"{self.folder}/versions/{folders.unique_name(table)}"
 
@@ -195,14 +210,13 @@ class Namespace:
         self, table: str, schema: StructType, folder: str, partition_by: str | None
     ) -> None:
         folders.make_folder(self.spark, folder)
-        columns = ", ".join(f"{_identifier(c.name)} {c.dataType.simpleString()}" for c in schema)
-        layout = f"({columns}) USING parquet LOCATION {sql_text(folder)}"
+        layout = f"{_column_list(schema)} USING parquet LOCATION {sql_text(folder)}"
         if partition_by is None:
             self.spark.sql(f"CREATE TABLE {self.qualify(table)} {layout}")
             return
         # The table takes its name only once the catalog knows all of its partitions.
         draft = folders.unique_name(f"{table}__draft")
-        partitioning = f"PARTITIONED BY ({_identifier(partition_by)})"
+        partitioning = f"PARTITIONED BY ({sql_name(partition_by)})"
         self.spark.sql(f"CREATE TABLE {self.qualify(draft)} {layout} {partitioning}")
         self.spark.catalog.recoverPartitions(self.qualify(draft))
         self._rename(draft, table)
@@ -232,7 +246,7 @@ class Namespace:
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         added = []
         for value, folder in places.items():
-            partition = f"PARTITION ({_identifier(column)} = {sql_text(value)})"
+            partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
             if f"{column}={value}" in known:
                 self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql_text(folder)}")
             else:
@@ -240,18 +254,18 @@ class Namespace:
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
-    def _can_repoint(self, table: str, schema: StructType) -> bool:
-        columns = self.spark.catalog.listColumns(self.qualify(table))
-        found = [(column.name, column.dataType, column.isPartition) for column in columns]
-        wanted = [(column.name, column.dataType.simpleString(), False) for column in schema]
-        return found == wanted and self._is_external(table)
+    def _describe(self, table: str) -> dict:
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(table)} AS JSON")
+        return json.loads(facts.first()[0])
 
-    def _is_external(self, table: str) -> bool:
-        return self.spark.catalog.getTable(self.qualify(table)).tableType == "EXTERNAL"
+    def _can_repoint(self, table: str, schema: StructType) -> bool:
+        facts = self._describe(table)
+        is_plain = facts["type"] == "EXTERNAL" and not facts.get("partition_columns")
+        return is_plain and _column_list(self.read(table).schema) == _column_list(schema)
 
     def _retire(self, table: str) -> None:
         """Free the name and keep the files; dropping a managed table would delete them."""
-        if self._is_external(table):
+        if self._describe(table)["type"] == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualify(table)}")
         else:
             self._rename(table, folders.unique_name(f"{table}__replaced"))

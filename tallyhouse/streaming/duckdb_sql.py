@@ -1,5 +1,6 @@
 """What the streaming jobs hold once all input has arrived, as DuckDB SQL for the tests."""
 
+from tallyhouse.housing.duckdb_sql import PRICED_RECORDS
 from tallyhouse.panel.duckdb_sql import CASE_AND_DEATH_SUMS, WINNING_REVISIONS
 
 WEEKLY_TOTALS = f"""
@@ -18,3 +19,9 @@ LATEST_REVISIONS = f"""
     SELECT location, date, revision_id, issued_at, continent, population, total_cases, new_cases,
            total_deaths, new_deaths
     FROM {WINNING_REVISIONS} WHERE change_kind <> 'delete'"""
+
+# Each distinct sale with all of its ids, any one of which the stream may pass on.
+UNIQUE_SALES = f"""
+    SELECT parcelid, string_split(propertyaddress, ',')[1] AS property_address, saledate,
+           saleprice, legalreference, list(uniqueid) AS uniqueids
+    FROM {PRICED_RECORDS} GROUP BY ALL"""

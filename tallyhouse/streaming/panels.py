@@ -52,6 +52,8 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
     namespace, days_table = sink.namespace, f"{sink.table}_days"
     reports = with_continent(deaths).select(*REPORT_KEY, "continent", "population")
     figures = vaccinations.select(*REPORT_KEY, "people_fully_vaccinated")
+    # In the union, a null continent marks the rows of the vaccination panel.
+    both = keyed(reports.unionByName(figures, allowMissingColumns=True))
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         peak = F.max("people_fully_vaccinated").alias("people_fully_vaccinated")
@@ -65,7 +67,7 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
         namespace.save(sink.table, peak_coverage(sink.rows().union(paired)))
 
     namespace.create(sink.table, schemas.COVERAGE)
-    return sink.start(keyed(reports.unionByName(figures, allowMissingColumns=True)), "append", store)
+    return sink.start(both, "append", store)
 
 
 def keep_rolling_doses(vaccinations: DataFrame, sink: Sink) -> StreamingQuery:

@@ -28,7 +28,7 @@ class Sink:
     def start(
         self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Pass each micro-batch and its number to ``store``, resuming after the last finished one."""
+        """Pass each micro-batch and its number to ``store``, resuming where the stream was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)

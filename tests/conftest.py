@@ -6,32 +6,21 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import local_session
 from tallyhouse.sources.tables import Namespace
 from tests import odd_rows
-from tests.support import settings, write_data_folder
-
-# Makes small inputs take the routes of huge ones: nothing is broadcast, a few rows make a key hot,
-# and shuffles keep their partitions.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-    HOT_KEY_ROWS_SETTING: "5",
-}
+from tests.support import AT_SCALE, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     session = local_session(
-        4,
+        8,
         {
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            # Tests are short, so the optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

@@ -60,7 +60,8 @@ def test_parts_survive_any_way_of_writing_them(spark):
 
     rows = frame(spark, "address string", [record[:1] for record in records])
     parsed = addresses.parse_addresses(rows, "address")
-    assert_rows(parsed.select("address", "house_number", "street", "unit", "city", "state"), records)
+    columns = ["address", "house_number", "street", "unit", "city", "state"]
+    assert_rows(parsed.select(columns), records)
 
 
 def test_place_is_completed_only_where_all_mentions_agree(spark, either_scale):

@@ -1,5 +1,7 @@
 """Every job with an exact result returns the columns, types and rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.housing import duckdb_sql as housing_sql
@@ -10,7 +12,7 @@ from tallyhouse.sources import duckdb_sql as sources_sql
 from tallyhouse.sources import queries as sources
 from tallyhouse.streaming import duckdb_sql as streaming_sql
 from tallyhouse.streaming import queries as streaming
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql, settings
 
 JOBS = {
     sources.rejected_lines: sources_sql.REJECTED_LINES,
@@ -77,6 +79,9 @@ JOBS = {
     housing.owner_holdings: housing_sql.OWNER_HOLDINGS,
     housing.price_outliers: housing_sql.PRICE_OUTLIERS,
     housing.parcel_groups: housing_sql.PARCEL_GROUPS,
+}
+
+STREAMS = {
     streaming.weekly_totals: streaming_sql.WEEKLY_TOTALS,
     streaming.full_coverage: panel_sql.FULL_COVERAGE,
     streaming.rolling_doses: streaming_sql.ROLLING_DOSES,
@@ -85,6 +90,36 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: f"{job.__module__}.{job.__name__}")
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
+def job_name(job):
+    return f"{job.__module__.split('.')[1]}.{job.__name__}"
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """Runs the selected comparisons side by side, since each alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(job, tables):
+        session, folder = spark.newSession(), folders[tables]
+        with settings(session, AT_SCALE if tables == "odd" else {}):
+            assert_matches_sql(job(session, folder), folder, JOBS[job])
+
+    selected = [
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("job", JOBS, ids=job_name)
+def test_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=job_name)
+def test_stream_matches_its_statement(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir), data_dir, STREAMS[job])

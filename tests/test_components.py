@@ -56,6 +56,7 @@ def test_links_join_exactly_the_texts_one_edit_apart(spark, either_scale):
     expected = one.join(other, "address").where(F.levenshtein("one.name", "other.name") == 1)
     with Scratch(spark) as scratch:
         links = one_edit_links(items, "address", "name", scratch)
-        found = links.alias("one").join(links.alias("other"), "link").where("one.node != other.node")
+        found = links.alias("one").join(links.alias("other"), "link")
+        found = found.where("one.node != other.node")
         ends = ["one.node", "other.node"]
         assert_rows(found.select(ends).distinct(), expected.select(ends))

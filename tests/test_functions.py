@@ -75,7 +75,7 @@ def test_text_readers(spark, function, expected):
 @pytest.mark.parametrize("word", ["null", "north america", "süd"])
 def test_literals_match_in_any_case_but_untrimmed(spark, word):
     expected = {word.upper(): True, word.title(): True, f"{word} ": False, "": False, None: None}
-    assert results(spark, lambda value: text.is_one_of(value, [word]), list(expected)) == expected
+    assert results(spark, lambda _: text.is_one_of("value", [word]), list(expected)) == expected
 
 
 def test_short_texts_give_their_nearest_field(spark):

@@ -120,7 +120,8 @@ def test_final_table_types_numbers_and_counts_the_losses(namespace, staging):
         final = tables.build_final_table(namespace, staging)
     assert final.schema == schemas.FINAL_SALES
     assert_rows(final.select("saleprice"), [(100,), (1200,), (None,), (50,), (None,)])
-    assert_rows(namespace.read(tables.TYPING_LOSSES).where("lost_values > 0"), [("saleprice", 4, 1)])
+    losses = namespace.read(tables.TYPING_LOSSES).where("lost_values > 0")
+    assert_rows(losses, [("saleprice", 4, 1)])
 
 
 @pytest.mark.parametrize("step", ["_publish", "_rename"])

@@ -3,57 +3,68 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.housing.duckdb_sql import PRICED_RECORDS, resales
-from tallyhouse.learning import countries, forecast, price_index, queries, sales
+from tallyhouse.functions.dates import spelled_date
+from tallyhouse.learning import countries, duckdb_sql, forecast, price_index, queries, sales
 from tallyhouse.learning.model_store import ModelStore
-from tallyhouse.panel.duckdb_sql import COUNTRY_DAYS
 from tallyhouse.sources.datasets import read_table
-from tests.support import assert_rows, column, frame, sql_rows, tuples
+from tests import invented
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    column,
+    frame,
+    sql_rows,
+    tuples,
+    write_data_folder,
+)
+
+
+@pytest.fixture(scope="module", params=["sample", "invented"])
+def learnable_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return write_data_folder(tmp_path_factory.mktemp("invented"), **invented.all_tables(seed=1))
 
 
 class TestSalePrices:
     def test_every_later_sale_gets_a_positive_price(self, spark, data_dir):
-        found = tuples(queries.sale_prices(spark, data_dir))
-        later = f"SELECT uniqueid, saledate, price FROM {PRICED_RECORDS} WHERE year(saledate) > 2018"
-        assert_rows([row[:3] for row in found], sql_rows(data_dir, later))
-        assert all(0 < row[3] < math.inf for row in found)
+        found = queries.sale_prices(spark, data_dir)
+        assert_matches_sql(found.drop("predicted_price"), data_dir, duckdb_sql.SALES_TO_PRICE)
+        assert all(0 < price < math.inf for price in column(found, "predicted_price"))
 
-    def test_saved_model_beats_the_median_without_seeing_later_prices(self, spark, sample_dir):
-        scored = queries.sale_prices(spark, sample_dir)
+    def test_saved_model_beats_the_median_without_seeing_later_prices(self, spark, learnable_dir):
+        scored = queries.sale_prices(spark, learnable_dir)
         market = scored.where("price >= 1000").toPandas()
-        earlier = f"FROM {PRICED_RECORDS} WHERE year(saledate) < 2019 AND price >= 1000"
-        [(median,)] = sql_rows(sample_dir, f"SELECT median(price) {earlier}")
+        [(median,)] = sql_rows(learnable_dir, duckdb_sql.MEDIAN_TRAINING_PRICE)
         error, naive_error = (
-            np.log(guess / market.price).abs().median() for guess in (market.predicted_price, median)
+            np.log(guess / market.price).abs().median()
+            for guess in (market.predicted_price, median)
         )
         assert error <= 0.6 * naive_error
 
         hidden = F.when(F.col("saledate").endswith("2019"), "5000").otherwise(F.col("saleprice"))
-        staging = read_table(spark, sample_dir, "housing_staging").withColumn("saleprice", hidden)
+        staging = read_table(spark, learnable_dir, "housing_staging")
+        staging = staging.withColumn("saleprice", hidden)
         for model in (sales.fit_price_model(staging), ModelStore(spark).load("sale_price")):
             assert_rows(sales.predict_prices(model, staging).drop("price"), scored.drop("price"))
 
 
 class TestVacancy:
     def test_every_record_gets_a_probability(self, spark, data_dir):
-        found = tuples(queries.vacancy(spark, data_dir))
-        flags = f"""
-            SELECT uniqueid, saledate,
-                   MAP {{'y': true, 'yes': true, 'n': false, 'no': false}}[lower(soldasvacant)] AS v,
-                   coalesce(v IS NOT NULL AND year(saledate) < 2019, false)
-            FROM {PRICED_RECORDS}"""
-        assert_rows([row[:4] for row in found], sql_rows(data_dir, flags))
-        assert all(0 <= row[4] <= 1 for row in found)
-
-    def test_ranks_held_out_records_without_seeing_their_flags(self, spark, sample_dir):
-        staging = read_table(spark, sample_dir, "housing_staging")
-        is_earlier = F.col("saledate").rlike(", 201[3-8]$")
+        found = queries.vacancy(spark, data_dir)
+        assert_matches_sql(found.drop("vacant_probability"), data_dir, duckdb_sql.VACANCY_LABELS)
+        assert all(0 <= chance <= 1 for chance in column(found, "vacant_probability"))
+
+    def test_ranks_held_out_records_without_seeing_their_flags(self, spark, learnable_dir):
+        staging = read_table(spark, learnable_dir, "housing_staging")
+        is_earlier = F.year(spelled_date(F.col("saledate"))) < 2019
         misleading = F.when(is_earlier, F.col("soldasvacant")).otherwise("Yes")
         model = sales.fit_vacancy_model(staging.withColumn("soldasvacant", misleading))
         scored = sales.predict_vacancy(model, staging)
@@ -66,18 +77,12 @@ class TestVacancy:
 
 class TestForecast:
     def test_every_comparable_report_of_the_last_weeks_is_forecast(self, spark, data_dir):
-        found = tuples(queries.death_backtest(spark, data_dir))
-        expected = f"""
-            SELECT r.location, r.day, greatest(r.new_deaths, 0), greatest(b.new_deaths, 0)
-            FROM {COUNTRY_DAYS} r JOIN {COUNTRY_DAYS} b
-              ON b.location = r.location AND b.day = r.day - 7
-            WHERE r.new_deaths + b.new_deaths IS NOT NULL
-              AND r.day > (SELECT max(day) - 21 FROM {COUNTRY_DAYS})"""
-        assert_rows([row[:4] for row in found], sql_rows(data_dir, expected))
-        assert all(0 <= row[4] < math.inf for row in found)
-
-    def test_beats_last_weeks_figure_without_seeing_the_days_between(self, spark, sample_dir):
-        deaths = read_table(spark, sample_dir, "daily_deaths")
+        found = queries.death_backtest(spark, data_dir)
+        assert_matches_sql(found.drop("predicted_deaths"), data_dir, duckdb_sql.DAYS_TO_FORECAST)
+        assert all(0 <= deaths < math.inf for deaths in column(found, "predicted_deaths"))
+
+    def test_beats_last_weeks_figure_without_seeing_the_days_between(self, spark, learnable_dir):
+        deaths = read_table(spark, learnable_dir, "daily_deaths")
         forecasts = forecast.backtest(deaths)[1]
         found = forecasts.toPandas()
         error, naive_error = (
@@ -102,8 +107,8 @@ class TestForecast:
         known = deaths.where(F.to_date("date") < tested.agg(F.min("day")).first()[0])
         outlook = forecast.outlook(model, known)
         assert set(column(outlook.groupBy("location").count(), "count")) == {7}
-        both = outlook.join(tested, ["location", "day"])
-        ahead, behind = zip(*both.select(outlook.predicted_deaths, tested.predicted_deaths).collect())
+        both = outlook.alias("ahead").join(tested.alias("behind"), ["location", "day"])
+        ahead, behind = zip(*tuples(both, "ahead.predicted_deaths", "behind.predicted_deaths"))
         assert len(ahead) > 100 and ahead == pytest.approx(behind)
 
 
@@ -124,7 +129,27 @@ class TestPeerGroups:
         assert (distances.argmin(axis=1) == found.peer_group).mean() >= 0.98
         assert distances.min(axis=1).sum() <= 0.2 * points.size
 
-    @pytest.mark.parametrize("ages", [[], [30.0] * 3, [9.0, 8.0, 9.0], [20.0] * 40 + [21.0, 50.0, 90.0]])
+    def test_scattered_points_are_grouped_nearly_as_well_as_possible(self, spark):
+        points = np.random.default_rng(0).lognormal(size=(8, 4)) * [30, 20_000, 70, 0.5]
+        rows = [
+            dict(zip(countries.PEER_FEATURES, point), continent="Asia", location=str(number))
+            for number, point in enumerate(points)
+        ]
+        subtotal = {"continent": "", "location": "World"}
+        rows += [rows[0], rows[1] | {"location": None}, rows[2] | subtotal]
+        found = countries.peer_groups(frame(spark, schemas.DAILY_VACCINATIONS, rows))
+        scaled = points / points.std(axis=0)
+
+        def spread(groups):
+            members = [scaled[np.equal(groups, group)] for group in set(groups)]
+            return sum(((group - group.mean(axis=0)) ** 2).sum() for group in members)
+
+        least = min(spread((0, *groups)) for groups in product(range(4), repeat=7))
+        assert spread(column(found.orderBy("location"), "peer_group")) <= 1.5 * least
+
+    @pytest.mark.parametrize(
+        "ages", [[], [30.0] * 3, [9.0, 8.0, 9.0], [20.0] * 40 + [21.0, 50.0, 90.0]]
+    )
     def test_each_distinct_point_of_a_few_gets_its_own_group(self, spark, ages):
         constant = dict.fromkeys(countries.PEER_FEATURES, 0.1) | {"continent": "Asia"}
         rows = [constant | {"location": str(n), "median_age": age} for n, age in enumerate(ages)]
@@ -136,15 +161,10 @@ class TestPeerGroups:
 
 class TestMortalityFactors:
     def test_equals_least_squares_on_the_collected_countries(self, spark, data_dir):
-        largest = [f"max({c}) FILTER (isfinite({c}))" for c in countries.MORTALITY_PREDICTORS]
-        observations = f"""
-            SELECT * EXCLUDE (location)
-            FROM (SELECT location, 1.0::DOUBLE, {", ".join(largest)}
-                  FROM daily_vaccinations GROUP BY 1)
-            JOIN (SELECT location, 1e6 * max(total_deaths) / max(population) FROM daily_deaths
-                  WHERE continent <> '' GROUP BY 1 HAVING max(population) > 0) USING (location)"""
-        table = np.array([row for row in sql_rows(data_dir, observations) if None not in row])
-        fitted = np.linalg.lstsq(table[:, :4], table[:, 4])[0].tolist() if table.size else [None] * 4
+        observations = sql_rows(data_dir, duckdb_sql.MORTALITY_OBSERVATIONS)
+        table, fitted = np.array([(1, *row) for row in observations]), [None] * 4
+        if observations:
+            fitted = np.linalg.lstsq(table[:, :4], table[:, 4])[0].tolist()
         terms = ["intercept", *countries.MORTALITY_PREDICTORS]
         expected = [(term, value, len(table)) for term, value in zip(terms, fitted)]
         assert_rows(queries.mortality_factors(spark, data_dir), expected)
@@ -162,15 +182,13 @@ class TestMortalityFactors:
 
 
 class TestPriceIndex:
-    def test_equals_the_regression_on_every_resale(self, spark, sample_dir):
-        quarters = "date_trunc('quarter', previous_date)::DATE, date_trunc('quarter', saledate)::DATE"
-        moves = f"SELECT {quarters}, ln(price / previous_price) FROM ({resales(1000)})"
-        pairs = [pair for pair in sql_rows(sample_dir, moves) if pair[0] != pair[1]]
+    def test_equals_the_regression_on_every_resale(self, spark, learnable_dir):
+        pairs = sql_rows(learnable_dir, duckdb_sql.RESALES_BETWEEN_QUARTERS)
         starts = sorted({quarter for pair in pairs for quarter in pair[:2]})
         design = np.array([[(q == new) - (q == old) for q in starts] for old, new, _ in pairs])
         effects = [0, *np.linalg.lstsq(design[:, 1:], [pair[2] for pair in pairs])[0]]
         expected = zip(starts, abs(design).sum(axis=0).tolist(), (100 * np.exp(effects)).tolist())
-        assert_rows(queries.repeat_sales_index(spark, sample_dir), expected)
+        assert_rows(queries.repeat_sales_index(spark, learnable_dir), expected)
 
     def test_quarters_cut_off_from_the_first_have_no_index(self, spark):
         # The sales are made up for the test.

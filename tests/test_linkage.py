@@ -83,8 +83,8 @@ def test_duplicates_are_found_and_resales_and_joint_deeds_are_not(linked):
 
 
 def test_missing_parcel_ids_are_recovered(linked):
-    blanked = [(row.resolved_parcelid, sale["parcelid"]) for row, sale in linked if not row.parcelid]
-    recovered = [guess == truth for guess, truth in blanked if guess]
+    blanked = [(row.resolved_parcelid, sale) for row, sale in linked if not row.parcelid]
+    recovered = [guess == sale["parcelid"] for guess, sale in blanked if guess]
     assert len(recovered) >= 0.9 * len(blanked) > 100
     assert all(recovered)
 

@@ -2,10 +2,10 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 
 from tallyhouse.housing import queries, sketches
-from tallyhouse.housing.duckdb_sql import PRICED_RECORDS, REAL_NULLS
+from tallyhouse.housing.duckdb_sql import PARCELS_BY_YEAR, PRICES_BY_LAND_USE, REAL_NULLS
 from tallyhouse.operators import profiling
 from tallyhouse.schemas import STAGING_COLUMNS
 from tallyhouse.sources.datasets import read_table
@@ -52,8 +52,7 @@ def test_frequent_values_among_more_values_than_the_sketch_holds(spark):
 
 
 def test_parcels_sold(spark, data_dir):
-    sales = sql_rows(data_dir, f"SELECT year(saledate), parcelid FROM {PRICED_RECORDS}")
-    sales = [sale for sale in sales if None not in sale]
+    sales = sql_rows(data_dir, PARCELS_BY_YEAR)
     found = tuples(queries.parcels_sold(spark, data_dir))
     assert_rows([row[:2] for row in found], Counter(year for year, _ in sales).items())
     for year, _, in_year, to_date in found:
@@ -69,15 +68,13 @@ def test_sketches_of_separate_deliveries_combine(spark, odd_dir):
 
 
 def test_price_quantiles(spark, data_dir):
-    prices = defaultdict(list)
-    priced = f"SELECT landuse, price FROM {PRICED_RECORDS} WHERE price IS NOT NULL ORDER BY price"
-    for use, price in sql_rows(data_dir, priced):
-        prices[use].append(price)
+    prices = dict(sql_rows(data_dir, PRICES_BY_LAND_USE))
     found = tuples(queries.price_quantiles(spark, data_dir))
     assert_rows([row[:2] for row in found], [(use, len(group)) for use, group in prices.items()])
     for use, size, *estimates in found:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
-            first, last = bisect_left(prices[use], estimate) + 1, bisect_right(prices[use], estimate)
+            first = bisect_left(prices[use], estimate) + 1
+            last = bisect_right(prices[use], estimate)
             slack = 0.005 * size + 1
             assert first <= last and first - slack <= share * size <= last + slack

@@ -107,6 +107,9 @@ def test_group_concat_keeps_every_text_in_order(either_scale, rows):
     assert_rows(found, [(key, "+".join(texts) or None) for key, texts in expected.items()])
 
 
-def test_hot_group_is_concatenated_in_several_parts(at_scale, rows):
-    parts = ordered.concat_in_parts(rows, ["key"], F.col("id").cast("string"), ["id"], "+")
-    assert parts.where("key = 'hot'").count() > 1
+def test_hot_group_can_stay_in_several_parts(at_scale, rows):
+    hot = rows.where("key = 'hot'")
+    arguments = (hot, ["key"], F.col("id").cast("string"), ["id"], "+")
+    parts = column(ordered.group_concat(*arguments, in_parts=True).orderBy("part"), "text")
+    assert len(parts) > 1
+    assert ["+".join(parts)] == column(ordered.group_concat(*arguments), "text")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.housing.duckdb_sql import CLEANED_RECORDS, PRICED_RECORDS
+from tallyhouse.housing.duckdb_sql import CLEANED_RECORDS
 from tallyhouse.panel.duckdb_sql import FULL_COVERAGE
 from tallyhouse.sources.datasets import LAYOUTS
 from tallyhouse.sources.loading import Feed
@@ -94,13 +94,9 @@ def test_stream_ends_at_the_batch_result(inbox, namespace, odd_dir, job, sources
 
 
 def assert_each_sale_once(found, data_dir):
-    records = sql_rows(
-        data_dir,
-        f"""SELECT parcelid, string_split(propertyaddress, ',')[1], saledate, saleprice,
-                   legalreference, uniqueid FROM {PRICED_RECORDS}""",
-    )
-    assert set(found) <= set(records)
-    assert_rows([sale[:5] for sale in found], {record[:5] for record in records})
+    ids = {sale[:5]: sale[5] for sale in sql_rows(data_dir, duckdb_sql.UNIQUE_SALES)}
+    assert_rows([sale[:5] for sale in found], ids)
+    assert all(sale[5] in ids[sale[:5]] for sale in found)
 
 
 def test_each_sale_passes_once(spark, data_dir):

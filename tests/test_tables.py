@@ -53,6 +53,14 @@ def test_table_is_replaced_from_its_own_rows_and_old_files_stay(spark, namespace
     assert all(path.exists() for path in old_files)
 
 
+def test_only_unused_versions_are_listed_as_superseded(spark, namespace):
+    first_version = local_files(namespace.save("numbers", spark.range(3)))[0].parent
+    namespace.save("numbers", spark.range(4))
+    namespace.save_batch("batches", spark.range(2), 0)
+    namespace.create("empty", MEASURES)
+    assert namespace.superseded_folders() == [f"file:{first_version}"]
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, namespace):
     old = namespace.save("numbers", spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
