@@ -17,7 +17,7 @@ def spelled_date(text: Column) -> Column:
 def loose_date(text: Column) -> Column:
     """A date from any common spelling: ``May 7, 2015``, ``Jun 7 15``, ``6/7/2015``, ``2015-06-07``.
 
-    Two-digit years are read as 20xx. This is for comparing records, not for storing their dates.
+    It guesses where it must: the month comes before the day, and a two-digit year is 20xx.
     """
     words = F.trim(F.regexp_replace(text, r"[\h,.]+", " "))
     short_month = F.regexp_replace(words, r"\A([A-Za-z]{3})[A-Za-z]*", "$1")

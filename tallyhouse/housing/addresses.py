@@ -64,19 +64,23 @@ def _any_of(abbreviations: Mapping[str, str]) -> str:
     return "(?:" + "|".join(sorted({*abbreviations, *abbreviations.values()})) + r")\b"
 
 
+# The patterns apply to tidy text, in which a bare comma separates the fields.
 _SUFFIX, _DIRECTION = _any_of(STREET_SUFFIXES), _any_of(DIRECTIONS)
-_CARE_OF = r"(?<![^,])(?:C/O|ATTN:?) ([^,]*)"
-_BOX = r"(?:\b(?:P ?O|POST OFFICE) ?BOX\b|(?<![^,])BOX(?= \d)) ?#?(\d[\w-]*)?"
+_FIELD_START, _FIELD_END = "(?<![^,])", "(?![^,])"
+_CARE_OF = rf"{_FIELD_START}(?:C/O|ATTN:?) ([^,]*)"
+_BOX = rf"(?:\b(?:P ?O|POST OFFICE) ?BOX\b|{_FIELD_START}BOX(?= \d)) ?#?(\d[\w-]*)?"
 _NUMBERED_UNIT = rf"(?:\b{_any_of(UNIT_KINDS)} #?|# ?)(?:[A-Z]?-?\d[\w-]*|[A-Z])\b"
-_FIELD_START_OR_STREET_END = rf"(?:(?<![^,])|(?<=\d | {_SUFFIX} ))"
-_UNIT = rf"{_NUMBERED_UNIT}|\b{_FIELD_START_OR_STREET_END}(?:{'|'.join(UNNUMBERED_UNITS)})(?![^,])"
-_POSTAL_CODE = r"(?<=[ ,][A-Z]{2})[ ,](\d{5}(?:-\d{4})?)$"
+_BARE_UNIT = f"(?:{'|'.join(UNNUMBERED_UNITS)}){_FIELD_END}"
+# A bare unit is a field of its own or follows the street. Looking ahead first is much faster.
+_UNIT = rf"{_NUMBERED_UNIT}|\b(?={_BARE_UNIT})(?:{_FIELD_START}|(?<=\d | {_SUFFIX} )){_BARE_UNIT}"
+_POSTAL_DIGITS = r"\d{5}(?:-\d{4})?$"
+_POSTAL_CODE = rf"[ ,](?<=[ ,][A-Z]{{2}}.)({_POSTAL_DIGITS})"
 _HOUSE_NUMBER = r"^(\d+[A-Z]?(?:-\d+[A-Z]?)?(?: \d/\d)?) "
 _STATE = r"^([A-Z]{2})$"
 
 # A cheap test for whether an address can hold any of the parts that are lifted out. Most hold none.
 _MARKER_WORDS = ("ATTN", "C/O", *UNIT_KINDS, *UNIT_KINDS.values(), *UNNUMBERED_UNITS)
-_MARKER = rf"[ ,](?:(?:{'|'.join(_MARKER_WORDS)})\b|(?:P?O)?BOX|\d{{5}})"
+_MARKER = rf"[ ,](?:(?:{'|'.join(_MARKER_WORDS)})\b|(?:P?O)?BOX|{_POSTAL_DIGITS})"
 
 
 def parse_addresses(rows: DataFrame, column: str) -> DataFrame:

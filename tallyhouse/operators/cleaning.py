@@ -1,6 +1,6 @@
 """Cleaning steps for any table: null tokens, filling from related rows, duplicates, reshaping."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +27,18 @@ def normalize_nulls(
     return rows.withColumns({name: null_if_one_of(name, tokens) for name in names})
 
 
-def standardize_dates(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
-    """Retype a column of text such as ``May 7, 2015`` as dates.
+def standardize_dates(
+    rows: DataFrame,
+    column: str,
+    strict: bool = False,
+    parse: Callable[[Column], Column] = spelled_date,
+) -> DataFrame:
+    """Retype a text column as dates; by default it must be written like ``May 7, 2015``.
 
-    Other text becomes null, or with ``strict`` fails the job that reads it.
+    Text that does not parse becomes null, or with ``strict`` fails the job that reads it.
     """
     text = F.col(column)
-    parsed = spelled_date(text)
+    parsed = parse(text)
     if strict:
         complaint = F.raise_error(F.concat(F.lit(f"Cannot convert {column} to a date: "), text))
         parsed = F.when(text.isNotNull() & parsed.isNull(), complaint).otherwise(parsed)

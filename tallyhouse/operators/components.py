@@ -56,13 +56,16 @@ def components(edges: DataFrame) -> DataFrame:
             if merges and edges.isEmpty():
                 return materialize(_compose(merges, scratch))
             merges.append(scratch.keep(_best_neighbours(edges, seed)))
-            edges = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
+            # Only centres can be hot: a node is a leaf at most once in each batch.
+            centred = _rename(edges, "b", merges[-1]).withColumnRenamed("a", "node")
+            edges = centred.join(merges[-1], "node").select(F.col("component").alias("a"), "b")
 
 
 def _flatten(edges: DataFrame, seed: int) -> DataFrame:
     """An equivalent graph in which whatever one Arrow batch connects has become a star.
 
-    Each star's centre is its node of best priority, so a whole chain can merge in a single pass.
+    Edges lead from a leaf ``a`` to the centre ``b``. That is the star's node of best priority, so a
+    whole chain can merge in a single pass.
     """
 
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -110,6 +110,12 @@ def over_table(rows: DataFrame, order: Order, values: dict[str, OrderedValue]) -
     return _over_slices(one_group, ["_table"], order, values).drop("_table")
 
 
+def sort_with_ties_spread(rows: DataFrame, order: Order) -> DataFrame:
+    """``orderBy``, except that rows which tie need not all be sorted by the same task."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group the exact ``median`` of a non-null column, with its ``count`` and ``total``.
 

@@ -67,7 +67,7 @@ def dose_coverage(
             percent(peak, F.col("population")).alias("percentage_vacinated"),
         )
         .drop("continent")
-        .orderBy(F.desc("percentage_vacinated"))
+        .orderBy(F.desc("percentage_vacinated"), "location")
     )
 
 
@@ -84,7 +84,7 @@ def full_coverage(
     figures = keyed(vaccinations).groupBy(REPORT_KEY)
     counts = figures.agg(F.max(_VACCINATED).alias("count_of_fully_vaccinated"))
     peaks = peak_coverage(lookup(reports, counts, REPORT_KEY, "inner"))
-    return peaks.orderBy(F.desc("vaccinated_percentage"))
+    return peaks.orderBy(F.desc("vaccinated_percentage"), "location")
 
 
 def peak_coverage(counts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, rounded_percent
 from tallyhouse.functions.text import contains, is_one_of
-from tallyhouse.operators.ordered import over_table, position
+from tallyhouse.operators.ordered import over_table, position, sort_with_ties_spread
 from tallyhouse.panel.days import REPORT_KEY, SUBTOTALS, with_continent
 
 DEFAULT_LOCATION = "India"
@@ -20,27 +20,24 @@ DEFAULT_LOCATION = "India"
 def death_percent(deaths: DataFrame, name_part: str = DEFAULT_LOCATION) -> DataFrame:
     """Day by day the share of cases that ended in death, where the location contains a text."""
     share = rounded_percent(F.col("total_deaths"), F.col("total_cases"), 2)
-    return (
-        deaths.where(contains("location", name_part))
-        .select(*REPORT_KEY, "total_cases", "new_cases", "total_deaths", "population")
-        .withColumn("death_percent", share)
-        .orderBy(REPORT_KEY)
+    days = deaths.where(contains("location", name_part)).select(
+        *REPORT_KEY, "total_cases", "new_cases", "total_deaths", "population"
     )
+    return sort_with_ties_spread(days, REPORT_KEY).withColumn("death_percent", share)
 
 
 def infected_percent(deaths: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:
     """Day by day the share of one location's people infected so far."""
     share = rounded_percent(F.col("total_cases"), F.col("population"), 4)
-    return (
-        deaths.where(is_one_of("location", [location]))
-        .select(*REPORT_KEY, "population", "total_cases", share.alias("infected_percentage"))
-        .orderBy(REPORT_KEY)
+    days = deaths.where(is_one_of("location", [location])).select(
+        *REPORT_KEY, "population", "total_cases"
     )
+    return sort_with_ties_spread(days, REPORT_KEY).withColumn("infected_percentage", share)
 
 
 def peak_infection(deaths: DataFrame) -> DataFrame:
     """The highest case count and infected share per location and population, subtotals included."""
-    return _infection_peaks(deaths).orderBy(F.desc("infected_population_percentage"))
+    return _infection_peaks(deaths).orderBy(F.desc("infected_population_percentage"), "location")
 
 
 def infection_rank(deaths: DataFrame) -> DataFrame:
@@ -53,7 +50,8 @@ def infection_rank(deaths: DataFrame) -> DataFrame:
 
 def peak_deaths(deaths: DataFrame, exclude: Sequence[str] = SUBTOTALS) -> DataFrame:
     """The highest death count per location, leaving out the named ones."""
-    return _death_peaks(deaths, exclude, ["location"]).orderBy(F.desc("total_death_count"))
+    peaks = _death_peaks(deaths, exclude, ["location"])
+    return peaks.orderBy(F.desc("total_death_count"), "location")
 
 
 def death_share(deaths: DataFrame, exclude: Sequence[str] = SUBTOTALS) -> DataFrame:
@@ -62,7 +60,7 @@ def death_share(deaths: DataFrame, exclude: Sequence[str] = SUBTOTALS) -> DataFr
     return (
         _death_peaks(deaths, exclude, ["location", "population"])
         .withColumn("population_death_percentage", share)
-        .orderBy(F.desc("total_death_count"))
+        .orderBy(F.desc("total_death_count"), "location")
     )
 
 
@@ -72,9 +70,11 @@ def continent_totals(deaths: DataFrame, measure: str = "new_cases") -> DataFrame
     The dashboard's column is called ``total_death_count`` although by default it sums cases. Pass
     ``measure="new_deaths"`` for deaths.
     """
-    totals = with_continent(deaths).groupBy("continent")
-    return totals.agg(F.sum(measure).alias("total_death_count")).orderBy(
-        F.desc("total_death_count")
+    return (
+        with_continent(deaths)
+        .groupBy("continent")
+        .agg(F.sum(measure).alias("total_death_count"))
+        .orderBy(F.desc("total_death_count"), "continent")
     )
 
 

@@ -184,10 +184,10 @@ class Namespace:
         return folder
 
     def superseded_folders(self) -> list[str]:
-        """The folders of table versions that no table reads any more.
+        """The folders of table versions that no table in the catalog reads any more.
 
-        Nothing here deletes them. Ask while no job is writing, and hand the list to whatever
-        enforces retention.
+        Nothing here deletes them. Ask with the catalog that the jobs use, while none of them is
+        writing, and hand the list to whatever enforces retention.
         """
         paths = []
         for table in self.spark.catalog.listTables(sql_name(self.name)):
