@@ -20,5 +20,5 @@ def watch_folder(
             load_batch(namespace, feed, delimited.number_lines(text, folder, scratch), batch_id)
 
     prepare_batches(namespace, feed)
-    text = delimited.stream_text(namespace.spark, folder)
+    text = delimited.stream_text(namespace.spark, folder, feed.line_end)
     return Sink(namespace, feed.table, every).start(text, "append", store)
