@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import normalize_nulls
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import fanned_out, lookup
 from tallyhouse.sources.folders import materialize
 
 # Postal abbreviations of street kinds, directions and kinds of unit.
@@ -120,7 +120,7 @@ def standardize_addresses(staging: DataFrame) -> DataFrame:
     """One row for each property and owner address given, with its parts and its standard form."""
     records = staging.select("uniqueid", "parcelid", "propertyaddress", "owneraddress")
     addresses = (
-        normalize_nulls(records)
+        normalize_nulls(fanned_out(records))
         .toDF("uniqueid", "parcelid", "property", "owner")
         .unpivot(["uniqueid", "parcelid"], ["property", "owner"], "address_kind", "address")
         .where(F.col("address").isNotNull())

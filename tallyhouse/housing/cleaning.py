@@ -1,7 +1,7 @@
 """The cleaning rules for staged sale records, one function per step.
 
-Every step is lazy, so the same call previews a change and applies it. All but the address fill are
-projections, which Spark fuses into the scan.
+No step stores anything, so the same call previews a change and applies it. All but the address fill
+and the search for duplicates are projections, which Spark fuses into the scan.
 """
 
 from collections.abc import Mapping

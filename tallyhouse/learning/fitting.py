@@ -54,6 +54,18 @@ def fit(
     return Pipeline(stages=[*stages, estimator.setWeightCol("weight")]).fit(weighted)
 
 
+def fit_on_counts(
+    estimator: Estimator, examples: DataFrame, prior_labels: Sequence[float]
+) -> PipelineModel:
+    """The same as :func:`fit` for features with few values, in a single pass over the examples.
+
+    Equal examples are counted, and the optimizer iterates over the counts.
+    """
+    counts = examples.groupBy("label", "tags", *_number_columns(examples)).count()
+    with Scratch(examples.sparkSession) as scratch:
+        return fit(estimator, scratch.keep(counts), prior_labels, F.col("count").cast("double"))
+
+
 def fit_robustly(
     regression: Estimator, examples: DataFrame, prior_label: float, noise: float
 ) -> PipelineModel:

@@ -17,6 +17,7 @@ from tallyhouse.learning.match_model import CLOSE, DIFFERENT, EQUAL, FIELDS, MIS
 from tallyhouse.operators.cleaning import normalize_nulls, nulls_last
 from tallyhouse.operators.components import clusters
 from tallyhouse.operators.ordered import next_value, over_groups
+from tallyhouse.operators.skew import fanned_out
 from tallyhouse.sources.folders import materialize
 
 # For each field that forms blocks, the order of the records within a block.
@@ -72,13 +73,13 @@ def comparable_records(staging: DataFrame) -> DataFrame:
         "owner": F.nullif(canonical(F.col("ownername")), F.lit("")),
     }
     node = digest(*map(F.col, staging.columns))
-    parsed = parse_addresses(normalize_nulls(staging), "propertyaddress")
+    parsed = parse_addresses(normalize_nulls(fanned_out(staging)), "propertyaddress")
     standard = parsed.withColumns(fields | {"node": node})
     return standard.groupBy("node", "uniqueid", *FIELDS).agg(F.count("*").alias("copies"))
 
 
 def compare_neighbours(records: DataFrame) -> DataFrame:
-    """The candidate pairs ``a`` and ``b``, each once, with their level of agreement per field."""
+    """Compare every record with the next one in each of its blocks."""
     placements = [
         F.when(
             F.col(block).isNotNull(),
@@ -94,14 +95,16 @@ def compare_neighbours(records: DataFrame) -> DataFrame:
     ).dropna(subset="block")
     following = {"next": next_value(F.struct("place", "record"))}
     chained = over_groups(placed, ["block"], ["place", "record.node"], following)
+    return compare(chained.dropna(subset="next"), F.col("record"), F.col("next.record"))
 
-    one, other = F.col("record"), F.col("next.record")
+
+def compare(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Each distinct pair of comparable records as ``a`` and ``b``, with its agreement per field."""
     ends = [
         F.struct(*[record[name].alias(name) for name in ("node", "uniqueid", "parcel")])
         for record in (one, other)
     ]
     levels = [_agreement(name, one[name], other[name]).alias(name) for name in FIELDS]
-    pairs = chained.dropna(subset="next")
     return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), *levels).distinct()
 
 

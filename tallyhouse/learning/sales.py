@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import clamp, whole_number
 from tallyhouse.functions.text import canonical, field, is_one_of
 from tallyhouse.housing.cleaning import priced_records
-from tallyhouse.learning.fitting import fit, fit_robustly, with_features
+from tallyhouse.learning.fitting import fit_on_counts, fit_robustly, with_features
 
 CUTOFF_YEAR = 2019
 
@@ -53,7 +53,8 @@ def fit_vacancy_model(staging: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> Pip
     """A logistic model of the flag, from the records that have a readable one."""
     records = _flagged_records(staging, cutoff_year).where("in_training")
     examples = _vacancy_features(records).withColumn("label", F.col("vacant").cast("double"))
-    return fit(LogisticRegression(maxIter=25, regParam=1e-3, tol=1e-4), examples, [0.0, 1.0])
+    classifier = LogisticRegression(maxIter=25, regParam=1e-3, tol=1e-4)
+    return fit_on_counts(classifier, examples, [0.0, 1.0])
 
 
 def predict_vacancy(
@@ -107,7 +108,7 @@ def _price_features(records: DataFrame) -> DataFrame:
 def _vacancy_features(records: DataFrame) -> DataFrame:
     age = F.col("building_age")
     log_price = F.when(F.col("price") >= MIN_MARKET_PRICE, F.log("price"))
-    discount = clamp(F.col("log_value") - log_price, 0, 1)
+    discount = F.round(clamp(F.col("log_value") - log_price, 0, 1), 1)
     numbers = {
         "is_assessed": F.col("log_value").isNotNull(),
         "has_no_building": ~F.col("has_building"),

@@ -80,6 +80,12 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
+def fanned_out(rows: DataFrame) -> DataFrame:
+    """Rows ready for costly work on each: a table too small to have many splits is dealt out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, however skewed, to a table with one row per key.
 

@@ -33,7 +33,9 @@ from tallyhouse.panel.days import (
 )
 from tallyhouse.sources.tables import snapshot
 
+# The name by which readers know the snapshot of full coverage.
 COVERAGE_SNAPSHOT = "percentage_vaccinated_population"
+
 MILESTONES = (10, 25, 50, 70)
 
 _VACCINATED = "people_fully_vaccinated"

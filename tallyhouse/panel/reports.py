@@ -14,6 +14,7 @@ from tallyhouse.functions.text import contains, is_one_of
 from tallyhouse.operators.ordered import over_table, position, sort_with_ties_spread
 from tallyhouse.panel.days import REPORT_KEY, SUBTOTALS, with_continent
 
+# The country that the dashboard follows day by day.
 DEFAULT_LOCATION = "India"
 
 

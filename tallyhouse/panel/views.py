@@ -28,6 +28,7 @@ def _rounded_percent(part: str, whole: str, places: int) -> str:
     return f"CAST(round({digits}, -1) AS DOUBLE) / {scale}"
 
 
+# The names by which the dashboard reads its views, and their queries.
 VIEWS = {
     "india_death_percent": f"""
         SELECT location, date, total_cases, new_cases, total_deaths, population,

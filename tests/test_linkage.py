@@ -7,11 +7,13 @@ from itertools import combinations
 from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.learning import queries
-from tallyhouse.learning.linkage import link_records
-from tests.support import frame, sql_rows
+from tallyhouse.learning import linkage, queries
+from tallyhouse.learning.match_model import MatchModel
+from tallyhouse.sources.folders import materialize
+from tests.support import frame, sql_rows, tuples
 
 
 def invent_sales(chance):
@@ -56,16 +58,22 @@ def retype(chance, sale):
 
 
 @pytest.fixture(scope="module")
-def linked(spark):
-    """Each output row beside the true sale of its record."""
+def delivery(spark):
+    """The staged records, and the true sale of each by ``uniqueid``."""
     chance = random.Random(9)
     sales = list(invent_sales(chance))
     retyped = chance.choices(sales, k=300)
     originals = [sale | {"parcelid": ""} if chance.random() < 0.03 else sale for sale in sales]
     records = originals + [retype(chance, sale) for sale in retyped]
     numbered = [record | {"uniqueid": str(number)} for number, record in enumerate(records)]
-    found = link_records(frame(spark, schemas.HOUSING_STAGING, numbered)).collect()
-    return [(row, (sales + retyped)[int(row.uniqueid)]) for row in found]
+    return frame(spark, schemas.HOUSING_STAGING, numbered), sales + retyped
+
+
+@pytest.fixture(scope="module")
+def linked(delivery):
+    """Each output row beside the true sale of its record."""
+    staging, sales = delivery
+    return [(row, sales[int(row.uniqueid)]) for row in linkage.link_records(staging).collect()]
 
 
 def pairs_within(groups):
@@ -82,6 +90,17 @@ def test_duplicates_are_found_and_resales_and_joint_deeds_are_not(linked):
     assert len(found & true) >= 0.95 * len(true)
 
 
+def test_neighbours_find_the_matches_that_comparing_all_pairs_finds(delivery, linked):
+    records = materialize(linkage.comparable_records(delivery[0]))
+    model = MatchModel.fit(linkage.compare_neighbours(records))
+    one, other = (records.select(F.struct("*").alias(name)) for name in ("one", "other"))
+    pairs = one.join(other, F.col("one.node") < F.col("other.node"))
+    scored = model.score(materialize(linkage.compare(pairs, F.col("one"), F.col("other"))))
+    matches = tuples(scored.where("match_probability >= 0.9"), "a.node", "b.node")
+    sale_of = {row.record_id: row.sale_id for row, _ in linked}
+    assert sum(sale_of[a] == sale_of[b] for a, b in matches) >= 0.99 * len(matches) > 200
+
+
 def test_missing_parcel_ids_are_recovered(linked):
     blanked = [(row.resolved_parcelid, sale) for row, sale in linked if not row.parcelid]
     recovered = [guess == sale["parcelid"] for guess, sale in blanked if guess]

@@ -11,6 +11,7 @@ from tallyhouse.housing.duckdb_sql import CLEANED_RECORDS
 from tallyhouse.panel.duckdb_sql import FULL_COVERAGE
 from tallyhouse.sources.datasets import LAYOUTS
 from tallyhouse.sources.loading import Feed
+from tallyhouse.sources.tables import Namespace
 from tallyhouse.streaming import duckdb_sql, panels, queries, sales
 from tallyhouse.streaming.loading import watch_folder
 from tallyhouse.streaming.sink import Sink
@@ -20,6 +21,7 @@ from tests.support import (
     assert_rows,
     run_sql,
     sql_rows,
+    stop_at,
     tuples,
     write_lines,
 )
@@ -128,6 +130,8 @@ def test_late_address_repairs_a_record_without_rewriting_settled_ones(inbox, nam
 def test_watched_folder_loads_each_file_once(namespace, tmp_path):
     feed = Feed("counts", schemas.declare(count=schemas.COUNT))
     write_lines(tmp_path / "a.csv", "7", "1", "one", "1")
+    with stop_at(Namespace, "_publish_batch", call=2):
+        watch_folder(namespace, feed, str(tmp_path)).awaitTermination()
     watch_folder(namespace, feed, str(tmp_path)).awaitTermination()
 
     running = watch_folder(namespace, feed, str(tmp_path), every="100 milliseconds")
