@@ -62,4 +62,6 @@ def decimal_number(text: Column) -> Column:
 
 def money(text: Column) -> Column:
     """A whole amount such as ``$1,200`` as a bigint; null for words, signs and fractions."""
-    return whole_number(F.translate(text, "$, ", ""))
+    for mark in "$, ":
+        text = F.replace(text, F.lit(mark))
+    return whole_number(text)

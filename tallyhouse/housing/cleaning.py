@@ -107,7 +107,7 @@ def number_duplicates(staging: DataFrame) -> DataFrame:
     """
     order = [name for name in STAGING_COLUMNS if name not in SALE_KEY]
     # Part of the key is enough to find hot sales, and this part needs no parsing or filling.
-    staged_key = ["parcelid", "saleprice", "legalreference"]
+    staged_key = ["legalreference", "parcelid", "saleprice"]
     hot = find_hot_keys(normalize_nulls(staging.select(staged_key)), staged_key)
     records = recode_vacancy(split_property_address(fill_addresses(parse_records(staging))))
     numbered = over_groups(records, SALE_KEY, order, {"row_num": position()}, hot)

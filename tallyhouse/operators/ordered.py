@@ -31,7 +31,6 @@ class OrderedValue:
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    ties_share_value: bool = False
 
 
 def position() -> OrderedValue:
@@ -45,13 +44,12 @@ def position() -> OrderedValue:
 
 
 def running_sum(value: Column) -> OrderedValue:
-    """The sum up to and including all rows that tie with this one; null until there is a value."""
+    """The sum up to and including this row; null until there is a value."""
     return OrderedValue(
-        within=F.sum(value).over,
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(_START, 0)),
         summary=F.sum(value),
         carry=_sum_of_earlier,
         combine=_add,
-        ties_share_value=True,
     )
 
 
@@ -110,6 +108,32 @@ def over_table(rows: DataFrame, order: Order, values: dict[str, OrderedValue]) -
     return _over_slices(one_group, ["_table"], order, values).drop("_table")
 
 
+def with_total_to_date(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add the group's sum over all rows of the same or an earlier time, so that ties share it.
+
+    A hot group is reduced to one row per time first, since any number of its rows may tie.
+    """
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
+    to_date = F.sum(value).over(Window.partitionBy(*keys).orderBy(time))
+    ordinary = rows.where(~hot.holds()).withColumn(name, to_date)
+    if not hot:
+        return ordinary
+
+    heavy, step = rows.where(hot.holds()), F.struct(*keys, time).alias("_step")
+    steps = heavy.groupBy(*keys, time).agg(F.sum(value).alias(value))
+    totals = _over_slices(steps, keys, [time], {name: running_sum(F.col(value))})
+    spread = lookup(heavy.select("*", step), totals.select(step, name), ["_step"])
+    return ordinary.unionByName(spread.drop("_step"))
+
+
 def sort_with_ties_spread(rows: DataFrame, order: Order) -> DataFrame:
     """``orderBy``, except that rows which tie need not all be sorted by the same task."""
     marked = rows.withColumn("_origin", F.spark_partition_id())
@@ -152,7 +176,7 @@ def group_concat(
     hot = find_hot_keys(rows, keys)
     result = rows.where(~hot.holds()).groupBy(*keys).agg(F.lit(0).alias("part"), joined)
     if hot:
-        sliced = _slice(rows.where(hot.holds()), keys, order, split_ties=True)
+        sliced = _slice(rows.where(hot.holds()), keys, order)
         parts = sliced.groupBy(*keys, F.col("_slice").alias("part")).agg(joined)
         strung = _ordered_concat(F.col("text"), ["part"], separator)
         result = result.union(parts if in_parts else parts.groupBy(*keys).agg(F.lit(0), strung))
@@ -172,22 +196,21 @@ def _windowed(
     return rows.withColumns({name: value.within(window) for name, value in values.items()})
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order, split_ties: bool) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice``, which ascends with the order.
 
-    Range bounds differ from one execution to the next, so the result is stored before it is used
-    twice. With ``split_ties`` even exact copies are spread, by the partition that they came from.
+    Even exact copies are spread, by the partition that they came from. Range bounds differ from
+    one execution to the next, so the result is stored before it is used twice.
     """
-    origin = F.spark_partition_id() if split_ties else F.lit(0)
-    ranged = rows.withColumn("_origin", origin).repartitionByRange(*keys, *order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(*keys, *order, "_origin")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
 
 
 def _over_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, OrderedValue]
 ) -> DataFrame:
-    split_ties = not any(value.ties_share_value for value in values.values())
-    sliced = _slice(rows, keys, order, split_ties).withColumn("_part", F.struct(*keys, "_slice"))
+    sliced = _slice(rows, keys, order).withColumn("_part", F.struct(*keys, "_slice"))
 
     summaries = sliced.groupBy("_part").agg(*[v.summary.alias(name) for name, v in values.items()])
     slices = Window.partitionBy(*[F.col("_part")[key] for key in keys]).orderBy("_part._slice")

@@ -58,13 +58,32 @@ class HotKeys:
         return F.try_element_at(counts, F.xxhash64(*self.columns))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Count the rows per key, nulls included. Only hashes and partial counts are shuffled."""
-    loads = rows.groupBy(F.xxhash64(*columns).alias("key")).agg(F.count("*").alias("load"))
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> HotKeys:
+    """Weigh the rows per key, nulls included. Only hashes and partial sums are shuffled.
+
+    A key is hot only if its first column is. That one is counted first, as it is cheap and most
+    often settles the matter.
+    """
+    if len(columns) > 1:
+        coarse = find_hot_keys(rows, columns[:1], weight)
+        if not coarse:
+            return coarse
+        rows = rows.where(coarse.holds())
+    loads = rows.groupBy(F.xxhash64(*columns).alias("key")).agg(F.sum(F.lit(weight)).alias("load"))
     spark = rows.sparkSession
     return HotKeys(columns, {row.key: _salts_for(spark, row.load) for row in _heaviest(loads)})
 
 
+def pair_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, nulls included, its number of rows on the ``left`` and on the ``right``."""
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    )
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner sizes the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -98,16 +117,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.drop("_salt")
 
 
-def join_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_source: DataFrame | None = None
-) -> DataFrame:
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which keys may repeat on both sides.
 
     A key is hot by the number of rows that it produces. Its larger side is dealt and its smaller
-    side copied. If ``right`` is costly to compute, its keys are counted in ``right_source``.
+    side copied.
     """
-    counted = right if right_source is None else right_source
-    hot_on_left, hot_on_right = _hot_by_larger_side(left, counted, keys)
+    hot_on_left, hot_on_right = _hot_by_larger_side(left, right, keys)
     salts = []
     if hot_on_left:
         left, right = hot_on_left.deal(left, "_left_salt"), hot_on_left.copy(right, "_left_salt")
@@ -132,16 +148,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _hot_by_larger_side(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[HotKeys, HotKeys]:
-    lefts, rights = F.count_if("on_left"), F.count_if(~F.col("on_left"))
-    loads = (
-        left.select(*keys, F.lit(True).alias("on_left"))
-        .union(right.select(*keys, F.lit(False)))
-        .dropna()
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .agg((lefts.cast("double") * rights).alias("load"), (lefts >= rights).alias("on_left"))
-    )
+    lefts, rights = F.col("left").cast("double"), F.col("right")
+    counts = pair_counts(left, right, keys).dropna()
+    loads = counts.select(F.xxhash64(*keys), lefts * rights, lefts >= rights)
     salts = {True: {}, False: {}}
-    for row in _heaviest(loads):
+    for row in _heaviest(loads.toDF("key", "load", "on_left")):
         salts[row.on_left][row.key] = _salts_for(left.sparkSession, row.load)
     return HotKeys(keys, salts[True]), HotKeys(keys, salts[False])
 

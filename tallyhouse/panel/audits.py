@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.skew import pair_counts
 from tallyhouse.panel.days import CONTINENTS, DAY_KEY, REPORT_KEY, WORLD, daily_reports
 
 
@@ -12,12 +13,7 @@ def join_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
     Pairs are counted as products of row counts; the join itself is never run.
     """
-    sides = deaths.select(*REPORT_KEY, F.lit(True).alias("is_left")).union(
-        vaccinations.select(*REPORT_KEY, F.lit(False))
-    )
-    keys = sides.groupBy(REPORT_KEY).agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
-    )
+    keys = pair_counts(deaths, vaccinations, REPORT_KEY)
     left, right, has_date = F.col("left"), F.col("right"), F.col("date").isNotNull()
     is_paired = has_date & F.col("location").isNotNull() & (left > 0) & (right > 0)
     return keys.groupBy("location").agg(

@@ -2,12 +2,12 @@
 
 The population comes from the case panel, so the two panels are paired on location and date. Days
 that only one reports drop out, and repeated keys multiply. Only :func:`rolling_doses` returns
-those pairs; the other jobs get the same figures from counts and never build them.
+those pairs; the other jobs reduce the vaccination panel to one row per key first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -19,8 +19,8 @@ from tallyhouse.functions.numbers import (
     whole_quotient,
 )
 from tallyhouse.functions.text import is_one_of
-from tallyhouse.operators.ordered import over_groups, running_max, running_sum
-from tallyhouse.operators.skew import find_hot_keys, join_many, lookup, measured
+from tallyhouse.operators.ordered import over_groups, running_max, with_total_to_date
+from tallyhouse.operators.skew import find_hot_keys, join_many, lookup, measured, pair_counts
 from tallyhouse.panel.days import (
     CONTINENTS,
     DAY_KEY,
@@ -38,18 +38,20 @@ COVERAGE_SNAPSHOT = "percentage_vaccinated_population"
 
 MILESTONES = (10, 25, 50, 70)
 
+_DOSES = "new_vaccinations"
 _VACCINATED = "people_fully_vaccinated"
 _ROLLING = "rolling_count_vaccinated"
 
 
 def rolling_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every pair of reports with its location's running dose total. A date shares one total."""
-    reports = with_continent(deaths).select("continent", *REPORT_KEY, "population")
-    totals = _running_doses(reports, vaccinations).select(*REPORT_KEY, _ROLLING)
-    doses = keyed(vaccinations).select(*REPORT_KEY, "new_vaccinations")
-    with_totals = lookup(doses, totals, REPORT_KEY, "inner")
-    pairs = join_many(reports, with_totals, REPORT_KEY, right_source=doses)
-    return pairs.select(*reports.columns, "new_vaccinations", _ROLLING)
+    reports = keyed(with_continent(deaths)).select("continent", *REPORT_KEY, "population")
+    doses = keyed(vaccinations).select(*REPORT_KEY, _DOSES)
+    counts = pair_counts(reports, doses, REPORT_KEY)
+    hot = find_hot_keys(counts, ["location"], weight=F.col("left").cast("double") * F.col("right"))
+    pairs = join_many(reports, doses, REPORT_KEY) if hot else reports.join(doses, REPORT_KEY)
+    running = with_total_to_date(pairs, ["location"], "date", _DOSES, _ROLLING, hot)
+    return running.select(*reports.columns, _DOSES, _ROLLING)
 
 
 def dose_coverage(
@@ -60,9 +62,11 @@ def dose_coverage(
     Negative corrections can put the peak above the final sum. The two ``vacinated`` columns keep
     the spelling by which their readers know them.
     """
+    paired = _reports_with(deaths, vaccinations, exclude, F.sum(_DOSES).alias("doses"))
+    hot = find_hot_keys(keyed(with_continent(deaths)), ["location"])
     peak = F.max(_ROLLING)
     return (
-        _running_doses(_reports_except(deaths, exclude), vaccinations, ["continent", "population"])
+        with_total_to_date(paired, ["location"], "date", "doses", _ROLLING, hot)
         .groupBy("location", "continent", "population")
         .agg(
             peak.alias("total_vacinated"),
@@ -82,10 +86,8 @@ def full_coverage(
     deaths: DataFrame, vaccinations: DataFrame, exclude: Sequence[str] = CONTINENTS
 ) -> DataFrame:
     """The peak number and share of fully vaccinated people per country."""
-    reports = _reports_except(deaths, exclude).select("continent", *REPORT_KEY, "population")
-    figures = keyed(vaccinations).groupBy(REPORT_KEY)
-    counts = figures.agg(F.max(_VACCINATED).alias("count_of_fully_vaccinated"))
-    peaks = peak_coverage(lookup(reports, counts, REPORT_KEY, "inner"))
+    count = F.max(_VACCINATED).alias("count_of_fully_vaccinated")
+    peaks = peak_coverage(_reports_with(deaths, vaccinations, exclude, count))
     return peaks.orderBy(F.desc("vaccinated_percentage"), "location")
 
 
@@ -182,20 +184,12 @@ def fatality_by_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     )
 
 
-def _reports_except(deaths: DataFrame, exclude: Sequence[str]) -> DataFrame:
-    return keyed(with_continent(deaths)).where(~is_one_of("location", exclude))
-
-
-def _running_doses(
-    reports: DataFrame, vaccinations: DataFrame, keep: Sequence[str] = ()
+def _reports_with(
+    deaths: DataFrame, vaccinations: DataFrame, exclude: Sequence[str], figure: Column
 ) -> DataFrame:
-    """The running total over all pairs: a day adds its doses once for each of its case reports."""
-    copies = keyed(reports).groupBy(*REPORT_KEY, *keep).agg(F.count("*").alias("copies"))
-    doses = keyed(vaccinations).groupBy(REPORT_KEY).agg(F.sum("new_vaccinations").alias("doses"))
-    return over_groups(
-        copies.join(doses, REPORT_KEY),
-        ["location"],
-        ["date"],
-        {_ROLLING: running_sum(F.col("copies") * F.col("doses"))},
-        hot=find_hot_keys(keyed(reports), ["location"]),
+    """Each country's case reports that have partners, with one aggregate over those partners."""
+    reports = keyed(with_continent(deaths)).where(~is_one_of("location", exclude))
+    figures = keyed(vaccinations).groupBy(REPORT_KEY).agg(figure)
+    return lookup(
+        reports.select("continent", *REPORT_KEY, "population"), figures, REPORT_KEY, "inner"
     )

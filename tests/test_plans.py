@@ -13,7 +13,7 @@ SHUFFLES = {
     panel.death_percent: 1,
     panel.peak_infection: 2,
     panel.daily_totals: 1,
-    panel.dose_coverage: 5,
+    panel.dose_coverage: 4,
     panel.full_coverage: 4,
     panel.coverage_asof: 1,
     panel.latest_status: 1,

@@ -13,7 +13,7 @@ from tests.support import assert_rows, column, frame, plan_of, settings
 @pytest.fixture
 def rows(spark):
     chance = random.Random(3)
-    keys = ["hot"] * 10 + [None] * 5 + list("abcdefghijklmno") * 1
+    keys = ["hot"] * 10 + [None] * 5 + list("abcdefghijklmno")
     records = [
         (chance.choice(keys), number, chance.randrange(12), chance.choice([None, -3, 1, 40]))
         for number in range(120)
@@ -66,6 +66,7 @@ def test_row_values_equal_plain_windows(either_scale, rows):
     value, stamp = F.col("value"), F.struct("time", "id")
     values = {
         "n": ordered.position(),
+        "sum": ordered.running_sum(value),
         "peak": ordered.running_max(value),
         "all": ordered.group_sum(value),
         "next": ordered.next_value(stamp),
@@ -74,6 +75,7 @@ def test_row_values_equal_plain_windows(either_scale, rows):
     expected = rows.select(
         "*",
         F.row_number().over(window),
+        F.sum(value).over(window),
         F.max(value).over(window),
         F.sum(value).over(Window.partitionBy("key")),
         F.lead(stamp).over(window),
@@ -82,7 +84,7 @@ def test_row_values_equal_plain_windows(either_scale, rows):
 
 
 def test_tied_rows_share_a_running_sum(either_scale, rows):
-    found = ordered.over_groups(rows, ["key"], ["time"], {"s": ordered.running_sum(F.col("value"))})
+    found = ordered.with_total_to_date(rows, ["key"], "time", "value", "total")
     expected = rows.select("*", F.sum("value").over(Window.partitionBy("key").orderBy("time")))
     assert_rows(found, expected)
 
