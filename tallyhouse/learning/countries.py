@@ -1,9 +1,11 @@
 """Models with one observation per country: peer groups and the factors behind mortality."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations_with_replacement
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,10 @@ def indicators(vaccinations: DataFrame, names: Sequence[str]) -> DataFrame:
     return vaccinations.groupBy("location").agg(*largest).dropna()
 
 
-def peer_groups(vaccinations: DataFrame, groups: int = 4, restarts: int = 3) -> DataFrame:
+def peer_groups(vaccinations: DataFrame, groups: int = 4, restarts: int = 8) -> DataFrame:
     """Sort the countries into groups of like age, wealth and development, youngest group first.
 
-    This is k-means on standardized features. It can end in a poor local optimum, so the best of
-    several starts is taken.
+    This is k-means on features scaled to mean 0 and variance 1.
     """
     profiles = materialize(indicators(countries(vaccinations), PEER_FEATURES))
     # A feature that does not vary adds nothing to any distance.
@@ -44,9 +45,7 @@ def peer_groups(vaccinations: DataFrame, groups: int = 4, restarts: int = 3) ->
 
     scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.items()]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    search = KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-3)
-    models = search.fit(points, [{search.seed: seed} for seed in range(restarts)])
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    assigned = _best_clustering(points, groups, restarts).transform(points)
 
     ages = assigned.groupBy("prediction").agg(F.avg("median_age").alias("age")).collect()
     by_age = [row.prediction for row in sorted(ages, key=lambda row: row.age)]
@@ -105,3 +104,15 @@ def least_squares(rows: DataFrame, predictors: Sequence[str], target: str) -> Da
         for term, value in zip(["intercept", *predictors], [intercept, *slopes])
     ]
     return system.select(F.inline(F.array(*terms)), "observations")
+
+
+def _best_clustering(points: DataFrame, groups: int, restarts: int) -> KMeansModel:
+    """One start can end in a poor local optimum, so several run side by side."""
+    searches = [
+        KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-3, seed=seed)
+        for seed in range(restarts)
+    ]
+    in_this_job_group = inheritable_thread_target(points.sparkSession)
+    with ThreadPoolExecutor(restarts) as pool:
+        fits = [pool.submit(in_this_job_group(search.fit), points) for search in searches]
+    return min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)

@@ -8,7 +8,9 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
     defaults = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression slows down building wide plans.

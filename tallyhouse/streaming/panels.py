@@ -8,6 +8,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import week_of
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.ordered import over_groups, running_sum
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.panel.coverage import full_coverage, peak_coverage
 from tallyhouse.panel.days import REPORT_KEY, keyed, with_continent
 from tallyhouse.panel.revisions import MONTH, RevisedPanel, months_of, with_month
@@ -46,7 +47,7 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
     """Maintain each country's peak of fully vaccinated people while both panels arrive.
 
     A stream-to-stream join would hold every row in state and multiply repeated keys. Instead each
-    batch is reduced to its distinct days and added to a side table. The months that it touches are
+    batch is reduced to its distinct days and added to a side table. The dates that it touches are
     paired again, and since a peak can only rise, that result is merged into the stored peaks.
     """
     namespace, days_table = sink.namespace, f"{sink.table}_days"
@@ -62,7 +63,9 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
         namespace.save_batch(days_table, new_days.sortWithinPartitions(MONTH), batch_id)
 
         days = namespace.read(days_table)
-        touched = days.where(F.col(MONTH).isin(months_of(days.where(F.col(BATCH_ID) == batch_id))))
+        dates = measured(days.where(F.col(BATCH_ID) == batch_id).select("date").distinct())
+        same_months = days.where(F.col(MONTH).isin(months_of(dates)))
+        touched = lookup(same_months, dates, ["date"], "left_semi")
         paired = full_coverage(touched, touched.where(F.col("continent").isNull()))
         namespace.save(sink.table, peak_coverage(sink.rows().union(paired)))
 

@@ -18,7 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = local_session(
         8,
         {
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
+            # Checksum files would double the cost of the many tiny writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # A zone with daylight saving shows up any dependence on the session's zone.
