@@ -1,48 +1,55 @@
-"""Finding every text that is one edit away from another, without comparing any two of them."""
+"""Finding every text that is one edit away from another, without comparing any two of them.
+
+Two texts are one edit apart exactly if they are equal around a gap, which is one code point wide
+in the longer text and one or none in the other. So every text offers a key for each possible gap.
+To spare most of that work, the gap is first placed only roughly, within a block: a block is taken
+apart only if another text is equal in everything outside it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup, measured, shuffle_partitions
+from tallyhouse.operators.skew import fanned_out, lookup, measured
 from tallyhouse.sources.folders import Scratch
 
+_MIN_BLOCK = 10
+
 
 def one_edit_links(items: DataFrame, group: str, text: str, scratch: Scratch) -> DataFrame:
-    """Rows of ``node`` and ``link``: two items share a link if and only if they are in one group
-    and their texts differ by one inserted, deleted or replaced code point.
+    """Rows of ``node`` and ``link`` for items with one ``node`` per distinct group and text.
 
-    A link stands for what precedes and follows a gap of at most one code point, so a text has two
-    for each of its positions. ``items`` has one ``node`` per distinct group and text.
+    Two items share a link if and only if they are in one group and their texts differ by one
+    inserted, deleted or replaced code point.
     """
-    named = items.select("node", F.md5(group).alias("group"), F.col(text).alias("text"))
-    suspects = named.join(_sharing_a_half(named, scratch), "node", "left_semi")
-
-    value, start, width = F.col("text"), F.col("start"), F.col("width")
-    around_gap = F.concat(F.left(value, start), F.substr(value, start + width + 1))
-    # The rows multiply from here on, so their small size must not decide the number of tasks.
-    return scratch.keep(
-        suspects.repartition(shuffle_partitions(items.sparkSession), "node")
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .where(F.length(value) >= width)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(value) - width)))
-        .select("node", F.md5(F.concat_ws(":", "group", start, around_gap)).alias("link"))
-    )
+    blocks = scratch.keep(_blocks(fanned_out(items), F.col(group), F.col(text)))
+    shared = blocks.groupBy("outside").count().where(F.col("count") > 1).select("outside")
+    suspects = lookup(blocks, measured(shared), ["outside"], "left_semi")
 
+    inside, gap, width = F.col("inside"), F.col("gap"), F.col("width")
+    gaps = suspects.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(inside) - width)))
+    link = _key(F.col("outside"), gap, F.left(inside, gap), F.substr(inside, gap + width + 1))
+    return scratch.keep(gaps.select("node", link.alias("link")))
 
-def _sharing_a_half(named: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes that may have a partner; the others need not be taken apart.
 
-    One edit leaves the first or the second half of the longer text intact. Each text offers both
-    halves for its own length and for a partner that is longer by one.
+def _blocks(items: DataFrame, group: Column, text: Column) -> DataFrame:
+    """Per text, gap width and block: the text ``inside`` the block and a key for all ``outside``.
+
+    Blocks are laid out on the longer text of a pair. Their size is the root of its length, which
+    balances the number of blocks against the work in each.
     """
-    value = F.col("text")
+    width, start = F.col("width"), F.col("start")
+    longer = F.length(text) + 1 - width
+    size = F.greatest(F.sqrt(longer).cast("int"), F.lit(_MIN_BLOCK))
+    tail = F.greatest(longer - start - size, F.lit(0))
+    outside = _key(F.md5(group), longer, start, F.left(text, start), F.right(text, tail))
+    inside = F.substr(text, start + 1, F.length(text) - start - tail)
+    return (
+        items.withColumn("width", F.explode(F.lit([0, 1])))
+        .where(longer > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, size)))
+        .select("node", width, outside.alias("outside"), inside.alias("inside"))
+    )
 
-    def halves(length: Column) -> list[Column]:
-        head = F.shiftright(length, 1)
-        pieces = [F.left(value, head), F.right(value, length - head)]
-        return [F.xxhash64("group", length, F.lit(side), p) for side, p in enumerate(pieces)]
 
-    offered = F.array(*halves(F.length(value)), *halves(F.length(value) + 1))
-    offers = scratch.keep(named.select("node", F.explode(offered).alias("half")))
-    shared = offers.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return measured(lookup(offers, measured(shared), ["half"], "left_semi").select("node"))
+def _key(*parts: Column) -> Column:
+    return F.md5(F.concat_ws(":", *parts))

@@ -10,6 +10,8 @@ from tallyhouse.operators.spelling import one_edit_links
 from tallyhouse.sources.folders import Scratch
 from tests.support import assert_rows, frame
 
+EDITS = [("", 1), ("*", 0), ("*", 1), ("", 2)]
+
 
 def brute_force_clusters(links):
     groups = {node: {node} for node, _ in links}
@@ -49,6 +51,9 @@ def test_links_join_exactly_the_texts_one_edit_apart(spark, either_scale):
     long = "x" * 2_000
     texts = [("home", word) for word in {"", "a", *words}] + [("away", "a"), ("away", "lone")]
     texts += [("far", long + tail) for tail in ("ab", "ac", "ba")]
+    name = "abcdefghijklmnopqrstu"
+    slips = {name[:at] + put + name[at + cut :] for at in range(22) for put, cut in EDITS}
+    texts += [("every position", slip) for slip in {name, *slips}]
     records = [(str(number), *text) for number, text in enumerate(texts)]
     items = frame(spark, "node string, address string, name string", records)
 
