@@ -23,7 +23,7 @@ from tallyhouse.sources.folders import materialize
 # For each field that forms blocks, the order of the records within a block.
 PASSES = {
     "parcel": ("date", "price", "owner", "deed"),
-    "street": ("price", "date", "owner", "deed"),
+    "street": ("city", "price", "date", "owner", "deed"),
     "deed": ("parcel", "street", "assessment"),
     "owner": ("date", "price", "assessment", "street"),
 }
@@ -66,6 +66,7 @@ def comparable_records(staging: DataFrame) -> DataFrame:
     fields = {
         "parcel": F.col("parcelid"),
         "street": F.nullif(F.concat_ws(" ", "house_number", "street"), F.lit("")),
+        "city": F.col("city"),
         "assessment": whole_number(F.col("totalvalue")),
         "deed": F.col("legalreference"),
         "date": loose_date(F.col("saledate")),

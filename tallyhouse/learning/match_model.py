@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # How far two records agree in a field. A missing value is no evidence either way.
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
 
-PROPERTY_FIELDS = ("parcel", "street", "assessment")
+PROPERTY_FIELDS = ("parcel", "street", "city", "assessment")
 TRANSACTION_FIELDS = ("deed", "date", "price", "owner")
 FIELDS = (*PROPERTY_FIELDS, *TRANSACTION_FIELDS)
 
@@ -42,7 +42,7 @@ class MatchModel:
     def fit(cls, comparisons: DataFrame) -> Self:
         """Learn by expectation maximization from a frame with one level column per field.
 
-        Spark counts the pairs per pattern of levels, of which there are at most 4^7.
+        Spark counts the pairs per pattern of levels, of which there are at most 4^8.
         """
         counted = comparisons.groupBy(*FIELDS).count().collect()
         table = np.array(counted, dtype=np.int64).reshape(-1, len(FIELDS) + 1)

@@ -35,14 +35,13 @@ def standardize_dates(
 ) -> DataFrame:
     """Retype a text column as dates; by default it must be written like ``May 7, 2015``.
 
-    Text that does not parse becomes null, or with ``strict`` fails the job that reads it.
+    Text that does not parse becomes null. With ``strict`` the whole column is checked at once
+    instead, since a lazy check would be skipped by any query that does not read the column.
     """
     text = F.col(column)
-    parsed = parse(text)
-    if strict:
-        complaint = F.raise_error(F.concat(F.lit(f"Cannot convert {column} to a date: "), text))
-        parsed = F.when(text.isNotNull() & parsed.isNull(), complaint).otherwise(parsed)
-    return rows.withColumn(column, parsed)
+    if strict and (bad := rows.where(text.isNotNull() & parse(text).isNull()).select(text).first()):
+        raise ValueError(f"Cannot convert {column} to a date: {bad[0]!r}")
+    return rows.withColumn(column, parse(text))
 
 
 def gaps_with_donors(rows: DataFrame, key: str, column: str) -> DataFrame:

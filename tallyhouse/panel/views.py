@@ -28,6 +28,9 @@ def _rounded_percent(part: str, whole: str, places: int) -> str:
     return f"CAST(round({digits}, -1) AS DOUBLE) / {scale}"
 
 
+# The last key lets many tasks share the sorting of one much repeated day.
+_BY_DAY = "location, date, spark_partition_id()"
+
 # The names by which the dashboard reads its views, and their queries.
 VIEWS = {
     "india_death_percent": f"""
@@ -35,30 +38,30 @@ VIEWS = {
                {_rounded_percent("total_deaths", "total_cases", 2)} AS death_percent
         FROM reports
         WHERE contains(lower(location), {sql_text(DEFAULT_LOCATION.lower())})
-        ORDER BY location, date""",
+        ORDER BY {_BY_DAY}""",
     "india_infected_percent": f"""
         SELECT location, date, population, total_cases,
                {_rounded_percent("total_cases", "population", 4)} AS infected_percentage
         FROM reports
         WHERE {one_of_sql("location", [DEFAULT_LOCATION])}
-        ORDER BY location, date""",
+        ORDER BY {_BY_DAY}""",
     "countries_highest_infected": f"""
         SELECT location, population, max(total_cases) AS highest_infection_count,
                max({_percent("total_cases", "population")}) AS infected_population_percentage
         FROM reports
         GROUP BY ALL
-        ORDER BY infected_population_percentage DESC""",
+        ORDER BY infected_population_percentage DESC, location""",
     "countries_highest_death_count": f"""
         SELECT location, max(total_deaths) AS total_death_count
         FROM reports
         WHERE NOT {one_of_sql("location", SUBTOTALS)}
         GROUP BY ALL
-        ORDER BY total_death_count DESC""",
+        ORDER BY total_death_count DESC, location""",
     "continents_death_count": """
         SELECT continent, sum(new_cases) AS total_death_count
         FROM with_continent
         GROUP BY ALL
-        ORDER BY total_death_count DESC""",
+        ORDER BY total_death_count DESC, continent""",
     "global_cases": f"""
         SELECT sum(new_cases) AS total_cases, sum(new_deaths) AS total_deaths,
                {_percent("sum(new_deaths)", "sum(new_cases)")} AS death_percentage
@@ -73,7 +76,7 @@ VIEWS = {
               FROM figures
               GROUP BY ALL) USING (location, date)
         GROUP BY continent, location, population
-        ORDER BY vaccinated_percentage DESC""",
+        ORDER BY vaccinated_percentage DESC, location""",
 }
 
 

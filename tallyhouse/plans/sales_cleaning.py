@@ -23,7 +23,8 @@ def run_sales_cleaning(
     replaces what it wrote before, so after a stop the job is simply run again.
     """
     staging = load_folder(namespace, SALES_FEED, folder, strict)
+    cleaned = cleaning.clean(staging, dedupe, strict_dates=strict)
     namespace.save(MISSING_ADDRESSES, quality.missing_addresses(staging))
     namespace.save(REMAINING_FLAGS, quality.remaining_flags(staging))
     namespace.save(DUPLICATES, cleaning.find_duplicates(staging))
-    return namespace.save(CLEANED_SALES, cleaning.clean(staging, dedupe, strict))
+    return namespace.save(CLEANED_SALES, cleaned)

@@ -9,10 +9,12 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.folders import Scratch
 from tallyhouse.streaming.sink import Sink
 
+# The cleaned table is partitioned by shelf: "batch_<id>" holds the settled records of one batch,
+# and "open_<n>" a share of the records that came without an address.
 _SHELF = "shelf"
-_ARRIVAL = "arrival_batch"
 _OPEN = "open_"
 _OPEN_SHELVES = 8
+_ARRIVAL = "arrival_batch"
 
 
 def keep_cleaned_sales(staging: DataFrame, sink: Sink) -> StreamingQuery:

@@ -42,8 +42,8 @@ def test_null_tokens_apply_to_text_columns_only(spark):
 
 
 def test_strict_dates_fail_on_text_that_is_no_date(staging):
-    with pytest.raises(Exception, match="Cannot convert saledate to a date"):
-        quality.date_conversions(staging, strict=True).collect()
+    with pytest.raises(ValueError, match="Cannot convert saledate to a date"):
+        quality.date_conversions(staging, strict=True).count()
     good = quality.date_conversions(staging.where("uniqueid IN ('10', '13')"), strict=True)
     assert by_id(good, "saledate") == {"10": (date(2015, 5, 7),), "13": (None,)}
 

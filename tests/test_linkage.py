@@ -108,6 +108,14 @@ def test_missing_parcel_ids_are_recovered(linked):
     assert all(recovered)
 
 
+def test_same_street_in_another_city_lends_no_parcel(spark):
+    names = ["uniqueid", "parcelid", "propertyaddress"]
+    rows = [("1", "A", "1 OAK ST, COLE"), ("2", "", "1 OAK ST, COLE"), ("3", "", "1 OAK ST, BRAY")]
+    staging = frame(spark, schemas.HOUSING_STAGING, [dict(zip(names, row)) for row in rows])
+    resolved = dict(tuples(linkage.link_records(staging), "uniqueid", "resolved_parcelid"))
+    assert resolved == {"1": "A", "2": "A", "3": None}
+
+
 def test_every_record_is_accounted_for(spark, data_dir):
     found = queries.linked_records(spark, data_dir).collect()
     [(records,)] = sql_rows(data_dir, "SELECT count(*) FROM housing_staging")
