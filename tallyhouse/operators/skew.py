@@ -41,8 +41,8 @@ class HotKeys:
     def deal(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one salt of its key.
 
-        The partition id parts exact copies, and unlike a random number it is the same when a lost
-        task runs again.
+        The partition id separates exact copies, and unlike a random number it is the same when a
+        lost task runs again.
         """
         scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
         dealt = F.when(self.holds(), F.pmod(scattered, self._salt_count()).cast("int"))
@@ -90,13 +90,13 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """A summary whose real size the planner knows.
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows, stored unless they are small anyway, so that the planner knows their real size.
 
     A summary of a huge table is assumed to be huge, and then both sides of a join are shuffled.
-    Once stored, it is broadcast if it proves small, and the large side stays where it is.
+    Once stored, it is broadcast if it proves small, and in any case is computed only once.
     """
-    return summary if is_small(summary) else materialize(summary)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def fanned_out(rows: DataFrame) -> DataFrame:
@@ -126,11 +126,11 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     hot_on_left, hot_on_right = _hot_by_larger_side(left, right, keys)
     salts = []
     if hot_on_left:
-        left, right = hot_on_left.deal(left, "_left_salt"), hot_on_left.copy(right, "_left_salt")
-        salts.append("_left_salt")
+        salts.append(salt := "_left_salt")
+        left, right = hot_on_left.deal(left, salt), hot_on_left.copy(right, salt)
     if hot_on_right:
-        left, right = hot_on_right.copy(left, "_salt"), hot_on_right.deal(right, "_salt")
-        salts.append("_salt")
+        salts.append(salt := "_right_salt")
+        left, right = hot_on_right.copy(left, salt), hot_on_right.deal(right, salt)
     if not salts:
         return left.join(right, list(keys))
 

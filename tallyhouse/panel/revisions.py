@@ -45,7 +45,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RevisedPanel:
-    """A stored panel of cases and deaths that revisions are merged into.
+    """A stored copy of the panel columns that revisions restate, for merging them into.
 
     It is partitioned by month, and a merge rewrites only the months that it touches. Withdrawals
     are remembered in a side table, so an older revision that arrives later revives nothing.

@@ -85,13 +85,7 @@ class Namespace:
 
     def exists(self, table: str) -> bool:
         """Whether the table or view exists. Completes a replacement that was cut short."""
-        if self.spark.catalog.tableExists(self.qualify(table)):
-            return True
-        successor = table + _SUCCESSOR_SUFFIX
-        if self.spark.catalog.tableExists(self.qualify(successor)):
-            self._rename(successor, table)
-            return True
-        return False
+        return self._is_listed(table) or self._promote_successor(table)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view."""
@@ -224,6 +218,7 @@ class Namespace:
     def _publish(
         self, table: str, schema: StructType, folder: str, partition_by: str | None = None
     ) -> None:
+        """Point the table at the folder. A change of layout needs a new catalog entry."""
         name = self.qualify(table)
         if not self.exists(table):
             self._register(table, schema, folder, partition_by)
@@ -231,11 +226,18 @@ class Namespace:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
         else:
             successor = table + _SUCCESSOR_SUFFIX
-            if self.spark.catalog.tableExists(self.qualify(successor)):
+            if self._is_listed(successor):
                 self._retire(successor)
             self._register(successor, schema, folder, partition_by)
             self._retire(table)
+            self._promote_successor(table)
+
+    def _promote_successor(self, table: str) -> bool:
+        """Give the free name to the table that waits for it, if there is one."""
+        successor = table + _SUCCESSOR_SUFFIX
+        if is_waiting := self._is_listed(successor):
             self._rename(successor, table)
+        return is_waiting
 
     def _publish_batch(self, table: str, schema: StructType, folder: str, batch_id: int) -> None:
         self.create_batched(table, schema)
@@ -254,6 +256,9 @@ class Namespace:
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
+    def _is_listed(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualify(table))
+
     def _describe(self, table: str) -> dict:
         facts = self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(table)} AS JSON")
         return json.loads(facts.first()[0])
