@@ -10,6 +10,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, valid as a folder name and as an SQL identifier."""
@@ -52,6 +54,16 @@ def subfolders(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries if entry.isDirectory()}
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written into ``folder`` the ending of their format."""
+    file_system, path = _resolve(spark, folder)
+    for entry in file_system.listStatus(path):
+        if (name := entry.getPath().getName()).endswith(old):
+            _, target = _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(entry.getPath(), target):
+                raise OSError(f"Cannot rename {name} in {folder}.")
+
+
 class Scratch:
     """A new private folder for intermediate results, removed when its ``with`` block ends."""
 
@@ -86,7 +98,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _write_and_scan(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    # Nothing reads the shuffle files of a stored result again, yet they would stay on the
+    # executors' disks until some later garbage collection.
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
