@@ -1,6 +1,6 @@
 """Running array kernels over columns inside tasks, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -47,6 +47,29 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], outputs: str) -> DataFrame:
+    """Replace each row by those that ``expand`` makes of its values.
+
+    Results leave the task as they come, so one row may yield more than fits in memory.
+    """
+    schema = StructType.fromDDL(outputs)
+    record = to_arrow_type(schema)
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for batch in batches:
+            for values in zip(*batch.columns):
+                for result in expand(*[value.as_py() for value in values]):
+                    results.append(result)
+                    size += sum(len(part) if isinstance(part, bytes) else 8 for part in result)
+                    if size >= SLICE_BYTES:
+                        yield pa.RecordBatch.from_struct_array(pa.array(results, record))
+                        results, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(results, record))
+
+    return rows.mapInArrow(expand_all, schema)
+
+
 def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or lists into runs that exceed ``limit`` elements by at most one value."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, quality
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.decontamination import with_overlaps
 from tallyhouse.llm.licenses import with_licenses
+from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.sharding import shuffle_into_shards
+from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.llm.text_signals import with_signals
 from tallyhouse.llm.token_counts import with_token_counts
 from tallyhouse.llm.vocabularies import vocabulary_file
 
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+SHARDS = 16
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -80,5 +86,41 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 16 shards of equal row counts, with a checksum of what arrived."""
+    return shuffle_into_shards(read_corpus_table(spark, data_dir), SHARDS).select(
+        "doc_id",
+        (F.length(utf8("text")).cast("long") + 1).alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

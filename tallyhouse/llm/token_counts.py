@@ -34,10 +34,11 @@ def with_token_counts(
     ``model_file`` is a SentencePiece model, which supplies the normalisation, the pieces and their
     scores. These are always read as a unigram model, also where they were trained as BPE.
 
-    The rules are SentencePiece's. Of segmentations with equal scores, the one with the longer last
-    piece wins. A character that is no piece counts as its UTF-8 bytes if the model has byte pieces;
-    otherwise a run of them is one token. Null and empty texts count 0, no start or end token is
-    added, and each row is counted by itself.
+    The rules are those of the ``tokenizers`` library's Unigram model. Scores add up in double
+    precision, and of segmentations with equal scores the one with the longer last piece wins. A
+    character that is no piece counts as its UTF-8 bytes if the model has byte pieces; otherwise a
+    run of them is one token. Null and empty texts count 0, no start or end token is added, and each
+    row is counted by itself.
     """
     counter = partial(UnigramCounter, Path(model_file).read_bytes())
     return with_computed(docs, [utf8(text_column)], "n_tokens long", counter)
