@@ -119,8 +119,9 @@ def write_data_folder(folder: Path, **tables: Iterable[dict]) -> str:
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows that DuckDB finds in a data folder."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
