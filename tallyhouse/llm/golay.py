@@ -10,10 +10,8 @@ filed under each segment and under each pair of homes, and looks under each pair
 Pairing the keys makes 2 ** 24 buckets, where single codewords would make only 2 ** 12.
 """
 
-import json
-from functools import reduce
+from functools import cache
 from itertools import combinations
-from operator import xor
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ MAX_DISTANCE = 4
 # The code's length and check bits, and its generator x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _LENGTH, _CHECK_BITS, _GENERATOR = 23, 11, 0b110001110101
 _INDEX_BITS = _LENGTH - _CHECK_BITS
+_ENTRY_BYTES = 6 * len("4095,")
 
 # The lowest bit and the width of each segment. Zeros pad them to the code's length.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -47,22 +46,31 @@ def golay_buckets(max_distance: int, count: int) -> Buckets:
 
 def nearby_codewords(word: Column) -> Column:
     """The indices of the codewords within four bits of a 23-bit word, its home first."""
-    syndromes = [_remainder(1 << bit) for bit in range(_LENGTH)]
-    corrections = [[] for _ in range(2**_CHECK_BITS)]
-    for weight in range(5):
-        for bits in combinations(range(_LENGTH), weight):
-            error = sum(1 << bit for bit in bits)
-            corrections[reduce(xor, [syndromes[bit] for bit in bits], 0)].append(error >> _CHECK_BITS)
 
     def parity(check: int) -> Column:
-        covered = sum((syndrome >> check & 1) << bit for bit, syndrome in enumerate(syndromes))
+        covered = sum((_remainder(1 << bit) >> check & 1) << bit for bit in range(_LENGTH))
         return F.shiftleft(F.bit_count(word.bitwiseAND(covered)).bitwiseAND(1), check)
 
-    table = F.from_json(F.lit(json.dumps(corrections)), "array<array<long>>")
-    errors = F.get(table, sum(map(parity, range(_CHECK_BITS))))
+    syndrome = sum(map(parity, range(_CHECK_BITS)))
+    entry = F.substr(F.lit(_decoding_table()), syndrome * _ENTRY_BYTES + 1, F.lit(_ENTRY_BYTES))
+    errors = F.split(F.rtrim(entry.cast("string")), ",").cast("array<long>")
     return F.transform(errors, lambda error: F.shiftright(word, _CHECK_BITS).bitwiseXOR(error))
 
 
+@cache
+def _decoding_table() -> bytes:
+    """Per syndrome, the index bits of its errors of up to four bits, the lightest error first.
+
+    As entries of a fixed width, the table is a single literal in a plan.
+    """
+    errors = [[] for _ in range(2**_CHECK_BITS)]
+    for weight in range(5):
+        for bits in combinations(range(_LENGTH), weight):
+            error = sum(1 << bit for bit in bits)
+            errors[_remainder(error)].append(str(error >> _CHECK_BITS))
+    return "".join(",".join(entry).ljust(_ENTRY_BYTES) for entry in errors).encode()
+
+
 def _remainder(word: int) -> int:
     while word >> _CHECK_BITS:
         word ^= _GENERATOR << (word.bit_length() - _CHECK_BITS - 1)

@@ -32,8 +32,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    names = [free_name(rows, name) for name in ("sender", "rank", "ends", "key", "part", "offset")]
-    sender, rank, ends, key, part, offset = names
+    labels = ("sender", "rank", "ends", "receiver", "key", "part", "offset")
+    sender, rank, ends, shard, key, part, offset = names = [free_name(rows, x) for x in labels]
 
     serial = F.monotonically_increasing_id()
     permuted = materialize(
@@ -53,17 +53,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession) // shards
     addressed = (
         lookup(permuted, bounds, [sender], "inner")
-        .withColumn("shard", F.size(F.filter(ends, lambda end: end <= F.col(rank))) - 1)
+        .withColumn(shard, F.size(F.filter(ends, lambda end: end <= F.col(rank))) - 1)
         .withColumn(key, F.xxhash64(F.lit(seed), sender, rank))
         .withColumn(part, F.shiftright(key, 64 - max(parts.bit_length(), 1)))
     )
-    upto = F.sum("count").over(Window.partitionBy("shard").orderBy(part))
-    sizes = addressed.groupBy("shard", part).count()
-    offsets = materialize(sizes.select("shard", part, (upto - F.col("count")).alias(offset)))
+    upto = F.sum("count").over(Window.partitionBy(shard).orderBy(part))
+    sizes = addressed.groupBy(shard, part).count()
+    offsets = materialize(sizes.select(shard, part, (upto - F.col("count")).alias(offset)))
 
-    within = F.row_number().over(Window.partitionBy("shard", part).orderBy(key, sender, rank))
-    received = addressed.withColumn("slot", within - 1).join(offsets, ["shard", part])
-    return received.withColumn("slot", F.col("slot") + F.col(offset)).drop(*names)
+    within = F.row_number().over(Window.partitionBy(shard, part).orderBy(key, sender, rank))
+    received = addressed.withColumn(rank, within - 1).join(offsets, [shard, part])
+    places = {"shard": F.col(shard), "slot": F.col(offset) + F.col(rank)}
+    return received.withColumns(places).drop(*names)
 
 
 def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
