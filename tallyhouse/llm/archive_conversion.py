@@ -36,7 +36,8 @@ def convert_to_warc(
     The files are read twice: first for the digests alone, then to be written.
     """
     records = _with_warc_fields(parse_arc(files).withColumn("precedence", F.struct(precedence)))
-    may_be_revisit = (F.col("record_type") == "response") & (F.length("payload") >= min_revisit_bytes)
+    is_large = F.length("payload") >= min_revisit_bytes
+    may_be_revisit = (F.col("record_type") == "response") & is_large
     records = records.withColumn("sameness", F.when(may_be_revisit, F.col("payload_digest")))
     capture = F.struct("precedence", "record_id", "target_uri", "date").alias("capture")
 

@@ -12,9 +12,10 @@ BENCHMARK_OVERLAPS = f"""
                    lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
         FROM (SELECT *, least(len(words), 10) AS width FROM items WHERE len(words) > 0)),
     places AS (
-        SELECT doc_id, place, list(word) OVER (
-                   PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)),
+        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                                               ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM docs)),
     hits AS (
         SELECT doc_id, item, unnest(range(place, place + width)) AS word
         FROM (SELECT doc_id, place, width, array_to_string(next[:width], ' ') AS phrase

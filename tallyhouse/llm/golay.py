@@ -13,7 +13,7 @@ Pairing the keys makes 2 ** 24 buckets, where single codewords would make only 2
 from functools import cache
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.hamming import Buckets
@@ -29,16 +29,18 @@ _ENTRY_BYTES = 6 * len("4095,")
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 
+def with_fuzzy_keys(rows: DataFrame) -> DataFrame:
+    """Add ``fuzzy_keys``: for each segment of ``fingerprint``, its :func:`nearby_codewords`."""
+    return rows.withColumn("fuzzy_keys", F.transform(F.array(*_segments()), nearby_codewords))
+
+
 def golay_buckets(max_distance: int, count: int) -> Buckets:
-    """Buckets in which any two of ``count`` fingerprints meet if they are within the distance."""
+    """Buckets for ``count`` rows :func:`with_fuzzy_keys`, in which all close pairs meet."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find all pairs only up to {MAX_DISTANCE} bits apart.")
-    segments = [
-        F.shiftrightunsigned("fingerprint", lowest).bitwiseAND(2**width - 1)
-        for lowest, width in _SEGMENTS
-    ]
-    exact = F.array(*[_bucket(table, F.lit(0), segment) for table, segment in enumerate(segments)])
-    pairs = list(enumerate(combinations(map(nearby_codewords, segments), 2), len(segments)))
+    exact = F.array(*[_bucket(table, F.lit(0), bits) for table, bits in enumerate(_segments())])
+    keys = [F.col("fuzzy_keys")[segment] for segment in range(len(_SEGMENTS))]
+    pairs = list(enumerate(combinations(keys, 2), len(keys)))
     homes = F.array(*[_bucket(table, one[0], other[0]) for table, (one, other) in pairs])
     visits = [_all_buckets(table, one, other) for table, (one, other) in pairs]
     return Buckets(F.concat(exact, homes), F.concat(exact, *visits), max_distance, count / 2**21)
@@ -71,6 +73,13 @@ def _decoding_table() -> bytes:
     return "".join(",".join(entry).ljust(_ENTRY_BYTES) for entry in errors).encode()
 
 
+def _segments() -> list[Column]:
+    return [
+        F.shiftrightunsigned("fingerprint", lowest).bitwiseAND(2**width - 1)
+        for lowest, width in _SEGMENTS
+    ]
+
+
 def _remainder(word: int) -> int:
     while word >> _CHECK_BITS:
         word ^= _GENERATOR << (word.bit_length() - _CHECK_BITS - 1)
@@ -82,4 +91,5 @@ def _bucket(table: int, high: Column, low: Column) -> Column:
 
 
 def _all_buckets(table: int, ones: Column, others: Column) -> Column:
-    return F.flatten(F.transform(ones, lambda x: F.transform(others, lambda y: _bucket(table, x, y))))
+    grid = F.transform(ones, lambda x: F.transform(others, lambda y: _bucket(table, x, y)))
+    return F.flatten(grid)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# By Hoeffding's bound, a count strays this many square roots from its mean with a chance below 1e-30.
+# By Hoeffding's bound, the chance of straying this many square roots from the mean is below 1e-30.
 _REACH = 6
 
 
@@ -57,7 +57,9 @@ def _draw(
         uniform = (F.shiftrightunsigned(F.xxhash64(seed, count), 12) + 0.5) / 2.0**52
         score = state["log_weight"] - F.log(-F.log(uniform))
         ratio = (good - count) / (count + 1) * (draws - count) / (bad - draws + count + 1)
-        return race(state["log_weight"] + F.log(ratio), F.greatest(state["best"], entry(score, count)))
+        best = F.greatest(state["best"], entry(score, count))
+        return race(state["log_weight"] + F.log(ratio), best)
 
     start = race(F.lit(0.0), entry(F.lit(float("-inf")), lowest))
-    return F.aggregate(F.sequence(lowest, highest), start, enter, lambda end: use(end["best"]["count"]))
+    counts = F.sequence(lowest, highest)
+    return F.aggregate(counts, start, enter, lambda end: use(end["best"]["count"]))

@@ -41,7 +41,8 @@ class Signature:
 
 def default_signatures() -> list[Signature]:
     """The signatures of ``license_signatures.txt``, which also describes the format."""
-    return parse_signatures(files(__package__).joinpath("license_signatures.txt").read_text("utf-8"))
+    table = files(__package__).joinpath("license_signatures.txt")
+    return parse_signatures(table.read_text("utf-8"))
 
 
 def parse_signatures(table: str) -> list[Signature]:

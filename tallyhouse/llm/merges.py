@@ -45,7 +45,8 @@ class MergeTable:
             ranks[stale] = np.where(paired, found, self._no_rank)
 
             starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ranks)))
+            sizes = np.diff(starts, append=len(ranks))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
             stays = lowest < self._no_rank
             chosen = self._without_conflicts(np.flatnonzero(stays & (ranks == lowest)), words)
             tokens[places[chosen]] = self._results[ranks[chosen]]

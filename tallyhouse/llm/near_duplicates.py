@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import offsets_of, ranges, with_computed
 from tallyhouse.llm.columns import document_key, free_name, utf8
-from tallyhouse.llm.golay import MAX_DISTANCE, golay_buckets
+from tallyhouse.llm.golay import MAX_DISTANCE, golay_buckets, with_fuzzy_keys
 from tallyhouse.llm.graph import relabel
 from tallyhouse.llm.hamming import link_close
 from tallyhouse.llm.words import LOWER_CASED, Words
@@ -89,8 +89,9 @@ def _groups(
     first = F.min_by("document", F.struct(F.isnull("document.id"), "document"))
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.keep(with_fingerprints(texts, "text", shingle_words).drop("text"))
-        distinct = scratch.keep(signed.groupBy("fingerprint").agg(first.alias("document")))
-        items = distinct.select(F.col("fingerprint").alias("node"), "fingerprint")
+        collapsed = signed.groupBy("fingerprint").agg(first.alias("document"))
+        distinct = scratch.keep(with_fuzzy_keys(collapsed))
+        items = distinct.withColumn("node", F.col("fingerprint"))
         roots = link_close(items, golay_buckets(max_distance, distinct.count()), scratch)
 
         members = relabel(distinct.withColumn("group", F.col("fingerprint")), "group", roots)

@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 16 shards of equal row counts, with a checksum of what arrived."""
+    """Each document's place among 16 shards of equal row counts, with a checksum of its text."""
     return shuffle_into_shards(read_corpus_table(spark, data_dir), SHARDS).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),

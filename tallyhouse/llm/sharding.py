@@ -41,7 +41,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         .sortWithinPartitions(rank)
         .withColumns({sender: F.spark_partition_id(), rank: serial.bitwiseAND(_ROW_MASK)})
     )
-    matrix = communication_matrix(permuted.groupBy(sender).count().toDF("sender", "size"), shards, seed)
+    senders = permuted.groupBy(sender).count().toDF("sender", "size")
+    matrix = communication_matrix(senders, shards, seed)
     running = F.aggregate(
         "counts",
         F.array(F.lit(0).cast("long")),
@@ -82,7 +83,7 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
         quotas = F.concat(
             F.array_repeat(F.lit(least + 1), larger), F.array_repeat(F.lit(least), shards - larger)
         )
-        groups = spark.range(1, numPartitions=1).select("id", quotas.cast("array<long>").alias("counts"))
+        groups = spark.range(1, numPartitions=1).withColumn("counts", quotas.cast("array<long>"))
 
         for depth, bit in enumerate(reversed(range(last.bit_length()))):
             lower_halves = (

@@ -54,9 +54,10 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("A repeat must have at least one byte.")
     key = document_key(id_column, text_column)
-    texts = docs.select(key, F.lit(0).cast("long"), utf8(text_column))
+    origin = F.lit(0).cast("long")
+    texts = docs.select(key, origin, utf8(text_column)).toDF("document", "origin", "data")
     with Scratch(docs.sparkSession) as scratch:
-        found = _repeats(texts.toDF("document", "origin", "data"), min_bytes, pieces_per_anchor, scratch)
+        found = _repeats(texts, min_bytes, pieces_per_anchor, scratch)
         spans = reduce(DataFrame.unionByName, found).groupBy("document")
         spans = materialize(spans.agg(F.collect_set(F.struct("start", "size")).alias("found")))
 
@@ -71,17 +72,19 @@ def _repeats(texts: DataFrame, window: int, limit: int, scratch: Scratch) -> Ite
 
     Each join is between stored tables, so that adaptive execution can split a hot anchor.
     """
+    rows, identity = F.count("*"), ["anchor", "digest"]
+    sample = F.min(F.struct("document", "origin", "start", "size")).alias("sample")
     for anchor_length in sorted({window // 3 + 1, window * 9 // 10 + 1, window}):
         shared = _with_shared_anchor(cut_into_pieces(texts, window, anchor_length), scratch)
-        sample = F.min(F.struct("document", "origin", "start", "size")).alias("sample")
-        distinct = scratch.keep(shared.groupBy("anchor", "digest").agg(sample, F.count("*").alias("copies")))
-        copied = shared.join(distinct.where(F.col("copies") > 1), ["anchor", "digest"], "left_semi")
+        distinct = scratch.keep(shared.groupBy(identity).agg(sample, rows.alias("copies")))
+        copied = shared.join(distinct.where(F.col("copies") > 1), identity, "left_semi")
         yield copied.select("document", "start", "size")
 
-        crowded = (F.count("*") > limit) & F.lit(anchor_length < window)
-        anchors = distinct.groupBy("anchor").agg(F.min("copies").alias("fewest"), crowded.alias("crowded"))
+        crowded = ((rows > limit) & F.lit(anchor_length < window)).alias("crowded")
+        anchors = distinct.groupBy("anchor").agg(F.min("copies").alias("fewest"), crowded)
         undecided = distinct.join(scratch.keep(anchors.where(F.col("fewest") == 1)), "anchor")
-        loaded = scratch.keep(_with_bytes(undecided.select("sample.*", "anchor", "crowded"), texts, scratch))
+        wanted = undecided.select("sample.*", "anchor", "crowded")
+        loaded = scratch.keep(_with_bytes(wanted, texts, scratch))
         yield _search_shards(loaded.where(~F.col("crowded")), window)
 
         texts = loaded.where("crowded")
@@ -98,7 +101,7 @@ def _with_shared_anchor(pieces: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pieces as texts of their own, each with its ``anchor`` and whether that is ``crowded``."""
+    """The pieces as texts of their own, with their ``anchor`` and whether it is ``crowded``."""
 
     def excerpts(data: pa.Array, starts: pa.Array, sizes: pa.Array) -> dict[str, list]:
         rows = zip(data.to_pylist(), starts.to_pylist(), sizes.to_pylist())
@@ -112,7 +115,8 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFr
     return (
         with_computed(joined, inputs, "data array<binary>", lambda: excerpts)
         .select("document", F.inline(F.arrays_zip("piece", "data")))
-        .select("document", F.col("piece.start").alias("origin"), "data", "piece.anchor", "piece.crowded")
+        .select("document", "piece.start", "data", "piece.anchor", "piece.crowded")
+        .withColumnRenamed("start", "origin")
         # Repeated rows of a document have each delivered the same pieces.
         .distinct()
     )

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.columns import utf8
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below the worst piece an unknown character scores.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 

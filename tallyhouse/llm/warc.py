@@ -50,7 +50,8 @@ def write_warc(
     """
 
     def member(head: bytes | None, payload: bytes | None, *values: str | None) -> Iterator[tuple]:
-        record = _serialised(dict(zip(HEADER_FIELDS.values(), values)), (head or b"") + (payload or b""))
+        block = (head or b"") + (payload or b"")
+        record = _serialised(dict(zip(HEADER_FIELDS.values(), values)), block)
         packed = zlib.compress(record, level, _GZIP_FORMAT)
         # The writer ends every row with a separator, which here supplies the member's last byte.
         # That is the top byte of its length, so zero up to 16 MB; beyond, an empty member follows.
@@ -78,8 +79,8 @@ def _serialised(fields: dict[str, str | None], block: bytes) -> bytes:
         fields["WARC-Payload-Digest"] = _labelled(bytes.fromhex(digest))
     fields["WARC-Block-Digest"] = _labelled(hashlib.sha1(block).digest())
     fields["Content-Length"] = str(len(block))
-    lines = [f"{name}: {_LINE_BREAK.sub(' ', value)}\r\n" for name, value in fields.items() if value]
-    return b"".join([b"WARC/1.1\r\n", "".join(lines).encode(), b"\r\n", block, b"\r\n\r\n"])
+    lines = [_LINE_BREAK.sub(" ", f"{name}: {value}") for name, value in fields.items() if value]
+    return b"\r\n".join([b"WARC/1.1", *map(str.encode, lines), b"", block, b"", b""])
 
 
 def _records(path: str | None, content: bytes | None) -> Iterator[tuple]:
@@ -90,9 +91,9 @@ def _records(path: str | None, content: bytes | None) -> Iterator[tuple]:
         fields = _fields(stream)
         if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"{path} has a malformed record header.")
-        block = read_block(stream, int(fields["content-length"]))
-        stated = _sha1(fields.get("warc-block-digest"))
-        if len(block) < int(fields["content-length"]) or stated not in (None, hashlib.sha1(block).hexdigest()):
+        length, stated = int(fields["content-length"]), _sha1(fields.get("warc-block-digest"))
+        block = read_block(stream, length)
+        if len(block) < length or stated not in (None, hashlib.sha1(block).hexdigest()):
             raise ValueError(f"Record {fields.get('warc-record-id')} of {path} is damaged.")
 
         fields["warc-payload-digest"] = _sha1(fields.get("warc-payload-digest"))

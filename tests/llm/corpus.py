@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for working columns.
-CLASHING = ("computed", "document", "row", "lines", "staying", "found", "digest", "rank", "key", "a.b")
+CLASHING = (
+    "computed",
+    "document",
+    "row",
+    "lines",
+    "staying",
+    "found",
+    "digest",
+    "rank",
+    "key",
+    "a.b",
+)
 
 ODD_TEXTS = [
     None,

@@ -1,4 +1,4 @@
-"""ARC to WARC conversion. The captures are made up for the tests, and some are corrupted on purpose."""
+"""ARC to WARC conversion. The captures are made up, and some are corrupted on purpose."""
 
 import gzip
 import hashlib
@@ -24,7 +24,9 @@ def record(fields, block):
 
 
 VERSION_1 = record("filedesc://one.arc 0.0.0.0 19961104142103 text/plain", b"1 0 Test\nfields\n")
-VERSION_2 = record("filedesc://two.arc 0.0.0.0 19961104142103 text/plain 200 - - 0 two.arc", b"2 0 Test\n")
+VERSION_2 = record(
+    "filedesc://two.arc 0.0.0.0 19961104142103 text/plain 200 - - 0 two.arc", b"2 0 Test\n"
+)
 
 
 def files(spark, *rows):
@@ -39,27 +41,48 @@ def converted(spark, folder, *rows):
 def test_both_versions_become_equivalent_records(spark, either_scale, tmp_path):
     one = [
         VERSION_1,
-        record("http://a.example/two words 10.0.0.1 19990101000000 text/html; charset=x", HEAD + BODY),
+        record(
+            "http://a.example/two words 10.0.0.1 19990101000000 text/html; charset=x", HEAD + BODY
+        ),
         record("dns:a.example 10.0.0.2 199901020304 text/dns", b"a.example. IN A 10.0.0.1"),
         record("ftp://a.example/empty 0.0.0.0 19990103000000 no-type", b""),
         record("http://a.example/small 10.0.0.1 19990104000000 text/html", HEAD + BODY[:999]),
     ]
     two = [
         VERSION_2,
-        record("http://b.example/ 10.0.0.3 19980101000000 text/html 200 abc - 99 two.arc", HEAD + BODY),
-        record("http://b.example/small - 19980102000000 text/html 200 - - 9 two.arc", HEAD + BODY[:999]),
+        record(
+            "http://b.example/ 10.0.0.3 19980101000000 text/html 200 abc - 99 two.arc", HEAD + BODY
+        ),
+        record(
+            "http://b.example/small - 19980102000000 text/html 200 - - 9 two.arc", HEAD + BODY[:999]
+        ),
     ]
     inputs = [("one.arc", b"".join(one)), ("two.arc.gz", b"".join(map(gzip.compress, two)))]
     found, damage = converted(spark, tmp_path, *inputs, (None, None), ("empty.arc", b""))
     assert damage == []
     assert_rows(
-        [(r.record_type, r.target_uri, r.date, r.ip_address, r.http_head + r.payload) for r in found],
+        [
+            (r.record_type, r.target_uri, r.date, r.ip_address, r.http_head + r.payload)
+            for r in found
+        ],
         [
             ("warcinfo", None, "1996-11-04T14:21:03Z", None, b"1 0 Test\nfields\n"),
             ("revisit", "http://a.example/two%20words", "1999-01-01T00:00:00Z", "10.0.0.1", HEAD),
-            ("response", "dns:a.example", "1999-01-02T03:04:00Z", "10.0.0.2", b"a.example. IN A 10.0.0.1"),
+            (
+                "response",
+                "dns:a.example",
+                "1999-01-02T03:04:00Z",
+                "10.0.0.2",
+                b"a.example. IN A 10.0.0.1",
+            ),
             ("resource", "ftp://a.example/empty", "1999-01-03T00:00:00Z", None, b""),
-            ("response", "http://a.example/small", "1999-01-04T00:00:00Z", "10.0.0.1", HEAD + BODY[:999]),
+            (
+                "response",
+                "http://a.example/small",
+                "1999-01-04T00:00:00Z",
+                "10.0.0.1",
+                HEAD + BODY[:999],
+            ),
             ("warcinfo", None, "1996-11-04T14:21:03Z", None, b"2 0 Test\n"),
             ("response", "http://b.example/", "1998-01-01T00:00:00Z", "10.0.0.3", HEAD + BODY),
             ("response", "http://b.example/small", "1998-01-02T00:00:00Z", None, HEAD + BODY[:999]),

@@ -31,12 +31,28 @@ def overlaps(text, items):
 def test_hits_equal_sliding_windows(spark, bytes_per_automaton):
     chance = random.Random(1)
     long, other = prose(chance, 25), prose(chance, 12)
-    items = [(9, long), (10, long[20:]), (9, long), (2, "Ä b"), (3, "b b"), (None, other), (4, None), (5, "?")]
-    texts = [long.upper(), long.replace(" ", ",\n"), f"{other} x {long}", f"{prose(chance, 200_000)} {long}"]
+    items = [
+        (9, long),
+        (10, long[20:]),
+        (9, long),
+        (2, "Ä b"),
+        (3, "b b"),
+        (None, other),
+        (4, None),
+        (5, "?"),
+    ]
+    texts = [
+        long.upper(),
+        long.replace(" ", ",\n"),
+        f"{other} x {long}",
+        f"{prose(chance, 200_000)} {long}",
+    ]
     texts += [long[chance.randrange(80) :][: chance.randrange(120)] for _ in range(60)]
     texts += [" ".join(chance.choices("ÄäbB", k=6)) for _ in range(40)]
     docs = documents(spark, odd_rows(texts)).withColumn("items", F.lit(1))
-    found = collected(with_overlaps(docs, frame(spark, ITEMS, items), bytes_per_automaton=bytes_per_automaton))
+    found = collected(
+        with_overlaps(docs, frame(spark, ITEMS, items), bytes_per_automaton=bytes_per_automaton)
+    )
     assert_rows([(row.doc_id, row.text) for row in found], odd_rows(texts))
     for row in found:
         assert (row.n_words, row.n_hit, row.items) == overlaps(row.text, items)
@@ -44,7 +60,9 @@ def test_hits_equal_sliding_windows(spark, bytes_per_automaton):
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
-    items = frame(spark, "item_id string, q string, a string", [("x", "what is two plus two", "it is four")])
+    items = frame(
+        spark, "item_id string, q string, a string", [("x", "what is two plus two", "it is four")]
+    )
     docs = documents(spark, [(1, "Café 😀: What is TWO\nplus two?! Well... it is four.")])
     row = with_overlaps(docs, items, item_texts=["q", "a"]).first()
     quotes = [row.text[span.start_char : span.end_char] for span in row.spans]
@@ -52,9 +70,13 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.benchmark_overlaps(spark, sample_dir), sample_dir, BENCHMARK_OVERLAPS)
+    assert_matches_sql(
+        queries.benchmark_overlaps(spark, sample_dir), sample_dir, BENCHMARK_OVERLAPS
+    )
 
 
 def test_either_table_may_be_empty(spark):
-    assert drop_contaminated(documents(spark, odd_rows([])), frame(spark, ITEMS, [])).count() == len(odd_rows([]))
+    assert drop_contaminated(
+        documents(spark, odd_rows([])), frame(spark, ITEMS, [])
+    ).count() == len(odd_rows([]))
     assert with_overlaps(documents(spark, []), frame(spark, ITEMS, [(1, "x")])).collect() == []

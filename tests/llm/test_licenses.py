@@ -33,7 +33,9 @@ NOTICES = {
 def test_notices_get_their_most_specific_labels(spark):
     far_down = prose(random.Random(1), 200_000) + " MIT License"
     expected = NOTICES | {far_down: ["mit"]}
-    rows = collected(with_licenses(documents(spark, odd_rows(expected)).withColumn("score", F.lit("x"))))
+    rows = collected(
+        with_licenses(documents(spark, odd_rows(expected)).withColumn("score", F.lit("x")))
+    )
     assert len(rows) == len(odd_rows(expected))
     for row in rows:
         assert row.licenses == expected.get(row.text, [])
@@ -53,7 +55,9 @@ def test_keyword_gate_loses_no_match_of_any_signature(spark):
             for signature in signatures
             for match in re.finditer(f" (?:{signature.pattern})(?= )", plain)
         ]
-        assert sorted((found.label, found.start_word) for found in row.detections) == sorted(ungated)
+        assert sorted(
+            (found.label, found.start_word) for found in row.detections
+        ) == sorted(ungated)
 
 
 def test_no_keyword_is_optional_in_its_pattern():
@@ -65,11 +69,14 @@ def test_no_keyword_is_optional_in_its_pattern():
 
 
 def test_containment_comes_before_priority_and_priority_before_order(spark):
-    table = "[claim]\nlong <a> b c\nweak <x> y\nfirst <p> q\nsecond <q> r\n[tag]\ninner <b>\nstrong <y> z"
+    table = "[claim]\nlong <a> b c\nweak <x> y\nfirst <p> q\nsecond <q> r\n"
+    table += "[tag]\ninner <b>\nstrong <y> z"
     docs = documents(spark, [(1, "É: A-b c; x y z; p q r")])
     row = with_licenses(docs, signatures=parse_signatures(table)).first()
     standing = [found for found in row.detections if not found.suppressed]
-    assert [row.text[found.start_char : found.end_char] for found in standing] == ["A-b c", "y z", "p q"]
+    assert [
+        row.text[found.start_char : found.end_char] for found in standing
+    ] == ["A-b c", "y z", "p q"]
     assert row.licenses == ["first", "long", "strong"] and len(row.detections) == 6
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import hamming
-from tallyhouse.llm.golay import golay_buckets, nearby_codewords
+from tallyhouse.llm.golay import golay_buckets, nearby_codewords, with_fuzzy_keys
 from tallyhouse.llm.graph import find_roots
 from tallyhouse.llm.line_dedup import pigeonhole_buckets
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -75,14 +75,19 @@ def test_fuzzy_keys_are_the_codewords_within_four_bits(spark):
 
 @pytest.mark.parametrize(
     ("scheme", "distance", "count"),
-    [(golay_buckets, 4, 1), (pigeonhole_buckets, 0, 1), (pigeonhole_buckets, 3, 1), (pigeonhole_buckets, 3, 10**11)],
+    [
+        (golay_buckets, 4, 1),
+        (pigeonhole_buckets, 0, 1),
+        (pigeonhole_buckets, 3, 1),
+        (pigeonhole_buckets, 3, 10**11),
+    ],
 )
 def test_close_fingerprints_always_meet(spark, scheme, distance, count):
     chance, buckets = random.Random(3), scheme(distance, count)
     ones = [chance.getrandbits(64) for _ in range(3_000)]
     pairs = [(signed(one), signed(flipped(chance, one, distance))) for one in ones]
-    filed = frame(spark, "fingerprint long, other long", pairs).withColumn("homes", buckets.homes)
-    visiting = filed.withColumn("fingerprint", F.col("other"))
+    filed = with_fuzzy_keys(frame(spark, "fingerprint long, other long", pairs))
+    visiting = with_fuzzy_keys(filed.select(buckets.homes, "other").toDF("homes", "fingerprint"))
     assert visiting.where(F.arrays_overlap("homes", buckets.visits)).count() == len(pairs)
 
 
@@ -97,11 +102,13 @@ def test_a_crowd_is_linked_exactly_without_listing_its_pairs(spark, at_scale, mo
         verified.append(pairs.count())
         return pairs
 
-    items = frame(spark, "node long, fingerprint long", zip(prints, prints))
+    items = with_fuzzy_keys(frame(spark, "node long, fingerprint long", zip(prints, prints)))
     with Scratch(spark) as scratch:
         roots = hamming.link_close(items, golay_buckets(4, len(prints)), scratch, count_and_accept)
         groups = corpus.groups_by_all_pairs(prints, within_four_bits)
-        assert_rows(roots, [(own, min(group)) for own, group in groups.items() if own != min(group)])
+        assert_rows(
+            roots, [(own, min(group)) for own, group in groups.items() if own != min(group)]
+        )
     links = sum(within_four_bits(one, other) for one in prints for other in prints if one < other)
     assert 0 < sum(verified) < links / 8
 
@@ -111,7 +118,9 @@ def test_long_chains_get_one_root(spark):
     edges = [*zip(range(70), range(1, 71)), *zip(shuffled, shuffled[1:]), (500, 500)]
     with Scratch(spark) as scratch:
         roots = find_roots(frame(spark, "a long, b long", edges), scratch)
-        assert_rows(roots, [(n, 0) for n in range(1, 71)] + [(n, 1_000) for n in range(1_001, 1_060)])
+        assert_rows(
+            roots, [(n, 0) for n in range(1, 71)] + [(n, 1_000) for n in range(1_001, 1_060)]
+        )
 
 
 def test_empty_table_has_no_groups(spark):

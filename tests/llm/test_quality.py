@@ -36,7 +36,9 @@ def counted(text):
 def test_signals_equal_plain_counts(spark, sample_dir):
     chance = random.Random(1)
     tangled = ["".join(chance.choices("a  \n#", k=chance.randrange(90))) for _ in range(200)]
-    rows = odd_rows([*sample_texts(sample_dir, 150), *tangled, "x " * 8, "x " * 9, prose(chance, 200_000)])
+    rows = odd_rows(
+        [*sample_texts(sample_dir, 150), *tangled, "x " * 8, "x " * 9, prose(chance, 200_000)]
+    )
     docs = documents(spark, rows).withColumn("N_WORDS", F.lit("replaced"))
     judged = collected(quality.judge(with_signals(docs)))
     assert_rows([(row.doc_id, row.text) for row in judged], rows)
@@ -62,7 +64,9 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
-    labels = queries.read_corpus_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality = 1 good")
+    labels = queries.read_corpus_table(spark, sample_dir, "labels").selectExpr(
+        "doc_id", "quality = 1 good"
+    )
     verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
     rows = verdicts.join(labels, "doc_id").collect()
     assert sum(row.kept == row.good for row in rows) >= 0.99 * len(rows) > 200

@@ -19,11 +19,15 @@ def test_every_row_gets_its_own_slot_in_even_shards(spark, shards):
     docs = documents(spark, rows).withColumn("shard", F.lit("replaced"))
     found = collected(shuffle_into_shards(docs, shards))
     assert_rows([(row.doc_id, row.text) for row in found], rows)
-    assert_rows([(row.slot, row.shard) for row in found], [divmod(n, shards) for n in range(len(rows))])
+    assert_rows(
+        [(row.slot, row.shard) for row in found], [divmod(n, shards) for n in range(len(rows))]
+    )
 
 
 def test_order_is_random_but_fixed_by_the_seed(spark, at_scale):
-    uneven = spark.range(0, 3_000, numPartitions=1).union(spark.range(3_000, 8_000, numPartitions=4))
+    uneven = spark.range(0, 3_000, numPartitions=1).union(
+        spark.range(3_000, 8_000, numPartitions=4)
+    )
     dealt = [shuffle_into_shards(uneven, 4, seed) for seed in (1, 1, 2)]
     first, again, other = (np.array(sorted(rows.collect())) for rows in dealt)
     assert (first == again).all() and (first[:, 1] == other[:, 1]).mean() < 0.3

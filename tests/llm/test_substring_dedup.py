@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,7 +14,9 @@ from tallyhouse.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.corpus import collected, documents, edited, odd_rows, prose
 from tests.support import assert_rows
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"aab", b"\0", b"\xff", b"abaab" * 4])).map(b"".join)
+REPETITIVE = st.lists(
+    st.sampled_from([b"a", b"ab", b"aab", b"\0", b"\xff", b"abaab" * 4])
+).map(b"".join)
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -51,7 +52,15 @@ def test_repeats_of_200_bytes_equal_counting(spark):
     chance = random.Random(1)
     text, passage, twice = prose(chance, 300), prose(chance, 60), prose(chance, 50)
     short, exact = ("".join(chance.choices("0123456789", k=size)) for size in (199, 200))
-    texts = [prose(chance, 80), text, text, edited(chance, text), f"{twice}|{twice}", "xy" * 101, "z" * 200]
+    texts = [
+        prose(chance, 80),
+        text,
+        text,
+        edited(chance, text),
+        f"{twice}|{twice}",
+        "xy" * 101,
+        "z" * 200,
+    ]
     texts += [f"{mark}{part}{mark}" for part in (short, exact) for mark in "<>"]
     texts += [f"{prose(chance, 40)} {passage} {prose(chance, 40)}" for _ in range(8)]
     assert_equals_counting(spark, odd_rows([*texts, f"{prose(chance, 30_000)} {passage}"]), 200)

@@ -14,7 +14,7 @@ from tallyhouse.llm.merges import MergeTable
 from tallyhouse.llm.queries import BPE_FILE, PIECES_FILE
 from tallyhouse.llm.token_counts import UnigramCounter, with_token_counts
 from tallyhouse.llm.vocabularies import vocabulary_file
-from tests.llm.corpus import collected, documents, odd_rows, prose, sample_texts
+from tests.llm.corpus import collected, documents, odd_rows, sample_texts
 from tests.support import frame
 
 # Appended to a serialised SentencePiece model, this sets its type to unigram.
@@ -91,7 +91,12 @@ def unigram_model(scores):
     """A made-up model in SentencePiece's file format, with an unknown piece and no byte pieces."""
     entries = [("<unk>", 0, 2), *[(piece, score, 1) for piece, score in scores.items()]]
     fields = [
-        b"\n%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), np.float32(score).tobytes(), kind)
+        b"\n%c%s\x15%s\x18%c" % (
+            len(piece.encode()),
+            piece.encode(),
+            np.float32(score).tobytes(),
+            kind,
+        )
         for piece, score, kind in entries
     ]
     return b"".join(b"\n%c%s" % (len(field), field) for field in fields) + AS_UNIGRAM
@@ -101,9 +106,13 @@ def test_ties_and_unknown_runs_are_settled_as_by_sentencepiece():
     chance = random.Random(4)
     for trial in range(60):
         letters = "ab▁" if trial % 2 else "ab"
-        pieces = {chance.choice("ab▁x") + "".join(chance.choices(letters, k=n % 4)) for n in range(24)}
+        pieces = {
+            chance.choice("ab▁x") + "".join(chance.choices(letters, k=n % 4)) for n in range(24)
+        }
         # Scores nearly in proportion to length make ties the rule.
-        model = unigram_model({piece: -len(piece) - (chance.random() < 0.2) for piece in sorted(pieces)})
+        model = unigram_model(
+            {piece: -len(piece) - (chance.random() < 0.2) for piece in sorted(pieces)}
+        )
         counter, library = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
         for _ in range(60):
             text = "".join(chance.choices("aaabbb xé", k=chance.randrange(25)))
