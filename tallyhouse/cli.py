@@ -2,11 +2,13 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.exploration import run_exploration
 from tallyhouse.plans.sales_cleaning import run_sales_cleaning
+from tallyhouse.sources.delimited import LINE_ENDS, CsvFormat
 from tallyhouse.sources.ledger import IncrementalLoad
 from tallyhouse.sources.loading import DEATHS_FEED, SALES_FEED, VACCINATIONS_FEED
 from tallyhouse.sources.tables import Namespace
@@ -28,38 +30,52 @@ def _new_session(job: str) -> SparkSession:
 
 
 def _explore(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
-    return run_exploration(namespace, options.deaths, options.vaccinations, options.strict)
+    folders = options.deaths, options.vaccinations
+    return run_exploration(namespace, *folders, options.strict, _form(options))
 
 
 def _clean(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
-    return run_sales_cleaning(namespace, options.folder, options.dedupe, options.strict)
+    form = _form(options)
+    return run_sales_cleaning(namespace, options.folder, options.dedupe, options.strict, form)
 
 
 def _load(namespace: Namespace, options: argparse.Namespace) -> DataFrame:
-    return IncrementalLoad(namespace, _FEEDS[options.feed], options.folder).run()
+    feed = replace(_FEEDS[options.feed], form=_form(options))
+    report = IncrementalLoad(namespace, feed, options.folder, strict=options.strict).run()
+    return report.orderBy(report["failure"].isNull(), "file_name")
+
+
+def _form(options: argparse.Namespace) -> CsvFormat:
+    marks = options.separator, options.quote, LINE_ENDS[options.line_end]
+    return CsvFormat(*marks, options.header_lines, options.quoted_line_ends)
 
 
 def _parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--namespace", required=True, help="the database to store tables in")
-    target.add_argument("--location", help="its folder, if it has to be created")
-    checked = argparse.ArgumentParser(add_help=False, parents=[target])
-    checked.add_argument("--strict", action="store_true", help="fail on input that does not fit")
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--namespace", required=True, help="the database to store tables in")
+    shared.add_argument("--location", help="its folder, if it has to be created")
+    shared.add_argument("--strict", action="store_true", help="refuse input with a bad line")
+    form = shared.add_argument_group("how the files are written")
+    form.add_argument("--separator", default=CsvFormat.separator)
+    form.add_argument("--quote", default=CsvFormat.quote)
+    form.add_argument("--line-end", choices=LINE_ENDS, default="crlf")
+    form.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
+    form.add_argument("--quoted-line-ends", action="store_true", help="fields may span lines")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    explore = jobs.add_parser("explore", parents=[checked], help="publish the panel dashboard")
+    explore = jobs.add_parser("explore", parents=[shared], help="publish the panel dashboard")
     explore.add_argument("deaths", help="the folder of case and death CSV files")
     explore.add_argument("vaccinations", help="the folder of vaccination CSV files")
     explore.set_defaults(run=_explore)
 
-    clean = jobs.add_parser("clean", parents=[checked], help="clean property sale records")
+    clean = jobs.add_parser("clean", parents=[shared], help="clean property sale records")
     clean.add_argument("folder", help="the folder of sale CSV files")
     clean.add_argument("--dedupe", action="store_true", help="keep one record of each sale")
     clean.set_defaults(run=_clean)
 
-    load = jobs.add_parser("load", parents=[target], help="load the files not loaded before")
+    load = jobs.add_parser("load", parents=[shared], help="load the files not loaded before")
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("folder", help="the folder of CSV files")
     load.set_defaults(run=_load)

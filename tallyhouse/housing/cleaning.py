@@ -13,20 +13,23 @@ from tallyhouse.functions.numbers import money
 from tallyhouse.functions.text import field, recoded
 from tallyhouse.operators.cleaning import (
     fill_from_group,
-    first_per_key,
+    find_donors,
     normalize_nulls,
     reshape,
     standardize_dates,
 )
 from tallyhouse.operators.ordered import over_groups, position
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import hot_among, is_small, key_loads
 from tallyhouse.schemas import STAGING_COLUMNS
+from tallyhouse.sources.folders import materialize
 
 # The short forms of the sold-as-vacant flag and what they stand for.
 VACANCY_FLAGS = {"Y": "Yes", "N": "No"}
 
 # Records that agree in these columns describe the same sale.
 SALE_KEY = ("parcelid", "property_address", "saledate", "saleprice", "legalreference")
+# The part of that key which needs no parsing or filling.
+_STAGED_KEY = ("parcelid", "saleprice", "legalreference")
 
 
 def parse_records(staging: DataFrame, strict_dates: bool = False) -> DataFrame:
@@ -39,9 +42,17 @@ def priced_records(staging: DataFrame) -> DataFrame:
     return parse_records(staging).withColumn("price", money(F.col("saleprice")))
 
 
-def fill_addresses(records: DataFrame, flag: str | None = None) -> DataFrame:
+def address_donors(staging: DataFrame) -> DataFrame:
+    """The address that each parcel lends. Stored, it spares the steps here finding it again."""
+    records = normalize_nulls(staging.select("parcelid", "propertyaddress"))
+    return find_donors(records, "parcelid", "propertyaddress")
+
+
+def fill_addresses(
+    records: DataFrame, flag: str | None = None, donors: DataFrame | None = None
+) -> DataFrame:
     """Give a record without an address the smallest one among the other sales of its parcel."""
-    return fill_from_group(records, "parcelid", "propertyaddress", flag)
+    return fill_from_group(records, "parcelid", "propertyaddress", flag, donors)
 
 
 def split_property_address(records: DataFrame) -> DataFrame:
@@ -77,9 +88,11 @@ def split_and_recode(records: DataFrame) -> DataFrame:
     return recode_vacancy(split_owner_address(split_property_address(records)))
 
 
-def apply_rules(staging: DataFrame, strict_dates: bool = False) -> DataFrame:
+def apply_rules(
+    staging: DataFrame, strict_dates: bool = False, donors: DataFrame | None = None
+) -> DataFrame:
     """All cleaning rules in order. The result has the staged columns and the five address parts."""
-    return split_and_recode(fill_addresses(parse_records(staging, strict_dates)))
+    return split_and_recode(fill_addresses(parse_records(staging, strict_dates), donors=donors))
 
 
 def cleaned_layout(records: DataFrame) -> DataFrame:
@@ -94,27 +107,48 @@ def cleaned_layout(records: DataFrame) -> DataFrame:
     )
 
 
-def clean(staging: DataFrame, dedupe: bool = False, strict_dates: bool = False) -> DataFrame:
+def clean(
+    staging: DataFrame,
+    dedupe: bool = False,
+    strict_dates: bool = False,
+    donors: DataFrame | None = None,
+) -> DataFrame:
     """The cleaned 21-column table. With ``dedupe`` only the first record of each sale is kept."""
-    records = apply_rules(staging, strict_dates)
-    return cleaned_layout(first_per_key(records, SALE_KEY) if dedupe else records)
+    records = apply_rules(staging, strict_dates, donors)
+    if dedupe:
+        records = _numbered(records, staging).where(F.col("row_num") == 1).drop("row_num")
+    return cleaned_layout(records)
 
 
-def number_duplicates(staging: DataFrame) -> DataFrame:
+def number_duplicates(staging: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """:func:`apply_rules` with each record's position among those of its sale as ``row_num``.
 
     Records go by ``uniqueid`` as text, so 10 precedes 9, and then by their other columns.
     """
-    order = [name for name in STAGING_COLUMNS if name not in SALE_KEY]
-    # Part of the key is enough to find hot sales, and this part needs no parsing or filling.
-    staged_key = ["legalreference", "parcelid", "saleprice"]
-    hot = find_hot_keys(normalize_nulls(staging.select(staged_key)), staged_key)
-    records = recode_vacancy(split_property_address(fill_addresses(parse_records(staging))))
-    numbered = over_groups(records, SALE_KEY, order, {"row_num": position()}, hot)
-    # The owner's address is split last, so that its parts stay out of the shuffle.
-    return reshape(split_owner_address(numbered), drop=[], move_after={"owner_state": ["row_num"]})
+    return _numbered(apply_rules(staging, donors=donors), staging)
 
 
-def find_duplicates(staging: DataFrame) -> DataFrame:
+def find_duplicates(staging: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """The records that repeat an earlier record of the same sale."""
-    return number_duplicates(staging).where(F.col("row_num") > 1)
+    return number_duplicates(staging, donors).where(F.col("row_num") > 1)
+
+
+def _numbered(records: DataFrame, staging: DataFrame) -> DataFrame:
+    """Add ``row_num``. Key hashes are counted first, so that only repeated keys are sorted.
+
+    If even those hashes are too many to broadcast, picking out their records would take the very
+    shuffle that it is meant to save. All records are sorted then.
+    """
+    loads = key_loads(normalize_nulls(staging.select(*_STAGED_KEY)), _STAGED_KEY)
+    repeated = materialize(loads.where(F.col("load") > 1))
+    order = [name for name in STAGING_COLUMNS if name not in SALE_KEY]
+
+    def number(rows: DataFrame) -> DataFrame:
+        hot = hot_among(repeated, _STAGED_KEY)
+        return over_groups(rows, SALE_KEY, order, {"row_num": position()}, hot)
+
+    if not is_small(repeated):
+        return number(records)
+    is_repeated = F.xxhash64(*_STAGED_KEY) == repeated["key"]
+    single = records.join(repeated, is_repeated, "left_anti").withColumn("row_num", F.lit(1))
+    return number(records.join(repeated, is_repeated, "left_semi")).union(single)

@@ -32,9 +32,9 @@ def date_conversions(staging: DataFrame, strict: bool = False) -> DataFrame:
     return standardize_dates(written, "saledate", strict).withColumn("unparsed", is_lost)
 
 
-def missing_addresses(staging: DataFrame) -> DataFrame:
+def missing_addresses(staging: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """The records without a property address; ``still_missing`` marks those without a donor."""
-    gaps = gaps_with_donors(cleaning.parse_records(staging), "parcelid", "propertyaddress")
+    gaps = gaps_with_donors(cleaning.parse_records(staging), "parcelid", "propertyaddress", donors)
     return gaps.withColumn("still_missing", F.col("donated").isNull()).drop("donated")
 
 

@@ -17,10 +17,10 @@ TYPING_LOSSES = "typing_losses"
 def clean_in_place(namespace: Namespace, table: str) -> DataFrame:
     """Replace a staging table by its cleaned form, under the same name.
 
-    A table that already has the cleaned layout is left alone.
+    Further columns are kept. A table that already has all cleaned columns is left alone.
     """
     stored = namespace.read(table)
-    if tuple(stored.columns) == schemas.CLEANED_COLUMNS:
+    if set(stored.columns) >= set(schemas.CLEANED_COLUMNS):
         return stored
     return namespace.save(table, cleaning.clean(stored))
 

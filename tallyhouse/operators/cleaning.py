@@ -44,23 +44,33 @@ def standardize_dates(
     return rows.withColumn(column, parse(text))
 
 
-def gaps_with_donors(rows: DataFrame, key: str, column: str) -> DataFrame:
+def find_donors(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """For each non-null key with a gap in the column, its smallest value as ``donated``."""
+    has_gap = F.bool_or(F.col(column).isNull()).alias("has_gap")
+    offers = rows.dropna(subset=key).groupBy(key).agg(F.min(column).alias("donated"), has_gap)
+    return offers.where(F.col("has_gap") & F.col("donated").isNotNull()).drop("has_gap")
+
+
+def gaps_with_donors(
+    rows: DataFrame, key: str, column: str, donors: DataFrame | None = None
+) -> DataFrame:
     """The rows that lack the column, each with the smallest value of its key as ``donated``."""
-    is_gap = F.col(column).isNull()
-    groups = rows.dropna(subset=key).groupBy(key)
-    offers = groups.agg(F.min(column).alias("donated"), F.bool_or(is_gap).alias("has_gap"))
-    donors = offers.where(F.col("has_gap") & F.col("donated").isNotNull()).drop("has_gap")
-    return lookup(rows.where(is_gap), donors, [key]).select(*rows.columns, "donated")
+    donors = find_donors(rows, key, column) if donors is None else donors
+    gaps = rows.where(F.col(column).isNull())
+    return lookup(gaps, donors, [key]).select(*rows.columns, "donated")
 
 
-def fill_from_group(rows: DataFrame, key: str, column: str, flag: str | None = None) -> DataFrame:
+def fill_from_group(
+    rows: DataFrame, key: str, column: str, flag: str | None = None, donors: DataFrame | None = None
+) -> DataFrame:
     """Fill nulls in a column with the smallest value among the rows of the same non-null key.
 
     Complete rows are never shuffled; only the gaps meet the one donor of their key. ``flag`` names
-    an added column that tells which rows received a value.
+    an added column that tells which rows received a value. A job that fills more than once can
+    store :func:`find_donors` and pass them as ``donors``.
     """
-    complete = rows.where(F.col(column).isNotNull())
-    marked = complete.unionByName(gaps_with_donors(rows, key, column), allowMissingColumns=True)
+    gaps = gaps_with_donors(rows, key, column, donors)
+    marked = rows.where(F.col(column).isNotNull()).unionByName(gaps, allowMissingColumns=True)
     filled = marked.withColumn(column, F.coalesce(column, "donated"))
     if flag:
         filled = filled.withColumn(flag, F.col("donated").isNotNull())

@@ -17,10 +17,6 @@ from tallyhouse.sources.folders import materialize
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows, and is processed
-# exactly like an ordinary key.
-MAX_HOT_KEYS = 1_000
-
 _SALTS_PER_PARTITION = 4
 
 
@@ -69,8 +65,17 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: Column | int
         if not coarse:
             return coarse
         rows = rows.where(coarse.holds())
-    loads = rows.groupBy(F.xxhash64(*columns).alias("key")).agg(F.sum(F.lit(weight)).alias("load"))
-    spark = rows.sparkSession
+    return hot_among(key_loads(rows, columns, weight), columns)
+
+
+def key_loads(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """The summed weight, ``load``, for the hash of each ``key``."""
+    return rows.groupBy(F.xxhash64(*columns).alias("key")).agg(F.sum(F.lit(weight)).alias("load"))
+
+
+def hot_among(loads: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The hot ones among the :func:`key_loads` of these columns."""
+    spark = loads.sparkSession
     return HotKeys(columns, {row.key: _salts_for(spark, row.load) for row in _heaviest(loads)})
 
 
@@ -158,8 +163,13 @@ def _hot_by_larger_side(
 
 
 def _heaviest(loads: DataFrame) -> list[Row]:
-    hot = loads.where(F.col("load") > _hot_key_rows(loads.sparkSession))
-    return hot.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
+    """The keys above the hot size that may also hold over a quarter of an average task's load.
+
+    There cannot be more of those than four per task, whatever the size of the data.
+    """
+    spark = loads.sparkSession
+    hot = loads.where(F.col("load") > _hot_key_rows(spark))
+    return hot.orderBy(F.desc("load")).take(_SALTS_PER_PARTITION * shuffle_partitions(spark))
 
 
 def _salts_for(spark: SparkSession, load: float) -> int:

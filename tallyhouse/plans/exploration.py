@@ -1,5 +1,6 @@
 """The whole panel analysis, from two folders of CSV files to the dashboard."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.panel import coverage, reports
 from tallyhouse.panel.views import publish_views
+from tallyhouse.sources.delimited import CsvFormat
 from tallyhouse.sources.loading import DEATHS_FEED, VACCINATIONS_FEED, load_folder
 from tallyhouse.sources.tables import Namespace
 
@@ -36,14 +38,20 @@ _FIGURES = schemas.declare(
 
 
 def run_exploration(
-    namespace: Namespace, deaths_folder: str, vaccinations_folder: str, strict: bool = False
+    namespace: Namespace,
+    deaths_folder: str,
+    vaccinations_folder: str,
+    strict: bool = False,
+    form: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Load both feeds, store the reports, publish the views and return the :func:`dashboard`.
 
     Every step replaces what it wrote before, so after a stop the job is simply run again.
     """
-    deaths = load_folder(namespace, DEATHS_FEED, deaths_folder, strict)
-    vaccinations = load_folder(namespace, VACCINATIONS_FEED, vaccinations_folder, strict)
+    deaths, vaccinations = (
+        load_folder(namespace, replace(feed, form=form), folder, strict)
+        for feed, folder in ((DEATHS_FEED, deaths_folder), (VACCINATIONS_FEED, vaccinations_folder))
+    )
     namespace.save(INFECTION_RANK, reports.infection_rank(deaths))
     namespace.save(DOSE_COVERAGE, coverage.dose_coverage(deaths, vaccinations))
     coverage.coverage_snapshot(deaths, vaccinations)

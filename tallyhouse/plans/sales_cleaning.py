@@ -1,8 +1,12 @@
 """The whole cleaning job, from a folder of property sale CSV files to the cleaned table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.housing import cleaning, quality
+from tallyhouse.sources.delimited import CsvFormat
+from tallyhouse.sources.folders import materialize, temporary_results
 from tallyhouse.sources.loading import SALES_FEED, load_folder
 from tallyhouse.sources.tables import Namespace
 
@@ -13,7 +17,11 @@ DUPLICATES = "duplicates"
 
 
 def run_sales_cleaning(
-    namespace: Namespace, folder: str, dedupe: bool = False, strict: bool = False
+    namespace: Namespace,
+    folder: str,
+    dedupe: bool = False,
+    strict: bool = False,
+    form: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Stage the files, store the cleaned table and read it back.
 
@@ -22,9 +30,11 @@ def run_sales_cleaning(
     table unless ``dedupe`` is set. With ``strict``, a bad line or date fails the job. Every step
     replaces what it wrote before, so after a stop the job is simply run again.
     """
-    staging = load_folder(namespace, SALES_FEED, folder, strict)
-    cleaned = cleaning.clean(staging, dedupe, strict_dates=strict)
-    namespace.save(MISSING_ADDRESSES, quality.missing_addresses(staging))
-    namespace.save(REMAINING_FLAGS, quality.remaining_flags(staging))
-    namespace.save(DUPLICATES, cleaning.find_duplicates(staging))
-    return namespace.save(CLEANED_SALES, cleaned)
+    staging = load_folder(namespace, replace(SALES_FEED, form=form), folder, strict)
+    with temporary_results(namespace.spark):
+        donors = materialize(cleaning.address_donors(staging))
+        cleaned = cleaning.clean(staging, dedupe, strict_dates=strict, donors=donors)
+        namespace.save(MISSING_ADDRESSES, quality.missing_addresses(staging, donors))
+        namespace.save(REMAINING_FLAGS, quality.remaining_flags(staging))
+        namespace.save(DUPLICATES, cleaning.find_duplicates(staging, donors))
+        return namespace.save(CLEANED_SALES, cleaned)

@@ -6,10 +6,15 @@ they outlive any executor, and the planner sees their real size when it chooses
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.datasets import literal_path
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +59,18 @@ def subfolders(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries if entry.isDirectory()}
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths below ``folder`` whose last name starts with ``_`` or ``.``, relative to it."""
+    root = qualified(spark, folder).rstrip("/")
+    file_system, _ = _resolve(spark, root)
+    level, paths = literal_path(root), []
+    while file_system.globStatus(_resolve(spark, f"{level}/*")[1]):
+        entries = file_system.globStatus(_resolve(spark, f"{level}/[_.]*")[1])
+        paths += [entry.getPath().toString().removeprefix(f"{root}/") for entry in entries]
+        level += "/[!_.]*"
+    return paths
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a job has just written into ``folder`` the ending of their format."""
     file_system, path = _resolve(spark, folder)
@@ -92,8 +109,27 @@ def session_folder(spark: SparkSession) -> str:
     return folder
 
 
+_scope: ContextVar[Scratch | None] = ContextVar("scope", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever :func:`materialize` stores during it."""
+    with Scratch(spark) as scratch:
+        token = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :meth:`Scratch.keep`, for a result that may be read until the application ends."""
+    """Like :meth:`Scratch.keep`, for a result that is read after the function that made it ends.
+
+    It lasts as long as the enclosing :func:`temporary_results`, or else the application.
+    """
+    if scratch := _scope.get():
+        return scratch.keep(rows)
     return _write_and_scan(rows.sparkSession, rows, f"{session_folder(rows.sparkSession)}/rows")
 
 

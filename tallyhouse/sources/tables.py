@@ -6,11 +6,12 @@ A job that stops early leaves the table as it was, and readers of the old versio
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,7 +21,6 @@ from tallyhouse.sources import folders
 
 BATCH_ID = "batch_id"
 
-_CHECKPOINT_PROPERTY = "tallyhouse.checkpoint"
 _SUCCESSOR_SUFFIX = "__next"
 
 
@@ -52,6 +52,10 @@ def snapshot(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
     return spark.table(table)
 
 
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({sql_name(column)} = {sql_text(value)})"
+
+
 def _column_list(schema: StructType) -> str:
     columns = [f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in schema]
     return f"({', '.join(columns)})"
@@ -118,36 +122,41 @@ class Namespace:
 
     def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace the table, and read it back. The rows may come from the table."""
-        version = self._write(table, rows, partition_by)
+        version = self.stage(table, rows, partition_by)
         self._publish(table, rows.schema, version, partition_by)
         return self.read(table)
 
+    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write rows into a new folder that no table reads yet, and return that folder."""
+        version = self._new_version(table)
+        rows.write.parquet(version, partitionBy=partition_by)
+        return version
+
+    def adopt(self, table: str, schema: StructType, folder: str, batch_id: int | None) -> None:
+        """Make a staged folder the table's content or, with a ``batch_id``, one of its batches."""
+        folders.make_folder(self.spark, folder)
+        if batch_id is None:
+            self._publish(table, schema, folder)
+        else:
+            self._publish_batch(table, schema, folder, batch_id)
+
+    def next_batch_id(self, table: str) -> int:
+        """The number after that of the last batch that holds rows; 0 if there is none."""
+        return self.read(table).agg(F.coalesce(F.max(BATCH_ID) + 1, F.lit(0))).first()[0]
+
     def save_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch. Saving a number again replaces it, so a retry doubles nothing."""
-        self._publish_batch(table, rows.schema, self._write(table, rows), batch_id)
+        self._publish_batch(table, rows.schema, self.stage(table, rows), batch_id)
 
     def save_apart(
-        self,
-        rows: DataFrame,
-        condition: Column,
-        matching: Target,
-        others: Target,
-        batch_id: int | None = None,
+        self, rows: DataFrame, condition: Column, matching: Target, others: Target
     ) -> None:
-        """Divide the rows between two tables in a single pass over them.
-
-        The tables are replaced, or extended by one batch each if ``batch_id`` is given.
-        """
+        """Replace two tables, dividing the rows between them in a single pass."""
         sides = rows.withColumn("_side", F.when(condition, 1).otherwise(0))
-        version = self._write(matching.table, sides, "_side")
+        version = self.stage(matching.table, sides, "_side")
         for side, target in enumerate([others, matching]):
             schema = StructType([rows.schema[name] for name in target.columns])
-            folder = f"{version}/_side={side}"
-            folders.make_folder(self.spark, folder)
-            if batch_id is None:
-                self._publish(target.table, schema, folder)
-            else:
-                self._publish_batch(target.table, schema, folder, batch_id)
+            self.adopt(target.table, schema, f"{version}/_side={side}", batch_id=None)
 
     def save_partitions(
         self, table: str, rows: DataFrame, column: str, covering: Iterable[int | str] = ()
@@ -157,7 +166,7 @@ class Namespace:
         Partitions in ``covering`` are replaced even if no row is left for them. Values are numbers
         or plain words. They switch one at a time: after a stop each is wholly old or wholly new.
         """
-        version = self._write(table, rows, column)
+        version = self.stage(table, rows, column)
         for value in covering:
             folders.make_folder(self.spark, f"{version}/{column}={value}")
         written = folders.subfolders(self.spark, version)
@@ -170,12 +179,18 @@ class Namespace:
         The path is a property of the table, so a stream whose table is gone starts over instead
         of skipping input that nothing holds any more.
         """
-        folder = self._describe(table).get("table_properties", {}).get(_CHECKPOINT_PROPERTY)
-        if folder is None:
-            folder = f"{self.folder}/streams/{folders.unique_name(table)}"
-            setting = f"{sql_text(_CHECKPOINT_PROPERTY)} = {sql_text(folder)}"
+        fresh = f"{self.folder}/streams/{folders.unique_name(table)}"
+        return self.fixed_setting(table, "checkpoint", fresh)
+
+    def fixed_setting(self, table: str, name: str, proposed: object) -> str:
+        """A property of the table that keeps, as text, the first value ever proposed for it."""
+        key = f"tallyhouse.{name}"
+        value = self._describe(table).get("table_properties", {}).get(key)
+        if value is None:
+            value = str(proposed)
+            setting = f"{sql_text(key)} = {sql_text(value)}"
             self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET TBLPROPERTIES ({setting})")
-        return folder
+        return value
 
     def superseded_folders(self) -> list[str]:
         """The folders of table versions that no table in the catalog reads any more.
@@ -183,23 +198,24 @@ class Namespace:
         Nothing here deletes them. Ask with the catalog that the jobs use, while none of them is
         writing, and hand the list to whatever enforces retention.
         """
-        paths = []
+        in_use = set()
         for table in self.spark.catalog.listTables(sql_name(self.name)):
             if table.tableType == "EXTERNAL":
-                paths.append(self._describe(table.name)["location"])
-                paths.extend(self.read(table.name).inputFiles())
-        in_use = {part for path in paths for part in path.split("/")}
+                for location in self._locations(table.name):
+                    in_use.update(location.split("/"))
         home = f"{self.folder}/versions"
         return [f"{home}/{name}" for name in sorted(folders.subfolders(self.spark, home) - in_use)]
 
+    def _locations(self, table: str) -> Iterator[str]:
+        facts = self._describe(table)
+        yield facts["location"]
+        if facts.get("partition_columns"):
+            for row in self.spark.sql(f"SHOW PARTITIONS {self.qualify(table)}").collect():
+                yield self._describe(table, _partition(*row.partition.split("=")))["location"]
+
     def _new_version(self, table: str) -> str:
         return f"{self.folder}/versions/{folders.unique_name(table)}"
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        version = self._new_version(table)
-        rows.write.parquet(version, partitionBy=partition_by)
-        return version
-
     def _register(
         self, table: str, schema: StructType, folder: str, partition_by: str | None
     ) -> None:
@@ -244,23 +260,25 @@ class Namespace:
         self._point_partitions(table, BATCH_ID, {str(batch_id): folder})
 
     def _point_partitions(self, table: str, column: str, places: dict[str, str]) -> None:
-        name = self.qualify(table)
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        added = []
-        for value, folder in places.items():
-            partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
-            if f"{column}={value}" in known:
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql_text(folder)}")
-            else:
-                added.append(f"{partition} LOCATION {sql_text(folder)}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        if not places:
+            return
+        alter = f"ALTER TABLE {self.qualify(table)}"
+        targets = {_partition(column, value): sql_text(place) for value, place in places.items()}
+        listing = " ".join(f"{partition} LOCATION {place}" for partition, place in targets.items())
+        try:
+            self.spark.sql(f"{alter} ADD {listing}")
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                raise
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {listing}")
+            for partition, place in targets.items():
+                self.spark.sql(f"{alter} {partition} SET LOCATION {place}")
 
     def _is_listed(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualify(table))
 
-    def _describe(self, table: str) -> dict:
-        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(table)} AS JSON")
+    def _describe(self, table: str, partition: str = "") -> dict:
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.qualify(table)} {partition} AS JSON")
         return json.loads(facts.first()[0])
 
     def _can_repoint(self, table: str, schema: StructType) -> bool:

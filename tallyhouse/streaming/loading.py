@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources import delimited
-from tallyhouse.sources.folders import Scratch
-from tallyhouse.sources.loading import Feed, load_batch, prepare_batches
+from tallyhouse.sources.lines import as_lines, stream_text
+from tallyhouse.sources.loading import Feed, load_batch, note_unreadable_files, prepare_batches
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.streaming.sink import Sink
 
 
 def watch_folder(
-    namespace: Namespace, feed: Feed, folder: str, every: str | None = None
+    namespace: Namespace, feed: Feed, folder: str, every: str | None = None, strict: bool = False
 ) -> StreamingQuery:
-    """Load each new file in the folder into the feed's table once, and quarantine its bad lines."""
+    """Load each new file in the folder into the feed's table once, and quarantine its bad lines.
+
+    Files that fail as a whole, as with ``strict`` any with a bad line does, are entered in the
+    feed's table of failures. A stream never reads a name twice, so a corrected copy needs a new
+    one.
+    """
 
     def store(text: DataFrame, batch_id: int) -> None:
-        with Scratch(namespace.spark) as scratch:
-            load_batch(namespace, feed, delimited.number_lines(text, folder, scratch), batch_id)
+        load_batch(namespace, feed, as_lines(text), batch_id, strict)
+        note_unreadable_files(namespace, feed, folder)
 
     prepare_batches(namespace, feed)
-    text = delimited.stream_text(namespace.spark, folder, feed.line_end)
+    note_unreadable_files(namespace, feed, folder)
+    text = stream_text(namespace.spark, folder, feed.form)
     return Sink(namespace, feed.table, every).start(text, "append", store)

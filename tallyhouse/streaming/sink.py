@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.folders import temporary_results
 from tallyhouse.sources.tables import Namespace
 
 
@@ -19,25 +20,38 @@ class Sink:
 
     With an interval such as ``"5 minutes"`` in ``every`` the stream keeps watching its source.
     Without one it works off what has arrived and stops, which suits a scheduled job.
+
+    A job that corrects stored rows spreads its keys over ``buckets``, and rewrites only those that
+    a batch touches. The first run fixes their number; choose it for the table's final size.
     """
 
     namespace: Namespace
     table: str
     every: str | None = None
+    buckets: int = 4
 
     def start(
         self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to ``store``, resuming where the stream was."""
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_results(self.namespace.spark):
+                store(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(store)
+            .foreachBatch(store_and_tidy)
             .trigger(**trigger)
             .option("checkpointLocation", self.namespace.stream_checkpoint(self.table))
             .start()
         )
 
+    def fixed_buckets(self) -> int:
+        """The number of buckets that the table was first given."""
+        return int(self.namespace.fixed_setting(self.table, "buckets", self.buckets))
+
     def rows(self) -> DataFrame:
         """The table as it stands."""
         return self.namespace.read(self.table)

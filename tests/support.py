@@ -87,11 +87,11 @@ def write_lines(path: Path, *lines: str) -> None:
 
 
 def unpack_files(data_dir: str, table: str, folder: Path) -> str:
-    """Write a table of lines as the files that it describes."""
+    """Write a table of lines as the files that it describes, each as a single named part."""
     files = f"SELECT file_name, list(line_text ORDER BY line_no) FROM {table} GROUP BY 1"
     folder.mkdir()
     for name, lines in sql_rows(data_dir, files):
-        write_lines(folder / name.lstrip("_"), *lines)
+        write_lines(folder / f"file={name.encode().hex().upper()}/line=1/part.csv", *lines)
     return str(folder)
 
 

@@ -4,13 +4,14 @@ import pytest
 
 from tallyhouse import cli, schemas
 from tallyhouse.housing import duckdb_sql as housing_sql
+from tallyhouse.housing.tables import clean_in_place
 from tallyhouse.panel import duckdb_sql as panel_sql
 from tallyhouse.panel.coverage import COVERAGE_SNAPSHOT
 from tallyhouse.plans import exploration, sales_cleaning
 from tallyhouse.sources.duckdb_sql import checked_lines
 from tallyhouse.sources.loading import RejectedLineError
 from tallyhouse.sources.tables import Namespace
-from tests.support import assert_matches_sql, stop_at, unpack_files, write_lines
+from tests.support import assert_matches_sql, stop_at, tuples, unpack_files, write_lines
 
 
 def loaded(table, schema, ragged=False):
@@ -21,7 +22,7 @@ def loaded(table, schema, ragged=False):
 def test_exploration_finishes_after_a_stop(spark, namespace, odd_dir, tmp_path):
     feeds = ["deaths_csv", "vaccinations_csv"]
     folders = [unpack_files(odd_dir, table, tmp_path / table) for table in feeds]
-    with stop_at(Namespace, "save_apart", call=2):
+    with stop_at(Namespace, "adopt", call=4):
         exploration.run_exploration(namespace, *folders)
     dashboard = exploration.run_exploration(namespace, *folders)
 
@@ -63,3 +64,15 @@ def test_command_line_passes_its_options_on(namespace, tmp_path, capsys):
     cli.main([*command, "--dedupe"])
     assert "ALTON" in capsys.readouterr().out
     assert namespace.read(sales_cleaning.CLEANED_SALES).count() == 1
+
+
+def test_declared_format_loads_incrementally_and_cleans_in_place_twice(namespace, tmp_path, capsys):
+    # The sale is made up for the test, and the second file is cut on purpose.
+    (tmp_path / "a.csv").write_bytes(b"1;A;HOUSE;'1 OAK; ST, ALTON'\n")
+    (tmp_path / "b.csv").write_bytes(b"2;B\n3;'cut\n")
+    form = ["--separator", ";", "--quote", "'", "--line-end", "lf", "--header-lines", "0"]
+    cli.main(["load", "sales", str(tmp_path), "--namespace", namespace.name, "--strict", *form])
+    assert "quoting" in capsys.readouterr().out
+    for _ in range(2):
+        cleaned = clean_in_place(namespace, "housing_staging")
+        assert tuples(cleaned, "file_name", "property_address") == [("a.csv", "1 OAK; ST")]

@@ -37,11 +37,12 @@ def test_join_many_equals_a_plain_join_whichever_side_is_larger(spark, either_sc
     assert_rows(skew.join_many(rows, other, ["key"]), rows.join(other, "key"))
 
 
-def test_keys_beyond_the_heaviest_are_still_joined(spark, at_scale, rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    table = rows.select("key").distinct()
-    assert len(skew.find_hot_keys(rows, ["key"]).salts) == 1
-    assert_rows(skew.lookup(rows, table, ["key"]), rows)
+def test_every_key_that_could_hold_up_a_task_is_hot(spark, at_scale):
+    heavy = [(key,) for key in range(10) for _ in range(100)]
+    rows = frame(spark, "key long", heavy + [(key,) for key in range(10, 50)] * 6)
+    hot = skew.find_hot_keys(rows, ["key"])
+    assert set(range(10)) < set(column(rows.where(hot.holds()), "key")) < set(range(50))
+    assert_rows(skew.lookup(rows, rows.distinct(), ["key"]), rows)
 
 
 def test_exact_copies_of_one_row_are_spread_over_tasks(spark, at_scale):
