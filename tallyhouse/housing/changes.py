@@ -2,6 +2,7 @@
 
 A change can take away the record that lent its address to others, or bring a better one. So the
 stored table keeps each record's own address beside the filled one, and fills can be made again.
+It is partitioned into buckets by parcel, and a merge rewrites only the buckets that it touches.
 """
 
 from dataclasses import dataclass
@@ -11,22 +12,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.housing import cleaning
-from tallyhouse.operators.cleaning import latest_per_key, normalize_nulls
+from tallyhouse.operators.cleaning import gaps_with_donors, latest_per_key, normalize_nulls
 from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.folders import Scratch
+from tallyhouse.sources.folders import materialize, temporary_results
 from tallyhouse.sources.tables import Namespace
 
 _OWN_ADDRESS = "recorded_address"
-_FILLED_PARTS = ["property_address", "property_city"]
-_STORED_COLUMNS = [*schemas.CLEANED_COLUMNS, _OWN_ADDRESS]
+_BUCKET = "parcel_bucket"
 
 
 @dataclass(frozen=True)
 class CleanedSales:
-    """A stored table of cleaned sale records that changes are merged into."""
+    """A stored table of cleaned sale records that changes are merged into.
+
+    ``buckets`` counts when the table is created. Aim at a few hundred megabytes in each.
+    """
 
     namespace: Namespace
     table: str = "current_sales"
+    buckets: int = 16
 
     @property
     def applied(self) -> str:
@@ -48,18 +52,18 @@ class CleanedSales:
             ),
         )
         if not self.namespace.exists(self.table):
-            filled = cleaning.fill_addresses(_parse(staging))
-            self.namespace.save(self.table, _stored_layout(filled))
+            records = self._bucketed(cleaning.fill_addresses(_parse(staging)))
+            self.namespace.save(self.table, records.hint("rebalance", _BUCKET), _BUCKET)
 
     def rows(self) -> DataFrame:
         """The current records in the cleaned layout."""
-        return self.namespace.read(self.table).drop(_OWN_ADDRESS)
+        return self.namespace.read(self.table).drop(_OWN_ADDRESS, _BUCKET)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the feed: per ``uniqueid`` the latest change replaces all its records.
 
-        The table switches in one step and the changes are noted only afterwards, so a merge that
-        stopped can simply run again.
+        Buckets switch one by one and the changes are noted only afterwards, so a merge that
+        stopped is completed by running it again.
         """
         namespace = self.namespace
         changes = normalize_nulls(changes, columns=["uniqueid"])
@@ -70,50 +74,35 @@ class CleanedSales:
         contenders = changes.where(is_named).unionByName(applied, allowMissingColumns=True)
         latest = latest_per_key(contenders, ["uniqueid"], ["changed_at", "change_id"])
         unapplied = latest.join(applied.select("change_id"), "change_id", "left_anti")
-        with Scratch(namespace.spark) as scratch:
-            winners = scratch.keep(unapplied)
-            if winners.isEmpty():
-                return
-            namespace.save(self.table, _merged(namespace.read(self.table), winners, scratch))
-            namespace.append(self.applied, winners.select(applied.columns))
+        with temporary_results(namespace.spark):
+            winners = materialize(unapplied)
+            if not winners.isEmpty():
+                self._apply(winners)
+                namespace.append(self.applied, winners.select(applied.columns))
+
+    def _apply(self, winners: DataFrame) -> None:
+        """Only the ids of the whole table are read, to find the buckets that lose a record."""
+        stored, ids = self.namespace.read(self.table), winners.select("uniqueid")
+        added = self._bucketed(_parse(winners.where(F.col("change_kind") != "delete")))
+        losing = lookup(stored.select("uniqueid", _BUCKET), ids, ["uniqueid"], "left_semi")
+        touched = losing.select(_BUCKET).union(added.select(_BUCKET)).distinct()
+        buckets = [row[_BUCKET] for row in touched.collect()]
+
+        kept = lookup(stored.where(F.col(_BUCKET).isin(buckets)), ids, ["uniqueid"], "left_anti")
+        gaps = gaps_with_donors(kept.unionByName(added), "parcelid", _OWN_ADDRESS)
+        refilled = cleaning.split_property_address(gaps.withColumn("propertyaddress", gaps.donated))
+        moving = refilled.select(added.columns).union(added.dropna(subset=_OWN_ADDRESS))
+        merged = kept.dropna(subset=_OWN_ADDRESS).unionByName(moving.hint("rebalance", _BUCKET))
+        self.namespace.save_partitions(self.table, merged, _BUCKET, covering=buckets)
+
+    def _bucketed(self, records: DataFrame) -> DataFrame:
+        """Parsed records in the stored layout. Those without a parcel are spread by their id."""
+        count = int(self.namespace.fixed_setting(self.applied, "buckets", self.buckets))
+        bucket = F.pmod(F.xxhash64(F.coalesce("parcelid", "uniqueid")), F.lit(count))
+        layout = [*schemas.CLEANED_COLUMNS, _OWN_ADDRESS, bucket.alias(_BUCKET)]
+        return cleaning.split_and_recode(records).select(layout)
 
 
 def _parse(staging: DataFrame) -> DataFrame:
     records = cleaning.parse_records(staging.select(*schemas.STAGING_COLUMNS))
     return records.withColumn(_OWN_ADDRESS, F.col("propertyaddress"))
-
-
-def _stored_layout(records: DataFrame) -> DataFrame:
-    return cleaning.split_and_recode(records).select(_STORED_COLUMNS)
-
-
-def _merged(stored: DataFrame, winners: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored records with the changes applied and the affected fills made again."""
-    ids = winners.select("uniqueid", F.lit(True).alias("is_removed"))
-    added = _stored_layout(_parse(winners.where(F.col("change_kind") != "delete")))
-    marked = lookup(stored, ids, ["uniqueid"]).unionByName(
-        added.withColumn("is_added", F.lit(True)), allowMissingColumns=True
-    )
-    remaining, is_gap = marked.where(F.col("is_removed").isNull()), F.col(_OWN_ADDRESS).isNull()
-
-    gaps = lookup(remaining.where(is_gap), scratch.keep(_new_fills(marked)), ["parcelid"])
-    fill = F.coalesce("fill", F.struct(_FILLED_PARTS))
-    refilled = gaps.withColumns({part: fill[part] for part in _FILLED_PARTS})
-    return remaining.where(~is_gap).select(_STORED_COLUMNS).union(refilled.select(_STORED_COLUMNS))
-
-
-def _new_fills(marked: DataFrame) -> DataFrame:
-    """The ``fill`` of each parcel that gained or lost a record and has one without an address."""
-    stays, own_address = F.col("is_removed").isNull(), F.col(_OWN_ADDRESS)
-    parcels = (
-        marked.where(F.col("parcelid").isNotNull())
-        .groupBy("parcelid")
-        .agg(
-            F.min(F.when(stays, own_address)).alias("propertyaddress"),
-            F.bool_or(F.coalesce("is_removed", "is_added")).alias("is_touched"),
-            F.bool_or(stays & own_address.isNull()).alias("has_gap"),
-        )
-        .where(F.col("is_touched") & F.col("has_gap"))
-    )
-    fill = F.struct(_FILLED_PARTS).alias("fill")
-    return cleaning.split_property_address(parcels).select("parcelid", fill)

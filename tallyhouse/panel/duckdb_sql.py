@@ -334,3 +334,36 @@ VIEW_SIZES = " UNION ALL ".join(
     f"SELECT '{view}' AS view_name, count(*) AS row_count FROM ({query})"
     for view, query in VIEW_CONTENTS.items()
 )
+
+
+def _commonest(table: str, key: str, value: str) -> str:
+    return f"""(SELECT {key} AS key, {value} AS value FROM {table} WHERE {value} IS NOT NULL
+                GROUP BY 1, 2
+                QUALIFY 1 = row_number() OVER (
+                    PARTITION BY {key} ORDER BY count(*) DESC, {value}))"""
+
+
+CLEANED_PANEL = f"""
+    WITH pooled AS (SELECT *, true AS is_deaths FROM daily_deaths
+                    UNION ALL BY NAME SELECT *, false AS is_deaths FROM daily_vaccinations),
+    tidy AS (SELECT * REPLACE (
+        if(lower(trim(iso_code, ' ')) IN ('', 'null'), NULL, trim(iso_code, ' ')) AS iso_code,
+        if(lower(trim(continent, ' ')) IN ('', 'null'), NULL, trim(continent, ' ')) AS continent,
+        if(lower(trim(location, ' ')) IN ('', 'null'), NULL, trim(location, ' ')) AS location)
+        FROM pooled),
+    spelled AS (SELECT tidy.* REPLACE (value AS location) FROM tidy
+        LEFT JOIN {_commonest("tidy", "lower(location)", "location")} ON key = lower(location)),
+    located AS (SELECT spelled.* REPLACE (coalesce(location, value) AS location) FROM spelled
+        LEFT JOIN {_commonest("spelled", "iso_code", "location")} ON key = iso_code)
+    SELECT location, date::DATE AS day, code.value AS iso_code, region.value AS continent,
+           max(population) AS population, max(total_cases) AS total_cases,
+           max(new_cases) AS new_cases, max(total_deaths) AS total_deaths,
+           max(new_deaths) AS new_deaths, max(new_vaccinations) AS new_vaccinations,
+           max(people_fully_vaccinated) AS people_fully_vaccinated,
+           count(*) FILTER (is_deaths) AS deaths_rows,
+           count(*) FILTER (NOT is_deaths) AS vaccination_rows
+    FROM located
+    LEFT JOIN {_commonest("located", "location", "iso_code")} code ON code.key = location
+    LEFT JOIN {_commonest("located", "location", "continent")} region ON region.key = location
+    WHERE location IS NOT NULL AND date IS NOT NULL
+    GROUP BY 1, 2, 3, 4"""

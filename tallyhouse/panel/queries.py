@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.panel import audits, coverage, reports, revisions, trends, views
+from tallyhouse.panel import audits, cleaning, coverage, reports, revisions, trends, views
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.loading import DEATHS_FEED, VACCINATIONS_FEED
 from tallyhouse.sources.tables import Namespace
@@ -163,10 +163,15 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly continent totals before and after the revision feed."""
-    namespace, deaths = Namespace.fresh(spark), _deaths(spark, data_dir)
-    feed = read_table(spark, data_dir, "daily_revisions")
-    revisions.store_monthly_totals(namespace, "monthly_totals", deaths)
-    return revisions.refresh_monthly_totals(namespace, "monthly_totals", deaths, feed)
+    totals = revisions.MonthlyTotals(Namespace.fresh(spark), _deaths(spark, data_dir))
+    totals.create()
+    totals.refresh(read_table(spark, data_dir, "daily_revisions"))
+    return totals.rows()
+
+
+def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both panels as one stored table with a row per place and day, under unified names."""
+    return cleaning.store_cleaned_panel(Namespace.fresh(spark), *_panels(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,15 @@ from tallyhouse.functions.dates import month_number, month_of
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.cleaning import latest_per_key
 from tallyhouse.operators.ordered import next_value, over_groups, position
-from tallyhouse.operators.skew import find_hot_keys, lookup, measured
+from tallyhouse.operators.skew import find_hot_keys, lookup
 from tallyhouse.panel.days import REPORT_KEY, keyed, with_continent
-from tallyhouse.sources.folders import Scratch
-from tallyhouse.sources.tables import Namespace
+from tallyhouse.sources.folders import Scratch, materialize, temporary_results
+from tallyhouse.sources.tables import BATCH_ID, Namespace
 
 MONTH = "report_month"
 
+_MEASURES = ("reports", "cases", "deaths")
+
 _STORED_PANEL = schemas.declare(
     **{name: schemas.DAILY_DEATHS[name].dataType for name in schemas.REPORT_COLUMNS},
     revision_id=schemas.COUNT,
@@ -101,50 +103,81 @@ class RevisedPanel:
             namespace.save_partitions(self.table, _by_month(merged), MONTH, covering=months)
 
 
-def store_monthly_totals(namespace: Namespace, table: str, deaths: DataFrame) -> None:
-    """Store cases and deaths per continent and month as they stand before any revision."""
-    cases, dead = sum_or_zero("new_cases"), sum_or_zero("new_deaths")
-    totals = _monthly(deaths).groupBy("continent", "month")
-    namespace.save(
-        table,
-        totals.agg(
-            F.count("*").alias("reports_before"),
-            cases.alias("cases_before"),
-            cases.alias("cases_after"),
-            dead.alias("deaths_before"),
-            dead.alias("deaths_after"),
-        ),
-    )
+@dataclass(frozen=True)
+class MonthlyTotals:
+    """Stored cases and deaths per continent and month, before and after revisions.
 
+    New revisions are first added to a log, as a numbered batch. The totals note the last batch
+    that they include, so after a stop the next refresh makes up for exactly what is missing.
+    """
 
-def refresh_monthly_totals(
-    namespace: Namespace, table: str, deaths: DataFrame, revisions: DataFrame
-) -> DataFrame:
-    """Bring the stored totals up to date with the feed so far, and show them before and after.
+    namespace: Namespace
+    deaths: DataFrame
+    table: str = "monthly_totals"
 
-    Only revised reports are summed: the replaced rows count against the stored total and their
-    replacements for it. The change is added to the ``before`` figure, so repeating is harmless.
-    """
-    winners = measured(winning_revisions(revisions))
-    reports = keyed(deaths).select("continent", *REPORT_KEY, "new_cases", "new_deaths")
-    replaced = lookup(reports, winners.select(REPORT_KEY), REPORT_KEY, "left_semi")
-    taken_back = replaced.withColumns({name: -F.col(name) for name in ("new_cases", "new_deaths")})
-    changes = _monthly(taken_back).union(_monthly(winners.where(~_is_withdrawal())))
-
-    stored = namespace.read(table).where(F.col("reports_before") > 0)
-    cases, dead = sum_or_zero("cases_before"), sum_or_zero("deaths_before")
-    refreshed = (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy("continent", "month")
-        .agg(
-            sum_or_zero("reports_before").alias("reports_before"),
-            cases.alias("cases_before"),
-            (cases + sum_or_zero("new_cases")).alias("cases_after"),
-            dead.alias("deaths_before"),
-            (dead + sum_or_zero("new_deaths")).alias("deaths_after"),
+    @property
+    def log(self) -> str:
+        """The table of the revisions taken in so far."""
+        return f"{self.table}_revisions"
+
+    def create(self) -> None:
+        """Store the totals as they stand before any revision, unless they exist."""
+        self.namespace.create_batched(self.log, schemas.DAILY_REVISIONS)
+        if not self.namespace.exists(self.table):
+            sums = [
+                sum_or_zero(measure).alias(f"{measure}_{time}")
+                for measure in _MEASURES
+                for time in ("before", "after")
+            ]
+            totals = _monthly(self.deaths, 1).groupBy("continent", "month").agg(*sums)
+            self.namespace.save(self.table, totals.withColumn(BATCH_ID, F.lit(-1).cast("long")))
+
+    def rows(self) -> DataFrame:
+        """The totals of each continent and month that has reports before or after."""
+        return self.namespace.read(self.table).drop("reports_before", "reports_after", BATCH_ID)
+
+    def refresh(self, revisions: DataFrame) -> None:
+        """Take in any part of the feed, in any order. Only the reports it revises are summed."""
+        namespace = self.namespace
+        offered = winning_revisions(revisions.select(schemas.DAILY_REVISIONS.names))
+        known = namespace.read(self.log).select("revision_id")
+        batch_id = namespace.next_batch_id(self.log)
+        namespace.save_batch(self.log, offered.join(known, "revision_id", "left_anti"), batch_id)
+
+        start, end = namespace.next_batch_id(self.table), namespace.next_batch_id(self.log)
+        if start == end:
+            return
+        sums = []
+        for measure in _MEASURES:
+            before, after = f"{measure}_before", f"{measure}_after"
+            moved = sum_or_zero(after) + sum_or_zero(measure)
+            sums += [sum_or_zero(before).alias(before), moved.alias(after)]
+        with temporary_results(namespace.spark):
+            totals = (
+                namespace.read(self.table)
+                .unionByName(self._differences(start), allowMissingColumns=True)
+                .groupBy("continent", "month")
+                .agg(*sums, F.lit(end - 1).cast("long").alias(BATCH_ID))
+            )
+            namespace.save(self.table, totals.where("reports_before > 0 OR reports_after > 0"))
+
+    def _differences(self, first_batch: int) -> DataFrame:
+        """For the keys revised from this batch on, their new rows less those counted so far."""
+        log, is_new = self.namespace.read(self.log), F.col(BATCH_ID) >= first_batch
+        new = log.where(is_new)
+        keys = materialize(new.select(REPORT_KEY).distinct())
+        history = log.where(~is_new).join(keys, REPORT_KEY, "left_semi")
+        earlier = materialize(winning_revisions(history))
+        current = winning_revisions(earlier.unionByName(new))
+
+        reports = keyed(self.deaths).select("continent", *REPORT_KEY, "new_cases", "new_deaths")
+        newly_revised = keys.join(earlier, REPORT_KEY, "left_anti")
+        originals = lookup(reports, newly_revised, REPORT_KEY, "left_semi")
+        return (
+            _monthly(current.where(~_is_withdrawal()), 1)
+            .union(_monthly(earlier.where(~_is_withdrawal()), -1))
+            .union(_monthly(originals, -1))
         )
-    )
-    return namespace.save(table, refreshed).drop("reports_before")
 
 
 def revision_history(revisions: DataFrame) -> DataFrame:
@@ -182,7 +215,9 @@ def _by_month(reports: DataFrame) -> DataFrame:
     return with_month(reports).to(_STORED_PANEL).hint("rebalance", MONTH)
 
 
-def _monthly(reports: DataFrame) -> DataFrame:
+def _monthly(reports: DataFrame, sign: int) -> DataFrame:
+    """What each report adds to the totals of its month or, with the sign -1, takes from them."""
     counted = with_continent(reports).where(F.col("date").isNotNull())
-    month = month_of(F.col("date")).alias("month")
-    return counted.select("continent", month, "new_cases", "new_deaths")
+    amounts = F.lit(sign), sign * F.col("new_cases"), sign * F.col("new_deaths")
+    month = month_of(F.col("date"))
+    return counted.select("continent", month, *amounts).toDF("continent", "month", *_MEASURES)

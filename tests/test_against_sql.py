@@ -50,6 +50,7 @@ JOBS = {
     panel.merge_revisions: panel_sql.MERGE_REVISIONS,
     panel.refresh_totals: panel_sql.REFRESH_TOTALS,
     panel.revision_history: panel_sql.REVISION_HISTORY,
+    panel.cleaned_panel: panel_sql.CLEANED_PANEL,
     housing.real_nulls: housing_sql.REAL_NULLS,
     housing.date_conversions: housing_sql.DATE_CONVERSIONS,
     housing.missing_addresses: housing_sql.MISSING_ADDRESSES,

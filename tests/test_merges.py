@@ -55,13 +55,16 @@ class TestRevisedPanel:
         assert replaced and all("=202012/" in path for path in replaced)
 
 
-def test_totals_follow_a_growing_feed(spark, namespace, odd_dir):
-    deaths = read_table(spark, odd_dir, "daily_deaths")
+def test_totals_take_disjoint_parts_of_the_feed_and_survive_a_stop(spark, namespace, odd_dir):
     feed = read_table(spark, odd_dir, "daily_revisions")
-    revisions.store_monthly_totals(namespace, "totals", deaths)
-    for so_far in (feed.where("revision_id < 50"), feed, feed):
-        totals = revisions.refresh_monthly_totals(namespace, "totals", deaths, so_far)
-    assert_matches_sql(totals, odd_dir, REFRESH_TOTALS)
+    totals = revisions.MonthlyTotals(namespace, read_table(spark, odd_dir, "daily_deaths"))
+    totals.create()
+    totals.refresh(feed.where("revision_id % 3 = 0"))
+    with stop_at(Namespace, "save"):
+        totals.refresh(feed.where("revision_id % 3 = 1"))
+    for part in (feed.where("revision_id % 3 = 2"), feed.limit(0), feed):
+        totals.refresh(part)
+        assert_matches_sql(totals.rows(), odd_dir, REFRESH_TOTALS)
 
 
 class TestCleanedSales:
@@ -93,3 +96,15 @@ class TestCleanedSales:
         assert_rows(sales.rows().select("property_city"), [("ALTON",)] * 2)
         sales.merge(frame(spark, schemas.HOUSING_CHANGES, [deletion]))
         assert_rows(sales.rows().select("uniqueid", "property_city"), [("2", None)])
+
+    def test_one_change_leaves_the_files_of_other_buckets(self, spark, namespace):
+        staged = [(str(number), f"P{number}") for number in range(40)]
+        CleanedSales(namespace, buckets=5).create(frame(spark, schemas.HOUSING_STAGING, staged))
+        sales = CleanedSales(namespace)
+        before = set(sales.rows().inputFiles())
+        sales.merge(
+            frame(spark, schemas.HOUSING_CHANGES, [(1, datetime(2020, 1, 1), "upsert", "7", "P7")])
+        )
+        after = set(sales.rows().inputFiles())
+        assert len(before) == 5 and len(before - after) == 1 and sales.rows().count() == 40
+        assert len({path.split("/")[-2] for path in before ^ after}) == 1
