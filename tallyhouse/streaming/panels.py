@@ -1,24 +1,35 @@
-"""Tables derived from the daily panels, kept current as reports and revisions arrive."""
+"""Tables derived from the daily panels, kept current as reports and revisions arrive.
 
-from pyspark.sql import DataFrame
+Stored days are partitioned into cells, each holding one month of one bucket of locations. A batch
+reads and rewrites only the cells that it affects.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import week_of
-from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.dates import month_number, week_of
+from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.operators.ordered import over_groups, running_sum
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.panel.coverage import full_coverage, peak_coverage
 from tallyhouse.panel.days import REPORT_KEY, keyed, with_continent
-from tallyhouse.panel.revisions import MONTH, RevisedPanel, months_of, with_month
-from tallyhouse.sources.folders import Scratch
-from tallyhouse.sources.tables import BATCH_ID
+from tallyhouse.panel.revisions import RevisedPanel
+from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.sink import Sink
 
+_CELL = "cell"
+
+# ``figures`` counts the non-null values behind ``doses``.
 _ROLLING_DOSES = schemas.declare(
-    location=schemas.TEXT, date=schemas.MOMENT, doses=schemas.COUNT, rolling_doses=schemas.COUNT
-).add(MONTH, "integer")
+    location=schemas.TEXT,
+    date=schemas.MOMENT,
+    doses=schemas.COUNT,
+    figures=schemas.COUNT,
+    rolling_doses=schemas.COUNT,
+    cell=schemas.COUNT,
+)
 
 
 def keep_weekly_totals(deaths: DataFrame, sink: Sink) -> StreamingQuery:
@@ -47,8 +58,8 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
     """Maintain each country's peak of fully vaccinated people while both panels arrive.
 
     A stream-to-stream join would hold every row in state and multiply repeated keys. Instead each
-    batch is reduced to its distinct days and added to a side table. The dates that it touches are
-    paired again, and since a peak can only rise, that result is merged into the stored peaks.
+    batch is reduced to its distinct days and merged into a side table. The cells that it touches
+    are paired again, and since a peak can only rise, that result is merged into the stored peaks.
     """
     namespace, days_table = sink.namespace, f"{sink.table}_days"
     reports = with_continent(deaths).select(*REPORT_KEY, "continent", "population")
@@ -57,40 +68,50 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
     both = keyed(reports.unionByName(figures, allowMissingColumns=True))
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        peak = F.max("people_fully_vaccinated").alias("people_fully_vaccinated")
-        new_days = with_month(arrived.groupBy(reports.columns).agg(peak))
-        # Sorted files let later batches skip the row groups of other months.
-        namespace.save_batch(days_table, new_days.sortWithinPartitions(MONTH), batch_id)
-
-        days = namespace.read(days_table)
-        dates = measured(days.where(F.col(BATCH_ID) == batch_id).select("date").distinct())
-        same_months = days.where(F.col(MONTH).isin(months_of(dates)))
-        touched = lookup(same_months, dates, ["date"], "left_semi")
+        def peaks(days: DataFrame) -> DataFrame:
+            peak = F.max("people_fully_vaccinated").alias("people_fully_vaccinated")
+            return days.groupBy(reports.columns).agg(peak).withColumn(_CELL, _cell(buckets))
+
+        new_days = materialize(peaks(arrived))
+        is_touched = F.col(_CELL).isin(_cells_of(new_days))
+        merged = peaks(namespace.read(days_table).where(is_touched).union(new_days))
+        namespace.save_partitions(days_table, merged.hint("rebalance", _CELL), _CELL)
+
+        touched = namespace.read(days_table).where(is_touched)
         paired = full_coverage(touched, touched.where(F.col("continent").isNull()))
         namespace.save(sink.table, peak_coverage(sink.rows().union(paired)))
 
     namespace.create(sink.table, schemas.COVERAGE)
+    buckets = sink.fixed_buckets()
+    namespace.create(days_table, both.withColumn(_CELL, _cell(buckets)).schema, _CELL)
     return sink.start(both, "append", store)
 
 
 def keep_rolling_doses(vaccinations: DataFrame, sink: Sink) -> StreamingQuery:
     """Maintain each location's daily doses and their running total.
 
-    The stream's state holds the sum of each day. A late report restates the stored totals from its
-    month on; earlier months stay as they are and supply the opening balance.
+    The stream's state holds the sum of each day, and each location's closing balance under a null
+    date. A late report restates its location from its month on. What came before is the closing
+    balance less those days, so earlier months are never read.
     """
     namespace = sink.namespace
-    days = keyed(with_continent(vaccinations)).groupBy(REPORT_KEY)
+    sums = (
+        keyed(with_continent(vaccinations))
+        .withColumn("date", F.explode(F.array("date", F.lit(None))))
+        .groupBy(REPORT_KEY)
+        .agg(F.sum("new_vaccinations").alias("doses"), F.count("new_vaccinations").alias("figures"))
+    )
 
     def store(updates: DataFrame, batch_id: int) -> None:
-        with Scratch(namespace.spark) as scratch:
-            changed = scratch.keep(updates)
-            if months := months_of(changed):
-                restated = _restate(sink.rows(), changed, min(months))
-                namespace.save_partitions(sink.table, restated.hint("rebalance", MONTH), MONTH)
+        changed = materialize(updates)
+        if cells := _cells_of(keyed(changed).withColumn(_CELL, _cell(buckets))):
+            stored = sink.rows().where(_at_or_after(cells, buckets))
+            restated = _restate(stored.drop(_CELL), changed).withColumn(_CELL, _cell(buckets))
+            namespace.save_partitions(sink.table, restated.hint("rebalance", _CELL), _CELL)
 
-    namespace.create(sink.table, _ROLLING_DOSES, MONTH)
-    return sink.start(days.agg(F.sum("new_vaccinations").alias("doses")), "update", store)
+    namespace.create(sink.table, _ROLLING_DOSES, _CELL)
+    buckets = sink.fixed_buckets()
+    return sink.start(sums, "update", store)
 
 
 def keep_latest_revisions(revisions: DataFrame, sink: Sink) -> StreamingQuery:
@@ -98,18 +119,43 @@ def keep_latest_revisions(revisions: DataFrame, sink: Sink) -> StreamingQuery:
     panel = RevisedPanel(sink.namespace, sink.table)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        with Scratch(sink.namespace.spark) as scratch:
-            panel.merge(scratch.keep(arrived))
+        panel.merge(materialize(arrived))
 
     panel.create()
     return sink.start(revisions, "append", store)
 
 
-def _restate(stored: DataFrame, changed: DataFrame, first_month: int) -> DataFrame:
-    is_restated = F.col(MONTH) >= first_month
-    kept = stored.where(is_restated).select(changed.columns).join(changed, REPORT_KEY, "left_anti")
+def _cell(buckets: int) -> Column:
+    month = month_number(F.col("date")).cast("long")
+    return month * buckets + F.pmod(F.xxhash64("location"), F.lit(buckets))
+
+
+def _cells_of(days: DataFrame) -> list[int]:
+    """The calendar and the number of buckets bound the length of this list."""
+    return [row[_CELL] for row in days.select(_CELL).distinct().collect()]
+
+
+def _at_or_after(cells: list[int], buckets: int) -> Column:
+    """Whether a row is in one of the cells, or in a later month of the same bucket."""
+    firsts = {cell % buckets: cell for cell in sorted(cells, reverse=True)}
+    lists = (F.lit(list(part)).cast("array<long>") for part in (firsts, firsts.values()))
+    first = F.try_element_at(F.map_from_arrays(*lists), F.pmod(_CELL, F.lit(buckets)))
+    return F.col(_CELL) >= first
+
+
+def _restate(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored days with the changed ones, and new running totals for the changed locations."""
+    closing = changed.where(F.col("date").isNull())
+    locations, amounts = closing.select("location"), ("doses", "figures")
+    affected = lookup(stored, locations, ["location"], "left_semi").select(changed.columns)
+    days = materialize(affected.join(changed, REPORT_KEY, "left_anti").union(keyed(changed)))
+    opening = (
+        closing.union(days.withColumns({name: -F.col(name) for name in amounts}))
+        .groupBy("location")
+        .agg(F.when(F.sum("figures") > 0, sum_or_zero("doses")).alias("doses"))
+    )
     # The opening balance has no date, so it sorts before all days of its location.
-    opening = stored.where(~is_restated).groupBy("location").agg(F.sum("doses").alias("doses"))
-    days = kept.union(changed).unionByName(opening, allowMissingColumns=True)
+    series = days.unionByName(opening, allowMissingColumns=True)
     running = {"rolling_doses": running_sum(F.col("doses"))}
-    return with_month(keyed(over_groups(days, ["location"], ["date"], running)))
+    restated = keyed(over_groups(series, ["location"], ["date"], running))
+    return restated.unionByName(lookup(stored, locations, ["location"], "left_anti"))

@@ -27,7 +27,8 @@ def full_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily doses and their running total per location."""
-    return _catch_up(spark, data_dir, panels.keep_rolling_doses, "daily_vaccinations").drop(MONTH)
+    stored = _catch_up(spark, data_dir, panels.keep_rolling_doses, "daily_vaccinations")
+    return stored.select(*REPORT_KEY, "doses", "rolling_doses")
 
 
 def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,77 +5,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.housing import cleaning
+from tallyhouse.operators.cleaning import find_donors
 from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.folders import Scratch
+from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.sink import Sink
 
 # The cleaned table is partitioned by shelf: "batch_<id>" holds the settled records of one batch,
-# and "open_<n>" a share of the records that came without an address.
+# and "open_<n>" one bucket of the records that came without an address.
 _SHELF = "shelf"
 _OPEN = "open_"
-_OPEN_SHELVES = 8
 _ARRIVAL = "arrival_batch"
 
 
 def keep_cleaned_sales(staging: DataFrame, sink: Sink) -> StreamingQuery:
     """Maintain the cleaned records, repairing earlier ones when their parcel's address turns up.
 
-    Only a record that came without an address can ever change. Such records lie in a few open
-    partitions, which are rewritten when a batch affects them; all others are written once. The
-    stream's state holds each parcel's smallest address, so no batch reads the settled records.
+    Only a record that came without an address can ever change. Such records lie in open partitions
+    by parcel, which are read and rewritten only when a batch affects them; all others are written
+    once. The stream's state holds each parcel's smallest address and whether it has such a record.
     """
     namespace = sink.namespace
     records = cleaning.split_and_recode(cleaning.parse_records(staging))
-    parcels = records.dropna(subset="parcelid").groupBy("parcelid")
-    donors = parcels.agg(F.min("propertyaddress").alias("donated")).dropna(subset="donated")
 
     def store(updates: DataFrame, batch_id: int) -> None:
-        with Scratch(namespace.spark) as scratch:
-            batch = scratch.keep(updates)
-            offers = batch.dropna(subset="donated").select("parcelid", "donated")
-            arrived = _shelved(batch.where(F.col("donated").isNull()).drop("donated"), batch_id)
-            # Records of this batch are in the table already if an earlier attempt was cut short.
-            earlier = sink.rows().where(F.col(_ARRIVAL) < batch_id)
-            is_open = F.col(_SHELF).startswith(_OPEN)
-            refilled = _refill(earlier.unionByName(arrived).where(is_open), offers, batch_id)
-            written = arrived.where(~is_open).unionByName(refilled.hint("rebalance", _SHELF))
-            namespace.save_partitions(sink.table, written, _SHELF)
-
-    namespace.create(sink.table, _shelved(records, 0).schema, _SHELF)
+        batch = materialize(updates)
+        offers = batch.dropna(subset="donated").select("parcelid", "donated")
+        shelved = _shelved(batch, batch_id, buckets)
+        arrived = shelved.where(F.isnull("donated")).drop("donated")
+        is_open = F.col(_SHELF).startswith(_OPEN)
+        # Offers have no address of their own either, so they name their parcel's open shelf.
+        concerned = _shelves_of(shelved.where(is_open))
+        # Records of this batch are in the table already if an earlier attempt was cut short.
+        earlier = sink.rows().where(F.col(_SHELF).isin(concerned) & (F.col(_ARRIVAL) < batch_id))
+        refilled = _refill(earlier.unionByName(arrived.where(is_open)), offers, batch_id)
+        written = arrived.where(~is_open).unionByName(refilled.hint("rebalance", _SHELF))
+        namespace.save_partitions(sink.table, written, _SHELF)
+
+    namespace.create(sink.table, _shelved(records, 0, 1).schema, _SHELF)
+    buckets, donors = sink.fixed_buckets(), find_donors(records, "parcelid", "propertyaddress")
     return sink.start(records.unionByName(donors, allowMissingColumns=True), "update", store)
 
 
 def keep_unique_sales(staging: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each sale to the table once, however long after it its duplicates arrive.
 
-    ``dropDuplicates`` would send all copies of a sale to one task. An aggregate combines them
-    before the shuffle, and a sale is new if only the current batch has ever seen it.
+    ``dropDuplicates`` would send all copies of a sale to one task. Instead the stream's state
+    counts each sale's records, which combines before the shuffle. A sale is new if the current
+    batch holds all that were ever counted.
     """
     records = cleaning.split_property_address(cleaning.parse_records(staging))
-    new_sales = (
-        records.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*cleaning.SALE_KEY)
-        .agg(
-            F.min("uniqueid").alias("uniqueid"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .drop("is_new")
-    )
+    sales = records.select(*cleaning.SALE_KEY, "uniqueid")
+    totals = sales.groupBy(*cleaning.SALE_KEY).agg(F.count("*").alias("ever"))
 
-    def store(sales: DataFrame, batch_id: int) -> None:
-        sink.namespace.save_batch(sink.table, sales, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.count_if(F.isnull("ever")) == F.max("ever")
+        first = F.min("uniqueid").alias("uniqueid")
+        counted = batch.groupBy(*cleaning.SALE_KEY).agg(first, is_new.alias("is_new"))
+        sink.namespace.save_batch(sink.table, counted.where("is_new").drop("is_new"), batch_id)
 
-    sink.namespace.create_batched(sink.table, new_sales.schema)
-    return sink.start(new_sales, "update", store)
+    sink.namespace.create_batched(sink.table, sales.schema)
+    return sink.start(sales.unionByName(totals, allowMissingColumns=True), "update", store)
 
 
-def _shelved(records: DataFrame, batch_id: int) -> DataFrame:
-    spread = F.pmod(F.xxhash64("parcelid"), F.lit(_OPEN_SHELVES)).cast("string")
-    shelf = F.when(F.col("propertyaddress").isNull(), F.concat(F.lit(_OPEN), spread))
-    return records.withColumns(
-        {_ARRIVAL: F.lit(batch_id).cast("bigint"), _SHELF: shelf.otherwise(f"batch_{batch_id}")}
-    )
+def _shelved(records: DataFrame, batch_id: int, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets)).cast("string")
+    can_change = F.isnull("propertyaddress") & F.isnotnull("parcelid")
+    shelf = F.when(can_change, F.concat(F.lit(_OPEN), bucket)).otherwise(f"batch_{batch_id}")
+    return records.withColumns({_ARRIVAL: F.lit(batch_id).cast("bigint"), _SHELF: shelf})
+
+
+def _shelves_of(open_records: DataFrame) -> list[str]:
+    return [row[_SHELF] for row in open_records.select(_SHELF).distinct().collect()]
 
 
 def _refill(open_records: DataFrame, offers: DataFrame, batch_id: int) -> DataFrame:
@@ -83,6 +83,6 @@ def _refill(open_records: DataFrame, offers: DataFrame, batch_id: int) -> DataFr
     offered = lookup(open_records, offers, ["parcelid"])
     address = F.coalesce("donated", "propertyaddress")
     is_changed = (F.col(_ARRIVAL) == batch_id) | ~address.eqNullSafe(F.col("propertyaddress"))
-    shelves = [row[_SHELF] for row in offered.where(is_changed).select(_SHELF).distinct().collect()]
+    shelves = _shelves_of(offered.where(is_changed))
     filled = offered.where(F.col(_SHELF).isin(shelves)).withColumn("propertyaddress", address)
     return cleaning.split_property_address(filled.drop("donated"))

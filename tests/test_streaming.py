@@ -2,6 +2,7 @@
 
 import random
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from tallyhouse import schemas
 from tallyhouse.housing.duckdb_sql import CLEANED_RECORDS
 from tallyhouse.panel.duckdb_sql import FULL_COVERAGE
 from tallyhouse.sources.datasets import LAYOUTS
+from tallyhouse.sources.folders import shared_root, subfolders
 from tallyhouse.sources.loading import Feed
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.streaming import duckdb_sql, panels, queries, sales
@@ -127,6 +129,50 @@ def test_late_address_repairs_a_record_without_rewriting_settled_ones(inbox, nam
     assert settled and settled <= set(sink.rows().inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("job", "sources", "table", "cells"),
+    [
+        (panels.keep_rolling_doses, ["daily_vaccinations"], "kept", 2),
+        (panels.keep_full_coverage, ["daily_deaths", "daily_vaccinations"], "kept_days", 1),
+    ],
+    ids=["doses", "coverage"],
+)
+def test_late_row_rewrites_only_its_own_cells_and_leaves_no_scratch(
+    spark, at_scale, inbox, namespace, job, sources, table, cells
+):
+    def arrive(locations, months):
+        rows = [
+            {
+                "continent": "Asia",
+                "location": name,
+                "date": datetime(2021, month, 1),
+                "new_vaccinations": 1,
+            }
+            for name in locations
+            for month in months
+        ]
+        for name in sources:
+            inbox.deliver(name, arrow_table(LAYOUTS[name], rows))
+        inbox.run(job, Sink(namespace, "kept", buckets=3), *sources)
+        return {path.rpartition("/")[0] for path in namespace.read(table).inputFiles()}
+
+    folders = subfolders(spark, shared_root(spark))
+    before = arrive("ABCDEFGHIJKL", [1, 2, 3])
+    assert len(before) == 9 and len(before - arrive("A", [2])) == cells
+    assert subfolders(spark, shared_root(spark)) == folders
+
+
+def test_strictly_watched_folder_takes_only_faultless_files(namespace, tmp_path):
+    feed = Feed("counts", schemas.declare(count=schemas.COUNT))
+    write_lines(tmp_path / "bad.csv", "header", "1", "one")
+    write_lines(tmp_path / "good.csv", "header", "2")
+    (tmp_path / "lf.csv").write_bytes(b"header\n3\n")
+    watch_folder(namespace, feed, str(tmp_path), strict=True).awaitTermination()
+    assert_rows(namespace.read(feed.table).drop("batch_id"), [("good.csv", 2)])
+    failures = namespace.read(feed.failures).select("file_name", "line_no", "reason")
+    assert_rows(failures, [("bad.csv", 3, "value"), ("lf.csv", 1, "line_end")])
+
+
 def test_watched_folder_loads_each_file_once(namespace, tmp_path):
     feed = Feed("counts", schemas.declare(count=schemas.COUNT))
     write_lines(tmp_path / "a.csv", "7", "1", "one", "1")
@@ -135,8 +181,8 @@ def test_watched_folder_loads_each_file_once(namespace, tmp_path):
     watch_folder(namespace, feed, str(tmp_path)).awaitTermination()
 
     running = watch_folder(namespace, feed, str(tmp_path), every="100 milliseconds")
-    write_lines(tmp_path / ".b.csv", "7", "2")
-    (tmp_path / ".b.csv").rename(tmp_path / "b.csv")
+    write_lines(tmp_path / ".b.csv.tmp", "7", "2")
+    (tmp_path / ".b.csv.tmp").rename(tmp_path / "b.csv")
     deadline = time.monotonic() + 60
     while namespace.read(feed.table).count() < 3 and time.monotonic() < deadline:
         running.processAllAvailable()
