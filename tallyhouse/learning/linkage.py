@@ -1,9 +1,8 @@
 """Probabilistic record linkage: finding retyped sales and recovering missing parcel ids.
 
-Candidates come from sorted neighbourhoods (Hernandez and Stolfo, 1995). The records that share a
-parcel, street, deed or owner are sorted so that copies fall side by side, and each is compared with
-the next. No block is cut or skipped, the work stays linear however large a block is, and matches
-are followed transitively to join the records that were not neighbours.
+Every pair of profiles that shares a compound key is scored by a learned model. Parcel ids are
+settled first. Records then join one sale only within a parcel, so that a record without an id can
+never tie two parcels together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,133 +12,141 @@ from tallyhouse.functions.dates import loose_date
 from tallyhouse.functions.numbers import money, whole_number
 from tallyhouse.functions.text import canonical, digest
 from tallyhouse.housing.addresses import parse_addresses
-from tallyhouse.learning.match_model import CLOSE, DIFFERENT, EQUAL, FIELDS, MISSING, MatchModel
+from tallyhouse.learning.comparisons import property_candidates, sale_candidates, training_pairs
+from tallyhouse.learning.match_model import PROPERTY_FIELDS, TRANSACTION_FIELDS, MatchModel
 from tallyhouse.operators.cleaning import normalize_nulls, nulls_last
-from tallyhouse.operators.components import clusters
-from tallyhouse.operators.ordered import next_value, over_groups
-from tallyhouse.operators.skew import fanned_out
+from tallyhouse.operators.components import components
+from tallyhouse.operators.skew import fanned_out, lookup
 from tallyhouse.sources.folders import materialize
 
-# For each field that forms blocks, the order of the records within a block.
-PASSES = {
-    "parcel": ("date", "price", "owner", "deed"),
-    "street": ("city", "price", "date", "owner", "deed"),
-    "deed": ("parcel", "street", "assessment"),
-    "owner": ("date", "price", "assessment", "street"),
-}
+_PROPERTY = (*PROPERTY_FIELDS, "unit")
+_PROFILE = ("node", "property", *_PROPERTY, *TRANSACTION_FIELDS)
 
 
 def link_records(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
     """One row per distinct record, with the sale that it belongs to and its parcel.
 
     ``sale_id`` is the ``record_id`` of the sale's first record by ``uniqueid``, and the others are
-    marked ``is_duplicate``. ``best_match`` is the likeliest of the records that it was compared
-    with. ``resolved_parcelid`` is its own parcel id or, with a ``parcel_probability``, a recovered
-    one. Links and recoveries need a probability of at least ``threshold``.
+    marked ``is_duplicate``. ``match_probability`` is that of the record's likeliest duplicate.
+    ``resolved_parcelid`` is its own parcel id or, with a ``parcel_probability``, a recovered one.
+    Links and recoveries need a probability of at least ``threshold``, and a record that fits two
+    parcels equally well gets neither.
     """
     records = materialize(comparable_records(staging))
-    comparisons = materialize(compare_neighbours(records))
-    scored = MatchModel.fit(comparisons).score(comparisons)
-
-    matches = scored.where(F.col("match_probability") >= threshold)
-    edges = matches.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    ranked = records.withColumn("rank", F.struct(nulls_last("uniqueid").alias("id"), "node"))
-    linked = clusters(ranked, edges, "rank").join(_best_partners(scored, threshold), "node", "left")
-    recovered = F.when(F.col("parcel").isNull(), F.col("parcel_donor"))
-    return linked.select(
-        F.col("node").alias("record_id"),
+    profiles = materialize(sale_profiles(records))
+    model = MatchModel.fit(training_pairs(profiles))
+    sales = materialize(_from_both_ends(model, sale_candidates(profiles)))
+    properties = materialize(_property_profiles(profiles))
+    neighbours = _from_both_ends(model, property_candidates(properties))
+    recovered = materialize(_recover_parcels(sales.union(neighbours), threshold))
+
+    best = sales.groupBy("own.node").agg(F.max("match_probability").alias("match_probability"))
+    groups = components(_links(sales, recovered, threshold))
+    settled = materialize(
+        lookup(profiles.select("node", "property"), recovered, ["property"])
+        .join(best, "node", "left")
+        .join(groups, "node", "left")
+        .drop("property")
+    )
+    # Records of one profile are one sale only if that profile is a match for itself.
+    is_linked = F.col("match_probability") >= threshold
+    group = F.when(is_linked, F.coalesce("component", "node")).otherwise(F.col("record_id"))
+    grouped = materialize(lookup(records, settled, ["node"]).withColumn("group", group))
+    first = F.min(F.struct(nulls_last("uniqueid"), "record_id"))["record_id"]
+    heads = grouped.groupBy("group").agg(first.alias("sale_id"), F.count("*").alias("sale_records"))
+    return lookup(grouped, heads, ["group"]).select(
+        "record_id",
         "uniqueid",
         F.col("parcel").alias("parcelid"),
         "copies",
-        F.col("cluster.node").alias("sale_id"),
-        F.col("cluster_size").alias("sale_records"),
-        (F.col("cluster.node") != F.col("node")).alias("is_duplicate"),
-        F.col("match.uniqueid").alias("best_match"),
-        F.col("match.match_probability"),
-        F.coalesce("parcel", recovered["parcel"]).alias("resolved_parcelid"),
-        recovered["property_probability"].alias("parcel_probability"),
+        "sale_id",
+        "sale_records",
+        (F.col("sale_id") != F.col("record_id")).alias("is_duplicate"),
+        "match_probability",
+        F.coalesce("parcel", "recovered").alias("resolved_parcelid"),
+        "parcel_probability",
     )
 
 
 def comparable_records(staging: DataFrame) -> DataFrame:
     """The distinct records, each with its number of ``copies`` and its fields in standard form."""
     fields = {
+        "record_id": digest(*map(F.col, staging.columns)),
         "parcel": F.col("parcelid"),
         "street": F.nullif(F.concat_ws(" ", "house_number", "street"), F.lit("")),
-        "city": F.col("city"),
         "assessment": whole_number(F.col("totalvalue")),
         "deed": F.col("legalreference"),
         "date": loose_date(F.col("saledate")),
         "price": money(F.col("saleprice")),
         "owner": F.nullif(canonical(F.col("ownername")), F.lit("")),
     }
-    node = digest(*map(F.col, staging.columns))
     parsed = parse_addresses(normalize_nulls(fanned_out(staging)), "propertyaddress")
-    standard = parsed.withColumns(fields | {"node": node})
-    return standard.groupBy("node", "uniqueid", *FIELDS).agg(F.count("*").alias("copies"))
-
-
-def compare_neighbours(records: DataFrame) -> DataFrame:
-    """Compare every record with the next one in each of its blocks."""
-    placements = [
-        F.when(
-            F.col(block).isNotNull(),
-            F.struct(
-                F.xxhash64(F.lit(block), block).alias("block"),
-                F.concat_ws("|", *[F.concat_ws("", name) for name in order]).alias("place"),
-            ),
-        )
-        for block, order in PASSES.items()
-    ]
-    placed = records.select(
-        F.struct("node", "uniqueid", *FIELDS).alias("record"), F.inline(F.array(*placements))
-    ).dropna(subset="block")
-    following = {"next": next_value(F.struct("place", "record"))}
-    chained = over_groups(placed, ["block"], ["place", "record.node"], following)
-    return compare(chained.dropna(subset="next"), F.col("record"), F.col("next.record"))
-
-
-def compare(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
-    """Each distinct pair of comparable records as ``a`` and ``b``, with its agreement per field."""
-    ends = [
-        F.struct(*[record[name].alias(name) for name in ("node", "uniqueid", "parcel")])
-        for record in (one, other)
-    ]
-    levels = [_agreement(name, one[name], other[name]).alias(name) for name in FIELDS]
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), *levels).distinct()
-
-
-def _agreement(name: str, one: Column, other: Column) -> Column:
-    if name in ("street", "owner"):
-        is_close = F.levenshtein(one, other, 2) >= 0
-    elif name == "date":
-        is_close = F.abs(F.datediff(one, other)) <= 3
-    elif name == "price":
-        is_close = F.greatest(one, other) == 10 * F.least(one, other)
-    else:
-        is_close = F.lit(False)
+    # Without a parcel id or a street, like values do not show that two properties are the same.
+    is_located = F.isnotnull("parcel") | F.isnotnull("street")
+    node = digest(*map(F.col, (*_PROPERTY, *TRANSACTION_FIELDS)))
+    place = F.when(is_located, digest(*map(F.col, _PROPERTY))).otherwise(node)
     return (
-        F.when(one.isNull() | other.isNull(), MISSING)
-        .when(one == other, EQUAL)
-        .when(is_close, CLOSE)
-        .otherwise(DIFFERENT)
+        parsed.withColumns(fields)
+        .groupBy("record_id", "uniqueid", *_PROPERTY, *TRANSACTION_FIELDS)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"node": node, "property": place})
     )
 
 
-def _best_partners(scored: DataFrame, threshold: float) -> DataFrame:
-    """Per record its likeliest ``match``, and its likeliest source of an id, ``parcel_donor``."""
-    views = [
-        F.struct(F.col(f"{own}.node"), F.col(other).alias("partner"))
-        for own, other in (("a", "b"), ("b", "a"))
-    ]
-    probabilities = ["match_probability", "property_probability"]
-    can_donate = F.col("partner.parcel").isNotNull() & (F.col("property_probability") >= threshold)
-    donor = F.when(can_donate, F.struct("property_probability", "partner.parcel"))
-    return (
-        scored.select(*probabilities, F.inline(F.array(*views)))
-        .groupBy("node")
-        .agg(
-            F.max(F.struct("match_probability", "partner.uniqueid")).alias("match"),
-            F.max(donor).alias("parcel_donor"),
-        )
+def sale_profiles(records: DataFrame) -> DataFrame:
+    """The distinct values of the compared fields, and whether several records ``shared`` them."""
+    return records.groupBy(*_PROFILE).agg((F.count("*") > 1).alias("shared"))
+
+
+def _property_profiles(profiles: DataFrame) -> DataFrame:
+    places = profiles.select(F.col("property").alias("node"), "property", *_PROPERTY).distinct()
+    return places.to(profiles.schema)
+
+
+def _from_both_ends(model: MatchModel, pairs: DataFrame) -> DataFrame:
+    """Each pair that can be one property, scored, once with either profile as its ``own``."""
+    names = ("node", "property", "parcel", "unit", "city")
+    ends = [F.struct(*[F.col(end)[name].alias(name) for name in names]) for end in ("a", "b")]
+    views = [F.struct(own.alias("own"), other.alias("other")) for own, other in (ends, ends[::-1])]
+    scored = model.score(pairs.where(~F.col("apart")))
+    return scored.select("match_probability", "property_probability", F.inline(F.array(*views)))
+
+
+def _recover_parcels(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``recovered`` parcel id of each ``property`` that lacks one, where the evidence is clear.
+
+    A duplicate's id counts first, then that of the likeliest record of the same property. Failing
+    both, an id is carried over from the like records of one unit and city, if they have only one.
+    """
+    chance, own, other = F.col("property_probability"), F.col("own"), F.col("other")
+    likely = materialize(pairs.where(own["parcel"].isNull() & (chance >= threshold)))
+    merit = F.struct(F.col("match_probability") >= threshold, chance).alias("merit")
+    offers = likely.where(other["parcel"].isNotNull()).groupBy("own.property", merit)
+    offers = offers.agg(_the_only(other["parcel"]).alias("recovered"))
+    direct = offers.groupBy("property").agg(
+        F.max_by("recovered", "merit").alias("recovered"),
+        F.max("merit")["property_probability"].alias("parcel_probability"),
     )
+
+    same_place = own["unit"].eqNullSafe(other["unit"]) & own["city"].eqNullSafe(other["city"])
+    alike = likely.where(other["parcel"].isNull() & same_place)
+    edges = alike.select("own.property", "other.property").toDF("a", "b")
+    members = components(edges).withColumnRenamed("node", "property")
+    shared = members.join(direct, "property").groupBy("component")
+    shared = shared.agg(_the_only(F.col("recovered")), F.min("parcel_probability"))
+    carried = lookup(members.join(direct, "property", "left_anti"), shared, ["component"], "inner")
+    return direct.union(carried.drop("component")).dropna(subset="recovered")
+
+
+def _the_only(value: Column) -> Column:
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
+
+def _links(sales: DataFrame, recovered: DataFrame, threshold: float) -> DataFrame:
+    """The matches between profiles that have come to the same parcel id, or both to none."""
+    matches = sales.where(F.col("match_probability") >= threshold)
+    for end in ("own", "other"):
+        ids = recovered.select("property", F.col("recovered").alias(f"{end}_id"))
+        matches = lookup(matches.withColumn("property", F.col(end)["property"]), ids, ["property"])
+    own, other = (F.coalesce(f"{end}.parcel", f"{end}_id") for end in ("own", "other"))
+    return matches.where(own.eqNullSafe(other)).select("own.node", "other.node").toDF("a", "b")

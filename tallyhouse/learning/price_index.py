@@ -80,10 +80,13 @@ def _conjugate_gradients(
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
     error = first_error = residual @ direction
-    while error > 1e-28 * first_error:
+    # Without rounding, one step per unknown would be enough.
+    for _ in range(100 * (len(target) + 1)):
+        if error <= 1e-28 * first_error:
+            return solution
         product = multiply(direction)
         step = error / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         error, previous = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / previous * direction
-    return solution
+    raise ArithmeticError("The price index did not converge.")

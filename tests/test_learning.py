@@ -61,6 +61,8 @@ class TestVacancy:
         found = queries.vacancy(spark, data_dir)
         assert_matches_sql(found.drop("vacant_probability"), data_dir, duckdb_sql.VACANCY_LABELS)
         assert all(0 <= chance <= 1 for chance in column(found, "vacant_probability"))
+        staging = read_table(spark, data_dir, "housing_staging")
+        assert_rows(sales.predict_vacancy(ModelStore(spark).load("vacancy"), staging), found)
 
     def test_ranks_held_out_records_without_seeing_their_flags(self, spark, learnable_dir):
         staging = read_table(spark, learnable_dir, "housing_staging")
@@ -101,9 +103,20 @@ class TestForecast:
             )
         )
 
+    def test_outlook_has_a_plausible_week_for_every_country(self, spark, sample_dir):
+        weeks = queries.death_outlook(spark, sample_dir).toPandas().groupby("location")
+        peaks = """SELECT location, greatest(max(new_deaths), 0) FROM daily_deaths
+                   WHERE continent <> '' AND location IS NOT NULL AND date IS NOT NULL GROUP BY 1"""
+        peaks = dict(sql_rows(sample_dir, peaks))
+        assert weeks.groups.keys() == peaks.keys()
+        for location, week in weeks:
+            assert sorted(week.days_ahead) == list(range(1, 8))
+            assert week.predicted_deaths.between(0, 3 * peaks[location] + 3).all()
+
     def test_outlook_equals_the_backtest_of_the_same_days(self, spark, sample_dir):
         deaths = read_table(spark, sample_dir, "daily_deaths")
-        model, tested = forecast.backtest(deaths)
+        tested = queries.death_backtest(spark, sample_dir)
+        model = ModelStore(spark).load("daily_deaths")
         known = deaths.where(F.to_date("date") < tested.agg(F.min("day")).first()[0])
         outlook = forecast.outlook(model, known)
         assert set(column(outlook.groupBy("location").count(), "count")) == {7}

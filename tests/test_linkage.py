@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.learning import linkage, queries
+from tallyhouse.learning import comparisons, linkage, queries
 from tallyhouse.learning.match_model import MatchModel
 from tallyhouse.sources.folders import materialize
 from tests.support import frame, sql_rows, tuples
@@ -90,15 +90,17 @@ def test_duplicates_are_found_and_resales_and_joint_deeds_are_not(linked):
     assert len(found & true) >= 0.95 * len(true)
 
 
-def test_neighbours_find_the_matches_that_comparing_all_pairs_finds(delivery, linked):
+def test_keys_find_every_match_that_comparing_all_pairs_finds(delivery, linked):
     records = materialize(linkage.comparable_records(delivery[0]))
-    model = MatchModel.fit(linkage.compare_neighbours(records))
-    one, other = (records.select(F.struct("*").alias(name)) for name in ("one", "other"))
-    pairs = one.join(other, F.col("one.node") < F.col("other.node"))
-    scored = model.score(materialize(linkage.compare(pairs, F.col("one"), F.col("other"))))
-    matches = tuples(scored.where("match_probability >= 0.9"), "a.node", "b.node")
+    model = MatchModel.fit(comparisons.training_pairs(linkage.sale_profiles(records)))
+    a, b = (records.select(F.struct("*").alias(name)) for name in ("a", "b"))
+    pairs = comparisons.compare(
+        a.repartition(8).join(b, F.col("a.record_id") < F.col("b.record_id"))
+    )
+    levels = materialize(pairs.withColumns({end: F.col(end)["record_id"] for end in ("a", "b")}))
+    matches = tuples(model.score(levels).where("match_probability >= 0.9 AND NOT apart"), "a", "b")
     sale_of = {row.record_id: row.sale_id for row, _ in linked}
-    assert sum(sale_of[a] == sale_of[b] for a, b in matches) >= 0.99 * len(matches) > 200
+    assert sum(sale_of[a] == sale_of[b] for a, b in matches) == len(matches) > 200
 
 
 def test_missing_parcel_ids_are_recovered(linked):
@@ -108,12 +110,58 @@ def test_missing_parcel_ids_are_recovered(linked):
     assert all(recovered)
 
 
-def test_same_street_in_another_city_lends_no_parcel(spark):
-    names = ["uniqueid", "parcelid", "propertyaddress"]
-    rows = [("1", "A", "1 OAK ST, COLE"), ("2", "", "1 OAK ST, COLE"), ("3", "", "1 OAK ST, BRAY")]
-    staging = frame(spark, schemas.HOUSING_STAGING, [dict(zip(names, row)) for row in rows])
-    resolved = dict(tuples(linkage.link_records(staging), "uniqueid", "resolved_parcelid"))
-    assert resolved == {"1": "A", "2": "A", "3": None}
+class TestHandMadeCases:
+    NAMES = "parcelid propertyaddress legalreference saledate saleprice totalvalue".split()
+    CASES = {
+        "cities": [("A", "1 OAK ST, COLE"), ("", "1 OAK ST, COLE"), ("", "1 OAK ST, BRAY")],
+        "copies": [
+            (p, "2 ASH ST, COLE", "D1", "May 7, 2015", "100", "90") for p in ["B", *[""] * 6]
+        ],
+        "resales": [
+            (p, "3 ELM ST, COLE", f"R{n}", f"May 7, 201{n}", f"{n}50", "80")
+            for n, p in enumerate(["C", "", "", ""], start=3)
+        ],
+        "units": [
+            (p, f"6 FIR ST {unit}, COLE", "D2", "May 9, 2015", "700", "70")
+            for p, unit in [
+                ("U1", "UNIT 1"),
+                ("U2", "UNIT 2"),
+                ("", "#2"),
+                ("", "UNIT 3"),
+                ("", ""),
+            ]
+        ],
+    }
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcome(cls, spark):
+        """Per case, the resolved parcel ids in order and the number of sales."""
+        records = [
+            dict(zip(cls.NAMES, row), uniqueid=f"{case} {number}")
+            for case, rows in cls.CASES.items()
+            for number, row in enumerate(rows)
+        ]
+        found = defaultdict(list)
+        linked = linkage.link_records(frame(spark, schemas.HOUSING_STAGING, records))
+        for row in linked.orderBy("uniqueid").collect():
+            found[row.uniqueid.split()[0]].append(row)
+        return {
+            case: ([row.resolved_parcelid for row in rows], len({row.sale_id for row in rows}))
+            for case, rows in found.items()
+        }
+
+    def test_same_street_in_another_city_lends_no_parcel(self, outcome):
+        assert outcome["cities"] == (["A", "A", None], 3)
+
+    def test_any_number_of_copies_get_the_id_of_their_sale(self, outcome):
+        assert outcome["copies"] == (["B"] * 7, 1)
+
+    def test_every_resale_gets_the_id_of_its_address(self, outcome):
+        assert outcome["resales"] == (["C"] * 4, 4)
+
+    def test_units_on_one_deed_stay_apart(self, outcome):
+        assert outcome["units"] == (["U1", "U2", "U2", None, None], 3)
 
 
 def test_every_record_is_accounted_for(spark, data_dir):
