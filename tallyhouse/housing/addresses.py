@@ -2,7 +2,8 @@
 
 Splitting at commas takes ``SUITE 105`` for a street, ``REAR`` for a city and a bare street for its
 own city. Here the parts that can stand anywhere are recognized by their words and lifted out
-first; what remains is street, city and state in that order. All of it is Spark expressions.
+first; what remains is street, city and state in that order. Words that fit no part are returned
+as ``unparsed``. All of it is Spark expressions.
 """
 
 from collections.abc import Mapping
@@ -26,10 +27,12 @@ STREET_SUFFIXES = {
     "DRIVE": "DR",
     "HIGHWAY": "HWY",
     "LANE": "LN",
+    "LOOP": "LOOP",
     "PARKWAY": "PKWY",
     "PIKE": "PIKE",
     "PLACE": "PL",
     "ROAD": "RD",
+    "ROUTE": "RTE",
     "SQUARE": "SQ",
     "STREET": "ST",
     "TERRACE": "TER",
@@ -49,6 +52,7 @@ DIRECTIONS = {
 UNIT_KINDS = {
     "APARTMENT": "APT",
     "BUILDING": "BLDG",
+    "FL": "FLR",
     "FLOOR": "FLR",
     "LOT": "LOT",
     "ROOM": "RM",
@@ -57,7 +61,30 @@ UNIT_KINDS = {
 }
 UNNUMBERED_UNITS = ("BASEMENT", "FRONT", "LOWER", "REAR", "SIDE", "UPPER")
 
-PARTS = ("care_of", "house_number", "street", "unit", "po_box", "city", "state", "postal_code")
+# The states of the USA and its capital district, each after its postal code.
+STATES = {
+    entry[3:]: entry[:2]
+    for entry in (
+        "AL ALABAMA,AK ALASKA,AZ ARIZONA,AR ARKANSAS,CA CALIFORNIA,CO COLORADO,CT CONNECTICUT,"
+        "DE DELAWARE,DC DISTRICT OF COLUMBIA,FL FLORIDA,GA GEORGIA,HI HAWAII,ID IDAHO,IL ILLINOIS,"
+        "IN INDIANA,IA IOWA,KS KANSAS,KY KENTUCKY,LA LOUISIANA,ME MAINE,MD MARYLAND,"
+        "MA MASSACHUSETTS,MI MICHIGAN,MN MINNESOTA,MS MISSISSIPPI,MO MISSOURI,MT MONTANA,"
+        "NE NEBRASKA,NV NEVADA,NH NEW HAMPSHIRE,NJ NEW JERSEY,NM NEW MEXICO,NY NEW YORK,"
+        "NC NORTH CAROLINA,ND NORTH DAKOTA,OH OHIO,OK OKLAHOMA,OR OREGON,PA PENNSYLVANIA,"
+        "RI RHODE ISLAND,SC SOUTH CAROLINA,SD SOUTH DAKOTA,TN TENNESSEE,TX TEXAS,UT UTAH,"
+        "VT VERMONT,VA VIRGINIA,WA WASHINGTON,WV WEST VIRGINIA,WI WISCONSIN,WY WYOMING"
+    ).split(",")
+}
+# State names that mean the city when no other city is given.
+_ALSO_CITIES = ("NEW YORK", "WASHINGTON")
+
+# What people write when there is no address.
+PLACEHOLDERS = ("N/A", "NA", "\\N", "NONE", "NULL", "UNKNOWN", "-", "--", "?")
+
+PARTS = (
+    *("care_of", "house_number", "street", "unit", "po_box"),
+    *("city", "state", "postal_code", "country"),
+)
 
 
 def _any_of(abbreviations: Mapping[str, str]) -> str:
@@ -68,28 +95,43 @@ def _any_of(abbreviations: Mapping[str, str]) -> str:
 _SUFFIX, _DIRECTION = _any_of(STREET_SUFFIXES), _any_of(DIRECTIONS)
 _FIELD_START, _FIELD_END = "(?<![^,])", "(?![^,])"
 _CARE_OF = rf"{_FIELD_START}(?:C/O|ATTN:?) ([^,]*)"
-_BOX = rf"(?:\b(?:P ?O|POST OFFICE) ?BOX\b|{_FIELD_START}BOX(?= \d)) ?#?(\d[\w-]*)?"
-_NUMBERED_UNIT = rf"(?:\b{_any_of(UNIT_KINDS)} #?|# ?)(?:[A-Z]?-?\d[\w-]*|[A-Z])\b"
+_BOX_WORDS = r"\b(?:P ?O|POST OFFICE) ?BOX\b"
+_BOX = rf"(?:{_BOX_WORDS}|{_FIELD_START}BOX(?= \d)) ?#?(\d[\w-]*)"
+_ORDINAL_FLOOR = r"\b(\d+)(?:ST|ND|RD|TH) (?:FLOOR|FLR|FL)\b"
+# Before a postal code, FL is Florida.
+_UNIT_KIND = rf"\b(?!FL \d{{5}}){_any_of(UNIT_KINDS)}"
+_NUMBERED_UNIT = rf"(?:{_UNIT_KIND} #?|# ?)(?:[A-Z]?-?\d[\w-]*|[A-Z])\b|{_ORDINAL_FLOOR}"
 _BARE_UNIT = f"(?:{'|'.join(UNNUMBERED_UNITS)}){_FIELD_END}"
 # A bare unit is a field of its own or follows the street. Looking ahead first is much faster.
 _UNIT = rf"{_NUMBERED_UNIT}|\b(?={_BARE_UNIT})(?:{_FIELD_START}|(?<=\d | {_SUFFIX} )){_BARE_UNIT}"
 _POSTAL_DIGITS = r"\d{5}(?:-\d{4})?$"
-_POSTAL_CODE = rf"[ ,](?<=[ ,][A-Z]{{2}}.)({_POSTAL_DIGITS})"
+_POSTAL_CODE = rf"[ ,]({_POSTAL_DIGITS})"
+_COUNTRY = "(?:U ?S(?: ?A)?|UNITED STATES(?: OF AMERICA)?)$"
 _HOUSE_NUMBER = r"^(\d+[A-Z]?(?:-\d+[A-Z]?)?(?: \d/\d)?) "
 _STATE = r"^([A-Z]{2})$"
 
 # A cheap test for whether an address can hold any of the parts that are lifted out. Most hold none.
 _MARKER_WORDS = ("ATTN", "C/O", *UNIT_KINDS, *UNIT_KINDS.values(), *UNNUMBERED_UNITS)
-_MARKER = rf"[ ,](?:(?:{'|'.join(_MARKER_WORDS)})\b|(?:P?O)?BOX|{_POSTAL_DIGITS})"
+_MARKER = rf"[ ,](?:(?:{'|'.join(_MARKER_WORDS)})\b|(?:P?O)?BOX|{_POSTAL_DIGITS}|{_COUNTRY})"
 
 
 def parse_addresses(rows: DataFrame, column: str) -> DataFrame:
-    """Add the :data:`PARTS` of the address in ``column``, upper-cased and null where absent."""
+    """Add the :data:`PARTS` of the address in ``column``, upper-cased and null where absent.
+
+    ``unparsed`` has the fields that fit no part. ``status`` is ``parsed`` without any, ``partial``
+    with some, and ``no_address`` if there is neither a street nor a box.
+    """
     plain = F.upper(F.translate(column, "\n\r\t\N{NO-BREAK SPACE}.", ",,  "))
     parsed = _lift_marked_parts(rows.withColumn("_rest", _tidy(plain)))
-    parsed = _split_street_and_place(parsed)
+    parsed = _split_street_and_city(_lift_state(parsed))
+    status = (
+        F.when(F.coalesce("street", "po_box").isNull(), "no_address")
+        .when(F.isnull("unparsed"), "parsed")
+        .otherwise("partial")
+    )
     standard = {"street": _standard_street(F.col("street")), "unit": _standard_unit(F.col("unit"))}
-    return parsed.withColumns(standard).select(*rows.columns, *PARTS)
+    parsed = parsed.withColumns(standard | {"status": status})
+    return parsed.select(*rows.columns, *PARTS, "unparsed", "status")
 
 
 def complete_places(parsed: DataFrame) -> DataFrame:
@@ -131,45 +173,74 @@ def standardize_addresses(staging: DataFrame) -> DataFrame:
         F.concat(F.lit("PO BOX "), "po_box"),
         F.col("city"),
         F.concat_ws(" ", "state", "postal_code"),
+        F.col("country"),
     ]
     standard = F.concat_ws(", ", *map(_blank_as_null, fields))
     return completed.withColumn("standard_address", _blank_as_null(standard))
 
 
 def _lift_marked_parts(rows: DataFrame) -> DataFrame:
-    """Move the addressee, box, unit and postal code from ``_rest`` into their own columns."""
+    """Move addressee, box, unit, country and postal code from ``_rest`` into their own columns."""
     rest, marked = F.col("_rest"), F.col("_marked")
-    has_marker = F.concat(F.lit(","), rest).rlike(_MARKER) | rest.contains("#")
-    units = F.array_join(F.regexp_extract_all(marked, F.lit(_UNIT), 0), " ")
-    remainder = F.regexp_replace(marked, "|".join([_CARE_OF, _BOX, _UNIT, _POSTAL_CODE]), ",")
-    return rows.withColumn("_marked", F.when(has_marker, rest)).withColumns(
-        {
-            "care_of": _found(marked, _CARE_OF),
-            "po_box": _found(marked, _BOX),
-            "unit": _blank_as_null(units),
-            "postal_code": _found(marked, _POSTAL_CODE),
-            "_has_box": marked.isNotNull() & marked.rlike(_BOX),
-            "_rest": F.coalesce(_tidy(remainder), rest),
-        }
-    )
 
+    def every(pattern: str, group: int, joiner: str) -> Column:
+        found = F.regexp_extract_all(marked, F.lit(pattern), group)
+        return _blank_as_null(F.array_join(found, joiner))
 
-def _split_street_and_place(rows: DataFrame) -> DataFrame:
-    rest = F.col("_rest")
-    first, last = F.substring_index(rest, ",", 1), F.substring_index(rest, ",", -1)
-    # A box without a house stands in for the street, so its first field is already the city.
-    no_street = F.when(F.col("_has_box") & ~rest.rlike(_HOUSE_NUMBER), ",").otherwise("")
+    def without(*patterns: str) -> Column:
+        return _tidy(F.regexp_replace(marked, "|".join(patterns), ","))
+
+    has_marker = F.concat(F.lit(","), rest).rlike(_MARKER) | rest.contains("#")
+    country = F.when(marked.rlike(f"[ ,]{_COUNTRY}"), "USA")
     return (
-        rows.withColumn("_rest", _restore_commas(F.concat(no_street, rest)))
-        .withColumn("state", _found(last, _STATE))
-        .withColumn("_rest", F.nvl2(F.col("state"), F.left(rest, F.length(rest) - 3), rest))
+        rows.withColumn("_marked", F.when(has_marker, rest))
+        .withColumns({"country": country, "_marked": without(f"[ ,]{_COUNTRY}")})
         .withColumns(
             {
-                "house_number": _found(first, _HOUSE_NUMBER),
-                "street": _blank_as_null(F.regexp_replace(first, _HOUSE_NUMBER, "")),
-                "city": F.when(rest.contains(","), _blank_as_null(last)),
+                "care_of": every(_CARE_OF, 1, ", "),
+                "po_box": every(_BOX, 1, ", "),
+                "unit": every(_UNIT, 0, " "),
+                "_marked": without(_CARE_OF, _BOX, _UNIT),
             }
         )
+        .withColumn("postal_code", _found(marked, _POSTAL_CODE))
+        .withColumn("_rest", F.coalesce(without(_POSTAL_CODE), rest))
+    )
+
+
+def _lift_state(rows: DataFrame) -> DataFrame:
+    """Split ``_rest`` into ``_fields``, the street first, and take the state off their end."""
+    rest, fields = F.col("_rest"), F.col("_fields")
+    # A box without a house stands in for the street, so its first field is already the city.
+    no_street = F.when(F.isnotnull("po_box") & ~rest.rlike(_HOUSE_NUMBER), ",").otherwise("")
+    count, last = F.size(fields), F.element_at(fields, -1)
+    is_named = (count > 2) | ((count == 2) & ~last.isin(*_ALSO_CITIES))
+    state = F.coalesce(_found(last, _STATE), F.when(is_named, _looked_up(last, STATES)))
+    return (
+        rows.withColumn("_fields", F.split(_restore_commas(F.concat(no_street, rest)), ","))
+        .withColumn("state", state)
+        .withColumn("_fields", F.nvl2(F.col("state"), F.slice(fields, 1, count - 1), fields))
+    )
+
+
+def _split_street_and_city(rows: DataFrame) -> DataFrame:
+    fields, first, city = F.col("_fields"), F.col("_first"), F.col("city")
+
+    def meaningful(index: Column | int, unless: str) -> Column:
+        field = F.get(fields, index)
+        return F.when(~field.isin("", *PLACEHOLDERS) & ~field.rlike(unless), field)
+
+    last = F.size(fields) - 1
+    start, end = F.isnotnull(first).cast("int"), last + F.isnull(city).cast("int")
+    left_over = F.array_remove(F.slice(fields, start + 1, end - start), "")
+    return rows.withColumns(
+        {"_first": meaningful(0, _BOX_WORDS), "city": F.when(last > 0, meaningful(last, r"\d"))}
+    ).withColumns(
+        {
+            "house_number": _found(first, _HOUSE_NUMBER),
+            "street": F.regexp_replace(first, _HOUSE_NUMBER, ""),
+            "unparsed": _blank_as_null(F.concat_ws(", ", left_over)),
+        }
     )
 
 
@@ -187,14 +258,19 @@ def _tidy(text: Column) -> Column:
 
 
 def _restore_commas(text: Column) -> Column:
-    """Separate ``12 OAK ST ALTON TN``: the street ends with its suffix, the state stands last."""
-    street = rf"^(?=[^,]*+$)(\d\S* .+? {_SUFFIX}(?: {_SUFFIX})*+(?: {_DIRECTION})?+) "
+    """Separate ``12 OAK ST ALTON TN`` after the suffix or route number and before the state."""
+    ending = rf"{_SUFFIX}(?: {_SUFFIX})*+(?: \d+[A-Z]?\b)?+(?: {_DIRECTION})?+"
+    street = rf"^(?=[^,]*+$)(\d\S* .+? {ending}) "
     return F.regexp_replace(F.regexp_replace(text, street, "$1,"), ",([^,]+) ([A-Z]{2})$", ",$1,$2")
 
 
+def _looked_up(word: Column, table: Mapping[str, str]) -> Column:
+    entries = ",".join(f"{key}:{value}" for key, value in table.items())
+    return F.try_element_at(F.str_to_map(F.lit(entries)), word)
+
+
 def _abbreviated(word: Column, abbreviations: Mapping[str, str]) -> Column:
-    short = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
-    return F.coalesce(F.try_element_at(short, word), word)
+    return F.coalesce(_looked_up(word, abbreviations), word)
 
 
 def _standard_street(street: Column) -> Column:
@@ -214,6 +290,7 @@ def _standard_street(street: Column) -> Column:
 
 
 def _standard_unit(unit: Column) -> Column:
-    unmarked = F.regexp_replace(unit, rf"(\b{_any_of(UNIT_KINDS)}) #", "$1 ")
+    numbered = F.regexp_replace(unit, _ORDINAL_FLOOR, "FLOOR $1")
+    unmarked = F.regexp_replace(numbered, rf"(\b{_any_of(UNIT_KINDS)}) #", "$1 ")
     words = F.split(F.regexp_replace(unmarked, "# ?", "UNIT "), " ")
     return F.array_join(F.transform(words, lambda word: _abbreviated(word, UNIT_KINDS)), " ")

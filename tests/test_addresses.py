@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tallyhouse import schemas
 from tallyhouse.housing import addresses, queries
 from tests.support import assert_rows, frame
@@ -25,7 +27,20 @@ PARSED = {
     "P.O. Box 42559": {"po_box": "42559"},
     "PO BOX 9, ALTON, TN": ALTON | {"po_box": "9"},
     "PO BOX 9, ALTON TN": ALTON | {"po_box": "9"},
-    "PO BOX ": {},
+    "PO BOX ": {"unparsed": "PO BOX"},
+    "12 OAK ST, ALTON, TENNESSEE": OAK | ALTON,
+    "12 OAK ST, ALTON, TN, USA": OAK | ALTON | {"country": "USA"},
+    "12 OAK ST, ALTON 37201": OAK | {"city": "ALTON", "postal_code": "37201"},
+    "12 OAK ST, NEW YORK": OAK | {"city": "NEW YORK"},
+    "12 OAK ST, FL 33101": OAK | {"state": "FL", "postal_code": "33101"},
+    "12 OLD HWY 96": OAK | {"street": "OLD HWY 96"},
+    "12 GREEN COVE LOOP": OAK | {"street": "GREEN COVE LOOP"},
+    "12 OAK ST, 2ND FLOOR": OAK | {"unit": "FLR 2"},
+    "12 OAK ST, FL 2, ALTON": OAK | {"unit": "FLR 2", "city": "ALTON"},
+    "12 OAK ST, BY THE MILL, ALTON, TN": OAK | ALTON | {"unparsed": "BY THE MILL"},
+    "12 OAK ST, GATE 4": OAK | {"unparsed": "GATE 4"},
+    "n/a": {"unparsed": "N/A"},
+    "\\N": {"unparsed": "\\N"},
     "12 BOX ELDER ROAD": OAK | {"street": "BOX ELDER RD"},
     "12 NORTH COURT": OAK | {"street": "NORTH CT"},
     "12 North Court Avenue West, Front Royal": OAK
@@ -38,11 +53,30 @@ PARSED = {
 
 def test_parts_of_hand_written_addresses(spark):
     parsed = addresses.parse_addresses(frame(spark, "address string", zip(PARSED)), "address")
-    found = {
-        row.address: {part: row[part] for part in addresses.PARTS if row[part] is not None}
-        for row in parsed.collect()
-    }
-    assert found == PARSED
+    rows, parts = parsed.collect(), (*addresses.PARTS, "unparsed")
+    assert {row.address: {p: row[p] for p in parts if row[p] is not None} for row in rows} == PARSED
+    statuses = {row.address: row.status for row in rows}
+    examples = ("PO BOX 9, ALTON TN", "12 OAK ST, GATE 4", "n/a")
+    assert [statuses[address] for address in examples] == ["parsed", "partial", "no_address"]
+
+
+def test_no_word_of_an_address_vanishes(spark):
+    chance = random.Random(3)
+    pieces = "12|7B|OAK|MILL|ST|RD|N|APT 4|REAR|PO BOX 9|PO BOX 31|C/O ANN|TN|37201|USA|N/A".split(
+        "|"
+    )
+    written = [
+        "".join(
+            piece + chance.choice([" ", ", "])
+            for piece in chance.sample(pieces, chance.randint(1, 7))
+        )
+        for _ in range(1_500)
+    ]
+    for row in addresses.parse_addresses(
+        frame(spark, "address string", zip(written)), "address"
+    ).collect():
+        kept = " ".join(row[part] or "" for part in (*addresses.PARTS, "unparsed")) + " PO BOX C/O"
+        assert set(row.address.replace(",", " ").split()) <= set(kept.replace(",", " ").split())
 
 
 def test_parts_survive_any_way_of_writing_them(spark):
@@ -89,4 +123,7 @@ def test_standard_form_parses_to_the_same_parts(spark, sample_dir):
     again = addresses.parse_addresses(standard.select("standard_address"), "standard_address")
     parts = [part for part in addresses.PARTS if part != "care_of"]
     assert_rows(again.select(parts), standard.select(parts))
-    assert standard.where("street IS NULL AND po_box IS NULL").count() <= 0.001 * standard.count()
+    unread = standard.where("status = 'no_address'").where(
+        ~F.upper("address").isin(*addresses.PLACEHOLDERS)
+    )
+    assert unread.count() <= 0.001 * standard.count()
