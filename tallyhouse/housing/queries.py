@@ -128,6 +128,11 @@ def sales_by_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sales_by_parcel(_staging(spark, data_dir))
 
 
+def sales_by_parcel_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's sales as text, in several numbered parts where they are too many for one."""
+    return market.sales_by_parcel(_staging(spark, data_dir), in_parts=True)
+
+
 def city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, value and median price of sales per city and year."""
     return market.city_prices(_staging(spark, data_dir))

@@ -135,9 +135,8 @@ def with_total_to_date(
 
 
 def sort_with_ties_spread(rows: DataFrame, order: Order) -> DataFrame:
-    """``orderBy``, except that rows which tie need not all be sorted by the same task."""
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.orderBy(*order, "_origin").drop("_origin")
+    """``orderBy``, with ties broken by a hash so that many tasks can share their sorting."""
+    return rows.orderBy(*order, F.xxhash64(*rows.columns))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -28,8 +28,8 @@ def _rounded_percent(part: str, whole: str, places: int) -> str:
     return f"CAST(round({digits}, -1) AS DOUBLE) / {scale}"
 
 
-# The last key lets many tasks share the sorting of one much repeated day.
-_BY_DAY = "location, date, spark_partition_id()"
+# The last key lets many tasks share the sorting of a day with very many different reports.
+_BY_DAY = "location, date, xxhash64(population, total_cases)"
 
 # The names by which the dashboard reads its views, and their queries.
 VIEWS = {

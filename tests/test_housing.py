@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.housing import cleaning, quality, tables
+from tallyhouse.housing import cleaning, market, quality, queries, tables
 from tallyhouse.operators.cleaning import first_per_key, normalize_nulls, reshape
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.tables import Namespace
@@ -131,3 +131,37 @@ def test_cleaning_in_place_survives_a_stop(namespace, staging, step):
         tables.clean_in_place(namespace, "sales")
     tables.clean_in_place(namespace, "sales")
     assert_rows(tables.clean_in_place(namespace, "sales"), cleaning.clean(staging))
+
+
+@pytest.fixture
+def deeds(spark):
+    names = ["parcelid", "legalreference", "saledate", "saleprice", "totalvalue", "ownername"]
+    rows = [
+        ("A", "L1", "May 7, 2015", "400", "10", "Ann"),
+        ("B", "L1", "May 7, 2015", "400", "30", "Ann"),
+        ("B", "L2", "May 7, 2016", "$900", "30", "bo  lee"),
+        ("C", "L2", "May 7, 2016", "900", "", "Bo Lee"),
+        ("D", "L3", "May 7, 2017", "50", "5", "ANN"),
+    ]
+    return frame(spark, schemas.HOUSING_STAGING, [dict(zip(names, row)) for row in rows])
+
+
+def test_joint_price_is_shared_by_assessment_or_else_equally(deeds):
+    shares = market.deed_prices(deeds).select("legalreference", "parcelid", "allocated_price")
+    assert_rows(
+        shares, [("L1", "A", 100.0), ("L1", "B", 300.0), ("L2", "B", 450.0), ("L2", "C", 450.0)]
+    )
+
+
+def test_parcels_count_for_their_latest_buyer(deeds):
+    holdings = market.owner_holdings(deeds)
+    assert_rows(holdings, [("ANN", 2, 15, date(2017, 5, 7)), ("BO LEE", 2, 30, date(2016, 5, 7))])
+
+
+def test_parts_of_a_parcels_sales_join_up_to_the_whole(spark, at_scale, odd_dir):
+    parts = {}
+    for row in queries.sales_by_parcel_in_parts(spark, odd_dir).orderBy("part").collect():
+        parts.setdefault(row.parcelid, []).extend(filter(None, [row.sales]))
+    assert max(map(len, parts.values())) > 1
+    joined = [(parcel, ", ".join(texts) or None) for parcel, texts in parts.items()]
+    assert_rows(queries.sales_by_parcel(spark, odd_dir), joined)

@@ -6,6 +6,8 @@ import pytest
 
 from tallyhouse.housing import queries as housing
 from tallyhouse.panel import queries as panel
+from tallyhouse.panel.views import publish_views
+from tallyhouse.sources.datasets import LAYOUTS
 from tests.support import plan_of, settings
 
 # The most shuffles that each job may take when nothing is small enough to broadcast.
@@ -53,3 +55,18 @@ def test_location_filter_and_columns_reach_the_scan(spark, sample_dir):
 def test_dose_coverage_reads_seven_of_the_panels_columns(spark, sample_dir):
     scans = re.findall("ReadSchema: (.*)", plan_of(panel.dose_coverage(spark, sample_dir)))
     assert sorted(scan.count(":") for scan in scans) == [3, 4]
+
+
+@pytest.mark.parametrize("view", ["india_death_percent", "india_infected_percent"])
+def test_date_filter_passes_through_a_sorted_view(spark, namespace, sample_dir, view):
+    for table in ("daily_deaths", "daily_vaccinations"):
+        namespace.create(table, LAYOUTS[table])
+    publish_views(namespace)
+    for rows in (namespace.read(view), panel.death_percent(spark, sample_dir)):
+        plan = plan_of(rows.where("date > TIMESTAMP_NTZ '2021-01-01'"))
+        assert re.search(r"PushedFilters: .*GreaterThan\(date", plan)
+
+
+def test_only_records_with_a_repeated_key_are_sorted_for_duplicates(spark, sample_dir):
+    plan = plan_of(housing.find_duplicates(spark, sample_dir)).split("\n\n")[0]
+    assert re.search("Window.*Exchange.*LeftSemi", plan, re.DOTALL) and "LeftAnti" not in plan
