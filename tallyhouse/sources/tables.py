@@ -20,6 +20,7 @@ from tallyhouse.functions.quoting import sql_name, sql_text
 from tallyhouse.sources import folders
 
 BATCH_ID = "batch_id"
+BATCH = StructField(BATCH_ID, LongType())
 
 _SUCCESSOR_SUFFIX = "__next"
 
@@ -104,7 +105,7 @@ class Namespace:
 
     def create_batched(self, table: str, schema: StructType) -> None:
         """Create an empty table that grows by numbered batches, unless it exists."""
-        self.create(table, StructType([*schema, StructField(BATCH_ID, LongType())]), BATCH_ID)
+        self.create(table, StructType([*schema, BATCH]), BATCH_ID)
 
     def create_view(self, view: str, query: str) -> None:
         """Store a query under a name, in place of any earlier one."""
@@ -132,13 +133,18 @@ class Namespace:
         rows.write.parquet(version, partitionBy=partition_by)
         return version
 
-    def adopt(self, table: str, schema: StructType, folder: str, batch_id: int | None) -> None:
-        """Make a staged folder the table's content or, with a ``batch_id``, one of its batches."""
+    def adopt(self, table: str, schema: StructType, folder: str) -> None:
+        """Make a staged folder the whole content of the table."""
         folders.make_folder(self.spark, folder)
-        if batch_id is None:
-            self._publish(table, schema, folder)
-        else:
-            self._publish_batch(table, schema, folder, batch_id)
+        self._publish(table, schema, folder)
+
+    def adopt_partition(
+        self, table: str, schema: StructType, folder: str, column: StructField, value: int | str
+    ) -> None:
+        """Make a staged folder the rows that have one value in the table's partition column."""
+        folders.make_folder(self.spark, folder)
+        self.create(table, StructType([*schema, column]), column.name)
+        self._point_partitions(table, column.name, {str(value): folder})
 
     def next_batch_id(self, table: str) -> int:
         """The number after that of the last batch that holds rows; 0 if there is none."""
@@ -146,7 +152,7 @@ class Namespace:
 
     def save_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch. Saving a number again replaces it, so a retry doubles nothing."""
-        self._publish_batch(table, rows.schema, self.stage(table, rows), batch_id)
+        self.adopt_partition(table, rows.schema, self.stage(table, rows), BATCH, batch_id)
 
     def save_apart(
         self, rows: DataFrame, condition: Column, matching: Target, others: Target
@@ -156,7 +162,7 @@ class Namespace:
         version = self.stage(matching.table, sides, "_side")
         for side, target in enumerate([others, matching]):
             schema = StructType([rows.schema[name] for name in target.columns])
-            self.adopt(target.table, schema, f"{version}/_side={side}", batch_id=None)
+            self.adopt(target.table, schema, f"{version}/_side={side}")
 
     def save_partitions(
         self, table: str, rows: DataFrame, column: str, covering: Iterable[int | str] = ()
@@ -255,10 +261,6 @@ class Namespace:
             self._rename(successor, table)
         return is_waiting
 
-    def _publish_batch(self, table: str, schema: StructType, folder: str, batch_id: int) -> None:
-        self.create_batched(table, schema)
-        self._point_partitions(table, BATCH_ID, {str(batch_id): folder})
-
     def _point_partitions(self, table: str, column: str, places: dict[str, str]) -> None:
         if not places:
             return

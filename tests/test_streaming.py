@@ -176,7 +176,7 @@ def test_strictly_watched_folder_takes_only_faultless_files(namespace, tmp_path)
 def test_watched_folder_loads_each_file_once(namespace, tmp_path):
     feed = Feed("counts", schemas.declare(count=schemas.COUNT))
     write_lines(tmp_path / "a.csv", "7", "1", "one", "1")
-    with stop_at(Namespace, "_publish_batch", call=2):
+    with stop_at(Namespace, "adopt_partition", call=2):
         watch_folder(namespace, feed, str(tmp_path)).awaitTermination()
     watch_folder(namespace, feed, str(tmp_path)).awaitTermination()
 
