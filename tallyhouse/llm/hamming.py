@@ -18,7 +18,7 @@ from tallyhouse.sources.folders import Scratch
 
 # A bucket is crowded beyond this many residents plus this multiple of what chance would give it.
 _CROWD, _CROWD_OVER_CHANCE = 32, 4
-_RESIDENTS_PER_LANE = 2_000
+_RESIDENTS_PER_LANE = 250
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ def link_close(
     The result is that of :func:`~tallyhouse.llm.graph.find_roots` over all links.
     """
     residents = items.select("node", "fingerprint", F.explode(buckets.homes).alias("bucket"))
-    size = F.col("count")
-    lanes = F.least(F.ceil(size / _RESIDENTS_PER_LANE), F.lit(shuffle_partitions(items.sparkSession)))
+    size, tasks = F.col("count"), shuffle_partitions(items.sparkSession)
+    lanes = F.least(F.ceil(size / _RESIDENTS_PER_LANE), F.lit(tasks))
     crowded = scratch.keep(
         residents.groupBy("bucket")
         .count()
@@ -101,20 +101,21 @@ def _across_groups(items: DataFrame, leaders: DataFrame, buckets: Buckets) -> Da
     Residents are dealt over the lanes from 0 up, where the other groups visit them. Visitors of the
     leading group are dealt over the lanes below 0, where only the other groups reside.
     """
-    lanes = F.coalesce("lanes", F.lit(1))
-    leads = F.col("group").eqNullSafe(F.col("leader"))
-    own = F.pmod(F.xxhash64("node"), lanes)
+    lanes, own = F.col("lanes"), F.pmod(F.xxhash64("node"), "lanes")
 
     def seated(numbers: Column, if_leading: Column, otherwise: Column) -> DataFrame:
+        leads = F.col("group") == F.col("leader")
+        taken = F.when(lanes.isNull(), F.lit([0])).when(leads, if_leading).otherwise(otherwise)
         return (
             items.withColumn("bucket", F.explode(numbers))
             .join(leaders, "bucket", "left")
-            .withColumn("lane", F.explode(F.when(leads, if_leading).otherwise(otherwise)))
+            .withColumn("lane", F.explode(taken))
             .select(F.xxhash64("bucket", "lane").alias("seat"), "node", "fingerprint", "group")
         )
 
-    residents = seated(buckets.homes, F.array(own), F.array_append(F.sequence(-lanes, F.lit(-1)), own))
-    visitors = seated(buckets.visits, F.array(own - lanes), F.sequence(F.lit(0), lanes - 1))
+    below_zero, from_zero = F.sequence(-lanes, F.lit(-1)), F.sequence(F.lit(0), lanes - 1)
+    residents = seated(buckets.homes, F.array(own), F.array_append(below_zero, own))
+    visitors = seated(buckets.visits, F.array(own - lanes), from_zero)
     return (
         visitors.toDF("seat", "a", "a_print", "a_group")
         .join(residents.toDF("seat", "b", "b_print", "b_group").hint("merge"), "seat")
