@@ -4,11 +4,15 @@ A line is normalised to its lower-case runs of letters and digits. Two lines are
 SimHashes of their sets of words are close and their edit similarity is high. Of each connected
 group, only the first occurrence in the corpus stays.
 
+Words vote in a SimHash by their length in bytes. That follows edit distance more closely, and keeps
+the short words that all lines have from pulling their fingerprints into the same few buckets.
+
 Lines travel as hashes. Their text is fetched again only where a close pair has to be verified.
 """
 
 import math
-from functools import partial, reduce
+from decimal import Decimal
+from functools import partial
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +23,6 @@ from tallyhouse.llm.hamming import Buckets, link_close
 from tallyhouse.sources.folders import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_SIGN_BIT = -(2**63)
 
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 100
@@ -57,14 +60,19 @@ def remove_repeated_lines(
     return _rewritten(joined, text_column, numbers).drop(document, numbers)
 
 
-def simhash(features: Column) -> Column:
-    """The bits that are set in over half the 64-bit hashes of an array's elements."""
-    hashes, count = F.transform(features, lambda feature: F.xxhash64(feature)), F.size(features)
-    return (
-        F.when(count < 2**8, _majority(hashes, count, 8))
-        .when(count < 2**16, _majority(hashes, count, 16))
-        .otherwise(_majority(hashes, count, 32))
-    )
+def simhash(hashes: Column, weights: Column) -> Column:
+    """An aggregate: the bits that are set in 64-bit hashes of over half a group's weight.
+
+    Each sum weighs two bits at once, one in either half of a long.
+    """
+    bits, half = [], F.shiftright(F.sum(weights), 1)
+    for low in range(32):
+        both = F.sum(F.shiftrightunsigned(hashes, low).bitwiseAND(2**32 + 1) * weights)
+        for bit, votes in ((low, both.bitwiseAND(2**32 - 1)), (low + 32, F.shiftright(both, 32))):
+            bits.append(F.shiftleft((votes > half).cast("long"), bit))
+    while len(bits) > 1:
+        bits = [one.bitwiseOR(other) for one, other in zip(bits[::2], bits[1::2])]
+    return bits[0]
 
 
 def pigeonhole_buckets(max_distance: int, count: int) -> Buckets:
@@ -106,8 +114,9 @@ def within_edit_distance(pairs: DataFrame, min_similarity: float) -> DataFrame:
     exact = F.call_function("levenshtein", *[F.array_join(words, " ") for words in rest], allowed)
     is_similar = (F.abs(lengths[0] - lengths[1]) <= allowed) & ((bound <= allowed) | (exact >= 0))
     unshared = F.least(F.size(a), F.size(b)) - head
+    edits = F.greatest(*lengths) * F.lit(1 - Decimal(str(min_similarity)))
     return (
-        pairs.withColumn("allowed", (F.greatest(*lengths) * (1 - min_similarity) + 1e-6).cast("int"))
+        pairs.withColumn("allowed", edits.cast("int"))
         .withColumn("head", _equal_at_start(a, b))
         .withColumn("tail", F.least(_equal_at_start(F.reverse(a), F.reverse(b)), unshared))
         # A filter would be pushed below these columns and compute them anew for every use.
@@ -131,44 +140,20 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _majority(hashes: Column, count: Column, width: int) -> Column:
-    """Count all 64 bits in ``width`` sums, each packing counters of ``width`` bits.
-
-    A counter starts so that its top bit turns on with the vote that makes a majority. The sums are
-    shifted by the sign bit, which lets them use all 64 bits without overflowing.
-    """
-    ones = sum(1 << bit for bit in range(0, 64, width))
-    start = (2 ** (width - 1) - 1 - F.shiftright(count, 1)) * F.lit(ones) + F.lit(_SIGN_BIT)
-
-    def spread(bits: Column, shift: int) -> Column:
-        return F.shiftrightunsigned(bits, shift).bitwiseAND(ones)
-
-    def packed(sums: list[Column]) -> Column:
-        return F.struct(*[value.alias(str(shift)) for shift, value in enumerate(sums)])
-
-    def top_bits(sums: Column) -> Column:
-        tops = [spread(sums[str(at)].bitwiseXOR(_SIGN_BIT), width - 1) for at in range(width)]
-        return reduce(lambda x, y: x.bitwiseOR(y), map(F.shiftleft, tops, range(width)))
-
-    return F.aggregate(
-        hashes,
-        packed([start] * width),
-        lambda sums, bits: packed([sums[str(at)] + spread(bits, at) for at in range(width)]),
-        top_bits,
-    )
-
-
 def _distinct_lines(corpus: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with its ``fingerprint`` and ``first`` occurrence."""
-    words = F.col("words")
+    occurrence = ["id", "checksum", "number", "line_hash"]
+    place = F.struct(F.struct("id", "checksum").alias("document"), "number")
     return (
-        corpus.select("document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(_WORD))
-        .select(F.struct("document", "number").alias("place"), _words(F.col("line")).alias("words"))
-        .select("place", F.xxhash64(words).alias("checksum"), F.array_distinct(words).alias("words"))
-        .select("place", "checksum", simhash(words).alias("fingerprint"))
-        .groupBy("checksum", "fingerprint")
-        .agg(F.min("place").alias("first"))
+        corpus.select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .withColumn("words", _words(F.col("line")))
+        .withColumn("line_hash", F.xxhash64("words"))
+        .select(*occurrence, F.explode(F.array_distinct("words")).alias("word"))
+        .select(*occurrence, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("size"))
+        .groupBy(occurrence)
+        .agg(simhash(F.col("hash"), F.col("size")).alias("fingerprint"))
+        .groupBy("line_hash", "fingerprint")
+        .agg(F.min(place).alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
     )
 
@@ -208,7 +193,8 @@ def _staying_lines(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> Data
     grouped = scratch.keep(lines.join(members, "node", "left").select("first", "root"))
     alone = grouped.where(F.isnull("root")).select("first")
     heads = grouped.where(F.isnotnull("root")).groupBy("root").agg(F.min("first")).drop("root")
-    return alone.union(heads).groupBy("first.document").agg(F.collect_list("first.number").alias("n"))
+    numbers = F.collect_list("first.number").alias("numbers")
+    return alone.union(heads).groupBy("first.document").agg(numbers)
 
 
 def _rewritten(docs: DataFrame, text_column: str, staying: str) -> DataFrame:

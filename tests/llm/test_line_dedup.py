@@ -17,7 +17,8 @@ def normalised(line):
 
 
 def fingerprint(words):
-    return corpus.majority([xxh64_intdigest(word.encode(), 42) for word in words])
+    encoded = [word.encode() for word in words]
+    return corpus.majority([xxh64_intdigest(word, 42) for word in encoded for _ in word])
 
 
 def edit_distance(one, other):
@@ -53,15 +54,26 @@ def test_result_equals_comparing_all_pairs(spark):
     chance = random.Random(1)
     common, other = corpus.prose(chance, 60), corpus.prose(chance, 40)
     lines = [corpus.edited(chance, common) for _ in range(150)]
-    lines += [corpus.edited(chance, other) for _ in range(10)] + [corpus.prose(chance, 8) for _ in range(40)]
+    lines += [
+        corpus.edited(chance, other) for _ in range(10)
+    ] + [corpus.prose(chance, 8) for _ in range(40)]
     # The same words in another order have the same fingerprint, but are no near copy.
-    lines += [common, " ".join(reversed(common.split())), "Accept cookies!", "ACCEPT  cookies", "---", ""] * 3
+    lines += [
+        common,
+        " ".join(reversed(common.split())),
+        "Accept cookies!",
+        "ACCEPT  cookies",
+        "---",
+        "",
+    ] * 3
     chance.shuffle(lines)
     texts = ["\n".join(lines[start::40]) for start in range(40)]
     rows = corpus.odd_rows([*texts, texts[3], "again\n" * 30_000])
     expected = remaining_lines(rows)
 
-    docs = corpus.documents(spark, rows).withColumns({"before": F.col("text"), "n_lines": F.lit("x")})
+    docs = corpus.documents(spark, rows).withColumns(
+        {"before": F.col("text"), "n_lines": F.lit("x")}
+    )
     found = corpus.collected(remove_repeated_lines(docs))
     assert_rows([(row.doc_id, row.before) for row in found], rows)
     for row in found:
@@ -71,11 +83,13 @@ def test_result_equals_comparing_all_pairs(spark):
     assert sum(len(expected[row]) for row in rows[:40]) < len(set(map(normalised, lines))) - 100
 
 
-def test_fingerprints_at_the_limits_of_each_counter_width(spark):
-    lists = [[str(n) for n in range(size)] for size in (0, 1, 2, 254, 255, 256)]
+def test_fingerprints_of_ties_and_of_long_lines(spark):
+    lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
-    for words, found in frame(spark, "w array<string>", zip(lists)).select("w", simhash(F.col("w"))).collect():
-        assert found % 2**64 == fingerprint(set(words))
+    words = frame(spark, "n int, word string", [(n, w) for n, own in enumerate(lists) for w in own])
+    prints = words.groupBy("n").agg(simhash(F.xxhash64("word"), F.length("word")))
+    for number, found in prints.collect():
+        assert found % 2**64 == fingerprint(set(lists[number]))
 
 
 def test_shortcuts_agree_with_the_full_edit_distance(spark):
