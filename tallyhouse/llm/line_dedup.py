@@ -27,6 +27,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 100
 
+# The most rows, of two longs each, that the bitmap of wanted documents can have.
+_BITMAP_WORDS = 2**20
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -174,7 +177,8 @@ def _similar_pairs(
         "wanted", lambda at: F.struct(at["node"], F.get("lines", at["number"]).alias("line"))
     )
     texts = scratch.keep(
-        corpus.join(wanted, "document")
+        _maybe_among(corpus, wanted)
+        .join(wanted, "document")
         .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(picked))
         .distinct()
@@ -187,6 +191,15 @@ def _similar_pairs(
     return within_edit_distance(compared, min_similarity).select("a", "b")
 
 
+def _maybe_among(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare the shuffle those documents that a bitmap of fixed size shows to be unwanted."""
+    word = F.pmod(F.shiftright("document.checksum", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(document.checksum & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return corpus.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _staying_lines(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, the numbers of the lines that come first in their groups."""
     members = roots.union(roots.select("root", "root").distinct())
