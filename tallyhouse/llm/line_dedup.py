@@ -106,37 +106,50 @@ def pigeonhole_buckets(max_distance: int, count: int) -> Buckets:
 def within_edit_distance(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The rows whose arrays ``a_words`` and ``b_words``, joined by spaces, are similar enough.
 
-    Equal words at either end cost no edit and are cut off. Comparing the rest word by word gives
-    an upper bound that settles most pairs; the others get the full, quadratic comparison.
+    Deleting and inserting all but some common words is one way to edit, and so bounds the distance.
+    That settles most pairs; the others get the full, quadratic comparison.
     """
-    a, b = F.col("a_words"), F.col("b_words")
-    head, tail, allowed = F.col("head"), F.col("tail"), F.col("allowed")
-    lengths = [F.length(F.array_join(words, " ")) for words in (a, b)]
-    rest = [F.slice(words, head + 1, F.size(words) - head - tail) for words in (a, b)]
-    bound = F.aggregate(F.zip_with(*rest, _cost_of_retyping), F.lit(0), lambda x, y: x + y)
-    exact = F.call_function("levenshtein", *[F.array_join(words, " ") for words in rest], allowed)
-    is_similar = (F.abs(lengths[0] - lengths[1]) <= allowed) & ((bound <= allowed) | (exact >= 0))
-    unshared = F.least(F.size(a), F.size(b)) - head
-    edits = F.greatest(*lengths) * F.lit(1 - Decimal(str(min_similarity)))
+    a, b, allowed = F.col("a_words"), F.col("b_words"), F.col("allowed")
+    texts = [F.array_join(words, " ") for words in (a, b)]
+    one, other = map(F.length, texts)
+    bound = one + other + 2 - 2 * _common_length(a, b, F.col("b_phrases"))
+    exact = F.call_function("levenshtein", *texts, allowed)
+    is_similar = (F.abs(one - other) <= allowed) & ((bound <= allowed) | (exact >= 0))
+    edits = F.greatest(one, other) * F.lit(1 - Decimal(str(min_similarity)))
     return (
         pairs.withColumn("allowed", edits.cast("int"))
-        .withColumn("head", _equal_at_start(a, b))
-        .withColumn("tail", F.least(_equal_at_start(F.reverse(a), F.reverse(b)), unshared))
+        .withColumn("b_phrases", F.transform(b, lambda _, at: _phrase(b, at)))
         # A filter would be pushed below these columns and compute them anew for every use.
         .withColumn("similar", F.explode(F.when(is_similar, F.array(F.lit(True)))))
         .select(*pairs.columns)
     )
 
 
-def _cost_of_retyping(one: Column, other: Column) -> Column:
-    """A word without a partner also costs its space."""
-    longer = F.greatest(F.length(one), F.length(other))
-    return F.when(one == other, 0).when(one != other, longer).otherwise(longer + 1)
+def _common_length(a: Column, b: Column, b_phrases: Column) -> Column:
+    """The characters in a common subsequence of words, counting a space after each.
+
+    Words are matched greedily. After a difference, the next phrase of ``a`` is sought in ``b``.
+    """
+
+    def progress(cursor: Column, length: Column) -> Column:
+        return F.struct(cursor.cast("int").alias("cursor"), length.alias("length"))
+
+    def step(state: Column, at: Column) -> Column:
+        word, cursor = F.get(a, at), state["cursor"]
+        ahead = F.array_position(F.slice(b_phrases, cursor + 1, F.size(b)), _phrase(a, at))
+        longer = state["length"] + F.length(word) + 1
+        return (
+            F.when(F.get(b, cursor) == word, progress(cursor + 1, longer))
+            .when(ahead > 0, progress(cursor + ahead, longer))
+            .otherwise(state)
+        )
+
+    places = F.sequence(F.lit(0), F.size(a) - 1)
+    return F.aggregate(places, progress(F.lit(0), F.lit(0)), step)["length"]
 
 
-def _equal_at_start(a: Column, b: Column) -> Column:
-    same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+def _phrase(words: Column, at: Column) -> Column:
+    return F.concat_ws(" ", *[F.get(words, at + step) for step in range(3)])
 
 
 def _words(line: Column) -> Column:
