@@ -15,7 +15,7 @@ from decimal import Decimal
 from functools import partial
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, free_name, text_or_empty
@@ -24,6 +24,9 @@ from tallyhouse.sources.folders import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The lowest bit of each half of a long.
+_BOTH_HALVES = 2**32 + 1
+
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 100
 
@@ -63,19 +66,29 @@ def remove_repeated_lines(
     return _rewritten(joined, text_column, numbers).drop(document, numbers)
 
 
-def simhash(hashes: Column, weights: Column) -> Column:
-    """An aggregate: the bits that are set in 64-bit hashes of over half a group's weight.
+def simhash(groups: GroupedData, hashes: Column, weights: Column) -> DataFrame:
+    """Each group's ``fingerprint``: the bits set in 64-bit hashes of over half its weight.
 
-    Each sum weighs two bits at once, one in either half of a long.
+    Each sum weighs two bits at once, one in either half of a long. Both halves are topped up so
+    that a tie stays just below their bit 30, which then tells a majority. Comparing them one by one
+    would generate a method too long for the JVM to compile.
     """
-    bits, half = [], F.shiftright(F.sum(weights), 1)
-    for low in range(32):
-        both = F.sum(F.shiftrightunsigned(hashes, low).bitwiseAND(2**32 + 1) * weights)
-        for bit, votes in ((low, both.bitwiseAND(2**32 - 1)), (low + 32, F.shiftright(both, 32))):
-            bits.append(F.shiftleft((votes > half).cast("long"), bit))
+    sums = {
+        f"votes_{low}": F.sum(F.shiftright(hashes, low).bitwiseAND(_BOTH_HALVES) * weights)
+        for low in range(32)
+    }
+    top_up = (2**30 - 1 - F.shiftright(F.sum(weights), 1)) * _BOTH_HALVES
+    bits = [
+        F.shiftleft(F.shiftright(F.col(votes) + F.col("top_up"), 30).bitwiseAND(_BOTH_HALVES), low)
+        for low, votes in enumerate(sums)
+    ]
     while len(bits) > 1:
         bits = [one.bitwiseOR(other) for one, other in zip(bits[::2], bits[1::2])]
-    return bits[0]
+    return (
+        groups.agg(top_up.alias("top_up"), *[total.alias(name) for name, total in sums.items()])
+        .withColumn("fingerprint", bits[0])
+        .drop("top_up", *sums)
+    )
 
 
 def pigeonhole_buckets(max_distance: int, count: int) -> Buckets:
@@ -160,14 +173,15 @@ def _distinct_lines(corpus: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with its ``fingerprint`` and ``first`` occurrence."""
     occurrence = ["id", "checksum", "number", "line_hash"]
     place = F.struct(F.struct("id", "checksum").alias("document"), "number")
-    return (
+    words = (
         corpus.select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("words", _words(F.col("line")))
         .withColumn("line_hash", F.xxhash64("words"))
         .select(*occurrence, F.explode(F.array_distinct("words")).alias("word"))
         .select(*occurrence, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("size"))
-        .groupBy(occurrence)
-        .agg(simhash(F.col("hash"), F.col("size")).alias("fingerprint"))
+    )
+    return (
+        simhash(words.groupBy(occurrence), F.col("hash"), F.col("size"))
         .groupBy("line_hash", "fingerprint")
         .agg(F.min(place).alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.line_dedup import remove_repeated_lines, simhash, within_edit_distance
 from tests.llm import corpus
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def normalised(line):
@@ -87,11 +87,24 @@ def test_fingerprints_of_ties_and_of_long_lines(spark):
     lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
     words = frame(spark, "n int, word string", [(n, w) for n, own in enumerate(lists) for w in own])
-    prints = words.groupBy("n").agg(simhash(F.xxhash64("word"), F.length("word")))
+    prints = simhash(words.groupBy("n"), F.xxhash64("word"), F.length("word"))
     for number, found in prints.collect():
         assert found % 2**64 == fingerprint(set(lists[number]))
 
 
+def test_fingerprint_of_the_longest_possible_line(spark):
+    votes = frame(spark, "hash long, weight int", [(-2, 2**30), (2**40 + 1, 2**30 - 1)])
+    assert simhash(votes.groupBy(), F.col("hash"), F.col("weight")).first().fingerprint == -2
+
+
+def test_fingerprint_code_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        groups = spark.range(9).groupBy(F.col("id") % 2)
+        simhash(groups, F.xxhash64("id"), F.col("id")).explain("codegen")
+    sizes = regex.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) == 2 and max(map(int, sizes)) < 8_000
+
+
 def test_shortcuts_agree_with_the_full_edit_distance(spark):
     chance, words = random.Random(2), ["a", "ab", "abc", "bé", "abcdefgh"]
     pairs = []
