@@ -209,12 +209,9 @@ def _similar_pairs(
         .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(picked))
         .distinct()
+        .select("node", _words(F.col("line")).alias("words"))
     )
-    compared = (
-        pairs.join(texts.toDF("a", "a_line"), "a")
-        .join(texts.toDF("b", "b_line"), "b")
-        .select("a", "b", *[_words(F.col(f"{end}_line")).alias(f"{end}_words") for end in "ab"])
-    )
+    compared = pairs.join(texts.toDF("a", "a_words"), "a").join(texts.toDF("b", "b_words"), "b")
     return within_edit_distance(compared, min_similarity).select("a", "b")
 
 
