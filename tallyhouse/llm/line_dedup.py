@@ -1,17 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark functions alone.
 
-A line is normalised to its lower-case runs of letters and digits. Two lines are linked if the
-SimHashes of their sets of words are close and their edit similarity is high. Of each connected
-group, only the first occurrence in the corpus stays.
+A line is normalised to its lower-case runs of letters and digits. Two lines are linked if
+:mod:`~tallyhouse.llm.line_search` proposes them and their edit similarity is high. Of each
+connected group, only the first occurrence in the corpus stays.
 
-Words vote in a SimHash by their length in bytes. That follows edit distance more closely, and keeps
-the short words that all lines have from pulling their fingerprints into the same few buckets.
-
-Lines travel as hashes. Their text is fetched again only where a close pair has to be verified.
+Different lines are stored once and then travel as hashes. Their text is fetched again only where a
+pair has to be verified.
 """
 
 import math
-from decimal import Decimal
 from functools import partial
 from itertools import combinations, pairwise
 
@@ -19,7 +16,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, free_name, text_or_empty
-from tallyhouse.llm.hamming import Buckets, link_close
+from tallyhouse.llm.hamming import Buckets
+from tallyhouse.llm.line_search import allowed_edits, link_similar
 from tallyhouse.sources.folders import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -30,21 +28,19 @@ _BOTH_HALVES = 2**32 + 1
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 100
 
-# The most rows, of two longs each, that the bitmap of wanted documents can have.
-_BITMAP_WORDS = 2**20
-
 
 def remove_repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_distance: int = 3,
+    *,
     min_similarity: float = 0.8,
 ) -> DataFrame:
     """Take repeated lines out of each text, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. Linked lines have fingerprints at most ``max_distance`` bits apart,
-    and an edit distance of at most ``1 - min_similarity`` of the longer one, both as normalised.
+    Lines end at line feeds. Linked lines have an edit distance of at most ``1 - min_similarity`` of
+    the longer one, both as normalised. The search for them is sized for a similarity of 0.8 or
+    more, and can miss lines whose differences are scattered over most of their words.
     The first occurrence is that in the smallest id, nulls first, and there the earliest line.
     Lines without a letter or digit always stay.
 
@@ -56,9 +52,8 @@ def remove_repeated_lines(
     corpus = docs.select(key.alias("document"), text_or_empty(text_column).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.keep(_distinct_lines(corpus))
-        buckets = pigeonhole_buckets(max_distance, lines.count())
-        verify = partial(_similar_pairs, corpus, lines, min_similarity, scratch)
-        roots = link_close(lines.select("node", "fingerprint"), buckets, scratch, verify)
+        verify = partial(_similar_pairs, lines, min_similarity, scratch)
+        roots = link_similar(lines, min_similarity, scratch, verify)
         staying = materialize(_staying_lines(lines, roots, scratch))
 
     document, numbers = free_name(docs, "document"), free_name(docs, "staying")
@@ -128,9 +123,8 @@ def within_edit_distance(pairs: DataFrame, min_similarity: float) -> DataFrame:
     bound = one + other + 2 - 2 * _common_length(a, b, F.col("b_phrases"))
     exact = F.call_function("levenshtein", *texts, allowed)
     is_similar = (F.abs(one - other) <= allowed) & ((bound <= allowed) | (exact >= 0))
-    edits = F.greatest(one, other) * F.lit(1 - Decimal(str(min_similarity)))
     return (
-        pairs.withColumn("allowed", edits.cast("int"))
+        pairs.withColumn("allowed", allowed_edits(F.greatest(one, other), min_similarity))
         .withColumn("b_phrases", F.transform(b, lambda _, at: _phrase(b, at)))
         # A filter would be pushed below these columns and compute them anew for every use.
         .withColumn("similar", F.explode(F.when(is_similar, F.array(F.lit(True)))))
@@ -170,60 +164,32 @@ def _words(line: Column) -> Column:
 
 
 def _distinct_lines(corpus: DataFrame) -> DataFrame:
-    """One ``node`` per normalised line, with its ``fingerprint`` and ``first`` occurrence."""
-    occurrence = ["id", "checksum", "number", "line_hash"]
-    place = F.struct(F.struct("id", "checksum").alias("document"), "number")
-    words = (
-        corpus.select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumn("line_hash", F.xxhash64("words"))
-        .select(*occurrence, F.explode(F.array_distinct("words")).alias("word"))
-        .select(*occurrence, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("size"))
-    )
+    """One ``node`` per normalised ``line``, with its ``length`` and ``first`` occurrence."""
     return (
-        simhash(words.groupBy(occurrence), F.col("hash"), F.col("size"))
-        .groupBy("line_hash", "fingerprint")
-        .agg(F.min(place).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
+        corpus.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.col("line").rlike(_WORD))
+        .groupBy(F.array_join(_words(F.col("line")), " ").alias("line"))
+        .agg(F.min(F.struct("document", "number")).alias("first"))
+        .withColumns({"node": F.monotonically_increasing_id(), "length": F.length("line")})
     )
 
 
 def _similar_pairs(
-    corpus: DataFrame, lines: DataFrame, min_similarity: float, scratch: Scratch, pairs: DataFrame
+    lines: DataFrame, min_similarity: float, scratch: Scratch, pairs: DataFrame
 ) -> DataFrame:
     pairs = scratch.keep(pairs)
     if pairs.isEmpty():
         return pairs
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    wanted = scratch.keep(
-        lines.join(ends, "node", "left_semi")
-        .groupBy("first.document")
-        .agg(F.collect_list(F.struct("node", "first.number")).alias("wanted"))
-    )
-    picked = F.transform(
-        "wanted", lambda at: F.struct(at["node"], F.get("lines", at["number"]).alias("line"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = scratch.keep(lines.join(ends, "node", "left_semi").select("node", "line"))
+    compared = (
+        pairs.join(texts.toDF("a", "a_line"), "a")
+        .join(texts.toDF("b", "b_line"), "b")
+        .select("a", "b", *[F.split(f"{end}_line", " ").alias(f"{end}_words") for end in "ab"])
     )
-    texts = scratch.keep(
-        _maybe_among(corpus, wanted)
-        .join(wanted, "document")
-        .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(picked))
-        .distinct()
-        .select("node", _words(F.col("line")).alias("words"))
-    )
-    compared = pairs.join(texts.toDF("a", "a_words"), "a").join(texts.toDF("b", "b_words"), "b")
     return within_edit_distance(compared, min_similarity).select("a", "b")
 
 
-def _maybe_among(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare the shuffle those documents that a bitmap of fixed size shows to be unwanted."""
-    word = F.pmod(F.shiftright("document.checksum", 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(document.checksum & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return corpus.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _staying_lines(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, the numbers of the lines that come first in their groups."""
     members = roots.union(roots.select("root", "root").distinct())

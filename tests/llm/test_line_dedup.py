@@ -31,15 +31,13 @@ def edit_distance(one, other):
 
 
 def is_similar(one, other):
-    return 5 * edit_distance(one, other) <= max(len(one), len(other))
+    allowed = max(len(one), len(other)) // 5
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
 
 def remaining_lines(rows):
-    prints = {normalised(line) for _, text in rows for line in (text or "").split("\n")}
-    prints = {line: fingerprint(set(line.split())) for line in prints}
-    groups = corpus.groups_by_all_pairs(
-        prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(a, b)
-    )
+    lines = {normalised(line) for _, text in rows for line in (text or "").split("\n")}
+    groups = corpus.groups_by_all_pairs(lines, is_similar)
     seen, remaining = set(), {}
     for row in sorted(set(rows), key=lambda row: -1 if row[0] is None else row[0]):
         remaining[row] = []
@@ -57,7 +55,7 @@ def test_result_equals_comparing_all_pairs(spark):
     lines += [
         corpus.edited(chance, other) for _ in range(10)
     ] + [corpus.prose(chance, 8) for _ in range(40)]
-    # The same words in another order have the same fingerprint, but are no near copy.
+    # The same words in another order are no near copy.
     lines += [
         common,
         " ".join(reversed(common.split())),
@@ -83,6 +81,31 @@ def test_result_equals_comparing_all_pairs(spark):
     assert sum(len(expected[row]) for row in rows[:40]) < len(set(map(normalised, lines))) - 100
 
 
+def test_near_copies_of_any_length_go_by_edit_similarity_alone(spark):
+    chance, pairs = random.Random(3), []
+    for words in (1, 2, 3, 5, 10, 25, 60, 120):
+        for _ in range(15):
+            line = changed = corpus.prose(chance, words) + "ung"
+            for _ in range(1 + words // 8):
+                changed = corpus.edited(chance, changed)
+            pairs.append((line, changed))
+            # The typos are made up for the test.
+            line = corpus.prose(chance, words) + "ung"
+            typos = chance.sample(range(len(line)), 1 + len(line) // 25)
+            mistyped = ["0" if at in typos else letter for at, letter in enumerate(line)]
+            pairs.append((line, "".join(mistyped)))
+    # The longest addition allowed and one character more, across each change of method.
+    for length in (4, 8, 12, 48, 56, 120, 140):
+        for beyond in (0, 1):
+            line = corpus.prose(chance, length).replace(" ", "")
+            pairs.append((line[:length], line[: length + length // 4 + beyond]))
+
+    docs = corpus.documents(spark, enumerate(map("\n".join, pairs)))
+    expected = [(number, int(is_similar(*pair))) for number, pair in enumerate(pairs)]
+    assert sum(removed for _, removed in expected) == 193
+    assert_rows(remove_repeated_lines(docs).select("doc_id", "n_removed"), expected)
+
+
 def test_fingerprints_of_ties_and_of_long_lines(spark):
     lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
