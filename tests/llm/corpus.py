@@ -6,9 +6,11 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import line_dedup
 from tests.support import frame
 
 # Names that the operators use for working columns.
@@ -69,6 +71,18 @@ def collected(result: DataFrame) -> list:
     return rows
 
 
+def compared_pairs(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """From now on, gets the size of each batch of pairs whose lines are compared."""
+    batches, compare = [], line_dedup.within_edit_distance
+
+    def counted(pairs: DataFrame, min_similarity: float) -> DataFrame:
+        batches.append(pairs.count())
+        return compare(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "within_edit_distance", counted)
+    return batches
+
+
 def sample_texts(sample_dir: str, count: int) -> list[str]:
     """The first texts of the sample corpus."""
     return pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()[:count]
