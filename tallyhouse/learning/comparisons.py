@@ -14,23 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.match_model import CLOSE, DIFFERENT, EQUAL, FIELDS, MISSING
-from tallyhouse.operators.skew import join_many, lookup
+from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.skew import find_hot_keys, hot_among, join_many, lookup
 from tallyhouse.sources.folders import materialize
 
 _TERMS = ("date", "price", "owner")
 
+# The fields of each key, and which profiles seek partners under it. None stands for all.
+_Keys = Mapping[Sequence[str], Column | None]
+
 
 def training_pairs(profiles: DataFrame) -> DataFrame:
     """Each profile beside one other of its parcel, one of its street, deed and owner.
 
     That gives duplicates, resales, joint deeds and strangers, in at most five pairs per profile.
     """
-    blocks = {(name,): F.lit(True) for name in ("parcel", "street", "deed", "owner")}
-    members = _under_keys(profiles, blocks)
-    hubs = materialize(members.groupBy("key").agg(F.min("node").alias("partner")))
-    partnered = lookup(members, hubs, ["key"], "inner")
-    with_itself = partnered.withColumn("partner", F.explode(F.array("partner", "node")))
-    return _compared(with_itself, profiles)
+    # Nearly every profile travels here, so it goes by the first 60 bits of its name.
+    number = F.conv(F.substring("node", 1, 15), 16, 10).cast("long")
+    profiles = profiles.select(number.alias("node"), "shared", "unit", *FIELDS)
+    blocks = dict.fromkeys((name,) for name in ("parcel", "street", "deed", "owner"))
+    members = _under_keys(profiles, blocks).select("key", "node", "shared")
+    hubs = members.groupBy("key").agg(F.min("node").alias("partner"), F.count("*").alias("load"))
+    hubs = materialize(hubs.where(F.col("load") > 1))
+    hot = hot_among(hubs.withColumn("key", F.xxhash64("key")), ["key"])
+    accompanied, _ = sift(members.drop("shared"), hubs, "key")
+    partnered = lookup(accompanied, hubs.drop("load"), ["key"], "inner", hot).drop("key")
+    with_itself = members.where("shared").select("node", F.col("node").alias("partner"))
+    with_others = partnered.where(F.col("node") != F.col("partner"))
+    return _compared(with_others.unionByName(with_itself), profiles)
 
 
 def sale_candidates(profiles: DataFrame) -> DataFrame:
@@ -38,9 +49,10 @@ def sale_candidates(profiles: DataFrame) -> DataFrame:
 
     The first is the parcel id or, if either lacks that, the street or the assessment. The second
     is the deed, or date, price and owner together. If either lacks an id, two of these are enough.
+    Pairs that are ``apart`` are left out.
     """
     no_parcel, no_deed = F.isnull("parcel"), F.isnull("deed")
-    transactions = {("deed",): F.lit(True), _TERMS: F.lit(True)}
+    transactions = dict.fromkeys([("deed",), _TERMS])
     transactions |= dict.fromkeys(combinations(_TERMS, 2), no_deed)
     keys = {("parcel", *terms): is_needed for terms, is_needed in transactions.items()}
     for sign in ("street", "assessment"):
@@ -49,7 +61,7 @@ def sale_candidates(profiles: DataFrame) -> DataFrame:
 
 
 def property_candidates(profiles: DataFrame) -> DataFrame:
-    """All pairs on one street and number of which at least one lacks the parcel id."""
+    """All pairs on one street and number, not ``apart``, of which one or both lack a parcel id."""
     return _sharing_a_key(profiles, {("street",): F.isnull("parcel")})
 
 
@@ -60,36 +72,53 @@ def compare(pairs: DataFrame) -> DataFrame:
     Such pairs are marked ``apart``.
     """
     levels = {name: _agreement(name, F.col("a")[name], F.col("b")[name]) for name in FIELDS}
-    differs = [F.col("a")[name] != F.col("b")[name] for name in ("parcel", "unit")]
-    return pairs.withColumns(levels | {"apart": F.coalesce(differs[0] | differs[1], F.lit(False))})
+    return pairs.withColumns(levels | {"apart": _are_apart(F.col("a"), F.col("b"))})
+
+
+def _are_apart(one: Column, other: Column) -> Column:
+    differs = [one[name] != other[name] for name in ("parcel", "unit")]
+    return F.coalesce(differs[0] | differs[1], F.lit(False))
 
 
-def _under_keys(profiles: DataFrame, keys: Mapping[Sequence[str], Column]) -> DataFrame:
-    """Each ``node`` under every ``key`` whose fields it has, and whether it ``seeks`` there."""
+def _under_keys(profiles: DataFrame, keys: _Keys) -> DataFrame:
+    """Each profile under every ``key`` whose fields it has, and whether it ``seeks`` there."""
     entries = [
         F.when(
             reduce(and_, map(F.isnotnull, names)),
-            F.struct(F.xxhash64(F.lit(number), *names).alias("key"), seeks.alias("seeks")),
+            F.struct(
+                F.xxhash64(F.lit(number), *names).alias("key"),
+                (F.lit(True) if seeks is None else seeks).alias("seeks"),
+                F.lit(seeks is None).alias("all_seek"),
+            ),
         )
         for number, (names, seeks) in enumerate(keys.items())
     ]
-    return profiles.select("node", "shared", F.inline(F.array(*entries))).dropna(subset="key")
+    return profiles.select("*", F.inline(F.array(*entries))).dropna(subset="key")
 
 
-def _sharing_a_key(profiles: DataFrame, keys: Mapping[Sequence[str], Column]) -> DataFrame:
+def _sharing_a_key(profiles: DataFrame, keys: _Keys) -> DataFrame:
+    """Members are shuffled only under keys that someone seeks and that can hold a pair."""
     members = _under_keys(profiles, keys)
-    seekers = members.where("seeks").select("key", F.col("node").alias("partner"))
-    return _compared(join_many(seekers, members.drop("seeks"), ["key"]), profiles)
+    may_pair = (F.count("*") > 1) | F.bool_or(F.col("shared") | ~F.col("all_seek"))
+    sought = members.where("seeks").groupBy("key").agg(may_pair.alias("may_pair"))
+    place = F.struct("parcel", "unit").alias("a")
+    members = members.select("key", "node", place, "shared", "seeks")
+    members = materialize(sift(members, sought.where("may_pair"), "key")[0])
+    seekers = members.where("seeks").select("key", "node", "a").toDF("key", "partner", "b")
+    is_pair = (F.col("node") != F.col("partner")) | F.col("shared")
+    pairs = join_many(seekers, members.drop("seeks"), ["key"])
+    return _compared(pairs.where(is_pair & ~_are_apart(F.col("a"), F.col("b"))), profiles)
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     ends = F.least("node", "partner").alias("a_node"), F.greatest("node", "partner").alias("b_node")
-    is_pair = (F.col("node") != F.col("partner")) | F.col("shared")
-    pairs = materialize(pairs.where(is_pair).select(*ends).distinct())
+    joined = pairs = materialize(pairs.select(*ends).distinct())
     for end in ("a", "b"):
-        whole = profiles.select(F.col("node").alias(f"{end}_node"), F.struct("*").alias(end))
-        pairs = lookup(pairs, whole, [f"{end}_node"], "inner")
-    return compare(pairs.select("a", "b"))
+        node = f"{end}_node"
+        wanted, _ = sift(profiles, pairs.select(F.col(node).alias("node")), "node")
+        whole = wanted.select(F.col("node").alias(node), F.struct("*").alias(end))
+        joined = lookup(joined, whole, [node], "inner", find_hot_keys(pairs, [node]))
+    return compare(joined.select("a", "b"))
 
 
 def _agreement(name: str, one: Column, other: Column) -> Column:

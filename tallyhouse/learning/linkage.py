@@ -16,11 +16,13 @@ from tallyhouse.learning.comparisons import property_candidates, sale_candidates
 from tallyhouse.learning.match_model import PROPERTY_FIELDS, TRANSACTION_FIELDS, MatchModel
 from tallyhouse.operators.cleaning import normalize_nulls, nulls_last
 from tallyhouse.operators.components import components
+from tallyhouse.operators.sieve import sift, with_copies_counted
 from tallyhouse.operators.skew import fanned_out, lookup
 from tallyhouse.sources.folders import materialize
 
 _PROPERTY = (*PROPERTY_FIELDS, "unit")
 _PROFILE = ("node", "property", *_PROPERTY, *TRANSACTION_FIELDS)
+_RECORD = ("record_id", "uniqueid", "parcel", "copies")
 
 
 def link_records(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -32,8 +34,8 @@ def link_records(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
     Links and recoveries need a probability of at least ``threshold``, and a record that fits two
     parcels equally well gets neither.
     """
-    records = materialize(comparable_records(staging))
-    profiles = materialize(sale_profiles(records))
+    records = comparable_records(staging)
+    profiles = sale_profiles(records)
     model = MatchModel.fit(training_pairs(profiles))
     sales = materialize(_from_both_ends(model, sale_candidates(profiles)))
     properties = materialize(_property_profiles(profiles))
@@ -42,19 +44,21 @@ def link_records(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     best = sales.groupBy("own.node").agg(F.max("match_probability").alias("match_probability"))
     groups = components(_links(sales, recovered, threshold))
-    settled = materialize(
-        lookup(profiles.select("node", "property"), recovered, ["property"])
-        .join(best, "node", "left")
-        .join(groups, "node", "left")
-        .drop("property")
-    )
+    matched = materialize(best.join(groups, "node", "left"))
+    # A record that has its parcel id and no candidate is a sale by itself, and needs no join.
+    paired, alone = sift(records.where(F.isnotnull("parcel")), matched, "node")
+    unsettled = paired.union(records.where(F.isnull("parcel"))).select(*_RECORD, "node", "property")
+    settled = lookup(lookup(materialize(unsettled), recovered, ["property"]), matched, ["node"])
     # Records of one profile are one sale only if that profile is a match for itself.
     is_linked = F.col("match_probability") >= threshold
     group = F.when(is_linked, F.coalesce("component", "node")).otherwise(F.col("record_id"))
-    grouped = materialize(lookup(records, settled, ["node"]).withColumn("group", group))
+    grouped = materialize(settled.withColumn("group", group).drop("node", "property"))
     first = F.min(F.struct(nulls_last("uniqueid"), "record_id"))["record_id"]
     heads = grouped.groupBy("group").agg(first.alias("sale_id"), F.count("*").alias("sale_records"))
-    return lookup(grouped, heads, ["group"]).select(
+    own_sale = {"sale_id": F.col("record_id"), "sale_records": F.lit(1)}
+    singles = alone.select(*_RECORD).withColumns(own_sale)
+    linked = lookup(grouped, heads, ["group"]).unionByName(singles, allowMissingColumns=True)
+    return linked.select(
         "record_id",
         "uniqueid",
         F.col("parcel").alias("parcelid"),
@@ -85,21 +89,22 @@ def comparable_records(staging: DataFrame) -> DataFrame:
     is_located = F.isnotnull("parcel") | F.isnotnull("street")
     node = digest(*map(F.col, (*_PROPERTY, *TRANSACTION_FIELDS)))
     place = F.when(is_located, digest(*map(F.col, _PROPERTY))).otherwise(node)
-    return (
-        parsed.withColumns(fields)
-        .groupBy("record_id", "uniqueid", *_PROPERTY, *TRANSACTION_FIELDS)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"node": node, "property": place})
-    )
+    records = parsed.withColumns(fields).withColumns({"node": node, "property": place})
+    stored = materialize(records.select("record_id", "uniqueid", *_PROFILE), "zstd")
+    return with_copies_counted(stored, "record_id", "copies")
 
 
 def sale_profiles(records: DataFrame) -> DataFrame:
     """The distinct values of the compared fields, and whether several records ``shared`` them."""
-    return records.groupBy(*_PROFILE).agg((F.count("*") > 1).alias("shared"))
+    counted = with_copies_counted(records.select(*_PROFILE), "node", "records")
+    return counted.select(*_PROFILE, (F.col("records") > 1).alias("shared"))
 
 
 def _property_profiles(profiles: DataFrame) -> DataFrame:
-    places = profiles.select(F.col("property").alias("node"), "property", *_PROPERTY).distinct()
+    """The distinct properties, at least of every street on which a parcel id is missing."""
+    located = profiles.dropna(subset="street")
+    nearby, _ = sift(located, located.where(F.isnull("parcel")), "street")
+    places = nearby.select(F.col("property").alias("node"), "property", *_PROPERTY).distinct()
     return places.to(profiles.schema)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.learning import comparisons, linkage, queries
 from tallyhouse.learning.match_model import MatchModel
+from tallyhouse.operators import sieve
 from tallyhouse.sources.folders import materialize
 from tests.support import frame, sql_rows, tuples
 
@@ -110,6 +111,28 @@ def test_missing_parcel_ids_are_recovered(linked):
     assert all(recovered)
 
 
+def test_candidates_in_one_building_grow_with_its_units_and_not_their_square(spark):
+    sale = {"legalreference": "D1", "saledate": "May 7, 2015", "saleprice": "100"}
+    records = [
+        sale | {"parcelid": parcel, "propertyaddress": f"6 FIR ST UNIT {unit}, COLE"}
+        for unit in range(1, 61)
+        for parcel in (f"P{unit}", "")
+    ]
+    staging = frame(spark, schemas.HOUSING_STAGING, records)
+    profiles = linkage.sale_profiles(linkage.comparable_records(staging))
+    assert comparisons.sale_candidates(profiles).count() == 60
+    assert comparisons.property_candidates(profiles).count() == 60
+
+
+@pytest.mark.parametrize(("word_bits", "most_passing"), [(20, 210), (2, 5_000)])
+def test_sieve_lets_every_wanted_row_through(spark, monkeypatch, word_bits, most_passing):
+    monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
+    passing, rest = sieve.sift(spark.range(5_000), spark.range(200), "id")
+    passing, rest = ([row.id for row in part.collect()] for part in (passing, rest))
+    assert sorted(passing + rest) == list(range(5_000))
+    assert set(range(200)) <= set(passing) and len(passing) <= most_passing
+
+
 class TestHandMadeCases:
     NAMES = "parcelid propertyaddress legalreference saledate saleprice totalvalue".split()
     CASES = {
