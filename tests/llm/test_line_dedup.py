@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallyhouse.llm import line_search
 from tallyhouse.llm.line_dedup import remove_repeated_lines, simhash, within_edit_distance
 from tests.llm import corpus
 from tests.support import assert_rows, frame, settings
@@ -106,6 +107,28 @@ def test_near_copies_of_any_length_go_by_edit_similarity_alone(spark):
     assert_rows(remove_repeated_lines(docs).select("doc_id", "n_removed"), expected)
 
 
+def test_near_copies_take_about_one_comparison_each(spark, monkeypatch):
+    chance, batches = random.Random(4), corpus.compared_pairs(monkeypatch)
+    originals = [corpus.prose(chance, 60) for _ in range(10)]
+    texts = [corpus.edited(chance, line) for _ in range(25) for line in originals]
+    found = remove_repeated_lines(corpus.documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "n_removed"), [(n, int(n >= 10)) for n in range(250)])
+    assert sum(batches) < 300
+
+
+def test_bucket_split_into_lanes_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_search, "_CROWD", 1)
+    monkeypatch.setattr(line_search, "_RESIDENTS_PER_LANE", 1)
+    monkeypatch.setattr(line_search, "_neighbours", lambda *_: frame(spark, "a long, b long", []))
+    chance = random.Random(5)
+    passage = corpus.prose(chance, 12)
+    originals = [f"{corpus.prose(chance, 12)} {passage}" for _ in range(15)]
+    rows = list(enumerate(corpus.edited(chance, line) for line in originals * 3))
+    expected = [(row[0], "\n".join(lines)) for row, lines in remaining_lines(rows).items()]
+    found = remove_repeated_lines(corpus.documents(spark, rows))
+    assert_rows(found.select("doc_id", "text"), expected)
+
+
 def test_fingerprints_of_ties_and_of_long_lines(spark):
     lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
