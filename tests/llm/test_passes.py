@@ -1,6 +1,7 @@
 """Work that is split into passes keeps little on disk and loses no row."""
 
 import random
+import re
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tallyhouse.llm.passes import Passes, Share
 from tallyhouse.sources import folders
 from tallyhouse.sources.folders import Scratch
 from tests.llm.corpus import documents, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def stored_rows(folder, column):
@@ -62,3 +63,18 @@ def test_one_crowded_bucket_is_spread_over_passes(spark):
     expected = [(a, b) for a, b in combinations(range(30), 2) if b > 9]
     assert_rows([tuple(pair) for pairs in found for pair in pairs], expected)
     assert max(map(len, found)) < len(expected)
+
+
+def test_rows_of_all_passes_are_read_by_one_scan(spark):
+    with Scratch(spark) as scratch:
+        rows = Passes(1).keep(scratch, 4, lambda share: spark.range(-9, 9).where(share.holds("id")))
+        assert_rows(rows, [(n,) for n in range(-9, 9)])
+        assert plan_of(rows).count("ReadSchema") == 1
+
+
+def test_passes_share_their_generated_code(spark, capsys):
+    sources = []
+    for number in range(2):
+        spark.range(9).where(Share(number, 2).holds("id")).explain("codegen")
+        sources.append(re.findall(r"^/\* \d+ \*/.*", capsys.readouterr().out, re.MULTILINE))
+    assert sources[0] and sources[0] == sources[1]
