@@ -166,5 +166,22 @@ def test_shortcuts_agree_with_the_full_edit_distance(spark):
     assert_rows(within_edit_distance(rows, 0.8), expected)
 
 
+def test_long_lines_with_scattered_typos_need_no_full_comparison(spark, monkeypatch):
+    chance = random.Random(6)
+    line = corpus.prose(chance, 700)
+    # The typos are made up for the test.
+    mistyped = "".join("00" if at % 20 == 0 else letter for at, letter in enumerate(line))
+    shifted = f"{corpus.prose(chance, 160)} {line}"
+    rewritten = line[:3_000] + corpus.prose(chance, 240)
+    others = [mistyped, shifted, rewritten]
+    assert [is_similar(line, other) for other in others] == [True, True, False]
+
+    pairs = [(n, line.split(), other.split()) for n, other in enumerate(others)]
+    rows = frame(spark, "n int, a_words array<string>, b_words array<string>", pairs)
+    assert_rows(within_edit_distance(rows, 0.8).select("n"), [(0,), (1,)])
+    monkeypatch.setattr(F, "call_function", lambda *_: F.lit(-1))
+    assert_rows(within_edit_distance(rows, 0.8).select("n"), [(0,)])
+
+
 def test_empty_table_has_no_lines(spark):
     assert remove_repeated_lines(corpus.documents(spark, [])).collect() == []
