@@ -171,7 +171,7 @@ def test_long_lines_with_scattered_typos_need_no_full_comparison(spark, monkeypa
     line = corpus.prose(chance, 700)
     # The typos are made up for the test.
     mistyped = "".join("00" if at % 20 == 0 else letter for at, letter in enumerate(line))
-    shifted = f"{corpus.prose(chance, 160)} {line}"
+    shifted = f"{corpus.prose(chance, 80)} {mistyped}"
     rewritten = line[:3_000] + corpus.prose(chance, 240)
     others = [mistyped, shifted, rewritten]
     assert [is_similar(line, other) for other in others] == [True, True, False]
