@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import line_search
 from tallyhouse.llm.line_dedup import remove_repeated_lines, simhash, within_edit_distance
+from tallyhouse.sources import folders
 from tests.llm import corpus
 from tests.support import assert_rows, frame, settings
 
@@ -129,6 +130,34 @@ def test_bucket_split_into_lanes_loses_no_link(spark, monkeypatch):
     assert_rows(found.select("doc_id", "text"), expected)
 
 
+def test_lines_that_share_a_passage_are_linked_without_storing_their_pairs(spark, monkeypatch):
+    chance, stored, write = random.Random(7), [], folders._write_and_scan
+
+    def counted(*arguments):
+        rows = write(*arguments)
+        if {"a", "b"} <= set(rows.columns):
+            stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(folders, "_write_and_scan", counted)
+    monkeypatch.setattr(line_search, "_neighbours", lambda *_: frame(spark, "a long, b long", []))
+    passage = corpus.prose(chance, 18)
+    lines = [f"{passage} {corpus.prose(chance, 20)[:70]}" for _ in range(500)]
+    # Made-up typos in every gram leave these copies only the buckets of the passage to meet in.
+    copies = [passage + regex.sub(r"(...).", r"\g<1>0", line[-71:]) for line in lines[:10]]
+    assert all(map(is_similar, map(normalised, lines), map(normalised, copies)))
+    found = remove_repeated_lines(corpus.documents(spark, enumerate([*lines, *copies])))
+    assert_rows(found.select("doc_id", "n_removed"), [(n, int(n >= 500)) for n in range(510)])
+    assert max(stored) < 10 * len(lines)
+
+
+def test_lines_of_unlike_length_take_no_seat_in_their_bucket(spark):
+    lengths = [(1, 79), (1, 100), (2, 80), (2, 100), (2, 126), (2, 500), (3, 100)]
+    rows = [(node, length, bucket) for node, (bucket, length) in enumerate(lengths)]
+    residents = frame(spark, "node long, length int, bucket long", rows)
+    assert_rows(line_search._shared_seats(residents, 0.8).select("node"), [(2,), (3,)])
+
+
 def test_fingerprints_of_ties_and_of_long_lines(spark):
     lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
