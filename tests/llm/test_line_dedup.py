@@ -7,8 +7,9 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm import line_search
+from tallyhouse.llm import line_dedup, line_search
 from tallyhouse.llm.line_dedup import remove_repeated_lines, simhash, within_edit_distance
+from tallyhouse.llm.passes import Passes
 from tallyhouse.sources import folders
 from tests.llm import corpus
 from tests.support import assert_rows, frame, settings
@@ -158,6 +159,23 @@ def test_lines_of_unlike_length_take_no_seat_in_their_bucket(spark):
     assert_rows(line_search._shared_seats(residents, 0.8).select("node"), [(2,), (3,)])
 
 
+def test_verifying_pairs_reads_all_lines_only_once(spark, monkeypatch):
+    texts = ["some line", "some lime", "same line", "another one", "in no pair"]
+    pairs = frame(spark, "a long, b long", [(0, 1), (0, 2), (1, 2), (2, 3)])
+    inputs, write = [], folders._write_and_scan
+
+    def recorded(spark, rows, *arguments):
+        inputs.extend(rows.inputFiles())
+        return write(spark, rows, *arguments)
+
+    monkeypatch.setattr(folders, "_write_and_scan", recorded)
+    with folders.Scratch(spark) as scratch:
+        lines = scratch.keep(frame(spark, "node long, line string", list(enumerate(texts))))
+        found = line_dedup._similar_pairs(lines, 48, 0.8, Passes(2**20), scratch, pairs)
+        assert_rows(found, [(0, 1), (0, 2)])
+        assert inputs.count(lines.inputFiles()[0]) == 1
+
+
 def test_fingerprints_of_ties_and_of_long_lines(spark):
     lists = [[str(n) for n in range(size)] for size in (1, 2, 254, 255, 256)]
     lists += [["same"] * size for size in (255, 256, 65_535, 65_536)]
