stream_full_coverage: merge arriving days in one shuffle

Symptom: Keeping the coverage table current shuffled 66 MB for 36 MB of input.
Evidence: Each day crossed three shuffles before it was stored: to reduce the batch (13 MB), to merge it with the stored days (13 MB) and to gather its cell for writing (19 MB). Together they removed under 1% of the rows.
Fix: One range shuffle on cell, location and date now drops repeats and lays out the files, and a large cell is divided among tasks. Hot locations are still combined before they are shuffled. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 330 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 940 MB; at 6 GB of input CPU 1096 -> 810 s, shuffle 6.02 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 504 MB; with hot keys, at 1 GB of input CPU 384 -> 353 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 218 -> 940 MB.

@@ -6,7 +6,7 @@ their partners are copied to each of those salts. All other keys keep the single
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -49,6 +49,12 @@ class HotKeys:
         last = F.when(self.holds(), self._salt_count() - 1).otherwise(0)
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
+    def collapse(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of hot keys by their aggregate, for a shuffle that cannot combine."""
+        if not self:
+            return rows
+        return rows.where(~self.holds()).unionByName(aggregate(rows.where(self.holds())))
+
     def _salt_count(self) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
         return F.try_element_at(counts, F.xxhash64(*self.columns))

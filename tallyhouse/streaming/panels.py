@@ -4,7 +4,7 @@ Stored days are partitioned into cells, each holding one month of one bucket of
 reads and rewrites only the cells that it affects.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import month_number, week_of
 from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.operators.ordered import over_groups, running_sum
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import find_hot_keys, lookup, shuffle_partitions
 from tallyhouse.panel.coverage import full_coverage, peak_coverage
 from tallyhouse.panel.days import REPORT_KEY, keyed, with_continent
 from tallyhouse.panel.revisions import RevisedPanel
@@ -58,8 +58,8 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
     """Maintain each country's peak of fully vaccinated people while both panels arrive.
 
     A stream-to-stream join would hold every row in state and multiply repeated keys. Instead each
-    batch is reduced to its distinct days and merged into a side table. The cells that it touches
-    are paired again, and since a peak can only rise, that result is merged into the stored peaks.
+    batch is merged into a side table of distinct days. The cells that it touches are paired again,
+    and since a peak can only rise, that result is merged into the stored peaks.
     """
     namespace, days_table = sink.namespace, f"{sink.table}_days"
     reports = with_continent(deaths).select(*REPORT_KEY, "continent", "population")
@@ -72,10 +72,14 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
             peak = F.max("people_fully_vaccinated").alias("people_fully_vaccinated")
             return days.groupBy(reports.columns).agg(peak).withColumn(_CELL, _cell(buckets))
 
-        new_days = materialize(peaks(arrived))
-        is_touched = F.col(_CELL).isin(_cells_of(new_days))
-        merged = peaks(namespace.read(days_table).where(is_touched).union(new_days))
-        namespace.save_partitions(days_table, merged.hint("rebalance", _CELL), _CELL)
+        new_days = arrived.withColumn(_CELL, _cell(buckets))
+        # One scan counts the batch's rows per cell and, apart from that, per location.
+        groups = new_days.groupingSets([[_CELL], ["location"]], _CELL, "location")
+        sizes = materialize(groups.count())
+        hot = find_hot_keys(sizes.dropna(subset="location"), ["location"], weight=F.col("count"))
+        is_touched = F.col(_CELL).isin(_cells_of(sizes.dropna(subset=_CELL)))
+        merged = namespace.read(days_table).where(is_touched).union(hot.collapse(new_days, peaks))
+        namespace.save_partitions(days_table, _distinct_days(merged), _CELL)
 
         touched = namespace.read(days_table).where(is_touched)
         paired = full_coverage(touched, touched.where(F.col("continent").isNull()))
@@ -135,6 +139,19 @@ def _cells_of(days: DataFrame) -> list[int]:
     return [row[_CELL] for row in days.select(_CELL).distinct().collect()]
 
 
+def _distinct_days(days: DataFrame) -> DataFrame:
+    """Each report once and each day's highest figure, in the order of cell, location and date.
+
+    One shuffle and one sort serve both to drop repeats and to gather the cells for writing. Ranges
+    divide a large cell among tasks, and sorted days compress well when they are shuffled again.
+    """
+    order = [_CELL, *REPORT_KEY]
+    repeats = Window.partitionBy(*order, "continent", "population")
+    place = F.row_number().over(repeats.orderBy(F.desc("people_fully_vaccinated")))
+    ranges = days.repartitionByRange(shuffle_partitions(days.sparkSession), *order)
+    return ranges.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def _at_or_after(cells: list[int], buckets: int) -> Column:
     """Whether a row is in one of the cells, or in a later month of the same bucket."""
     firsts = {cell % buckets: cell for cell in sorted(cells, reverse=True)}

@@ -37,6 +37,16 @@ def test_join_many_equals_a_plain_join_whichever_side_is_larger(spark, either_sc
     assert_rows(skew.join_many(rows, other, ["key"]), rows.join(other, "key"))
 
 
+def test_only_the_rows_of_hot_keys_collapse(spark, at_scale):
+    ordinary = [("a", 1), ("a", 2)]
+    heavy = [(key, value) for key in ("hot", None) for value in range(9)]
+    rows = frame(spark, "key string, value long", ordinary + heavy)
+    collapsed = skew.find_hot_keys(rows, ["key"]).collapse(
+        rows, lambda some: some.groupBy("key").agg(F.max("value").alias("value"))
+    )
+    assert_rows(collapsed, [*ordinary, ("hot", 8), (None, 8)])
+
+
 def test_every_key_that_could_hold_up_a_task_is_hot(spark, at_scale):
     heavy = [(key,) for key in range(10) for _ in range(100)]
     rows = frame(spark, "key long", heavy + [(key,) for key in range(10, 50)] * 6)

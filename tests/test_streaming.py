@@ -1,6 +1,7 @@
 """Streams end at the batch result, with rows arriving in any order and a stop along the way."""
 
 import random
+import re
 import time
 from datetime import datetime
 
@@ -21,6 +22,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_rows,
+    plan_of,
     run_sql,
     sql_rows,
     stop_at,
@@ -162,6 +164,65 @@ def test_late_row_rewrites_only_its_own_cells_and_leaves_no_scratch(
     assert subfolders(spark, shared_root(spark)) == folders
 
 
+def cover(inbox, sink, reports, figures):
+    """Deliver made-up rows of both panels and bring the coverage table up to date."""
+    deliveries = {
+        "daily_deaths": (["location", "date", "continent", "population"], reports),
+        "daily_vaccinations": (["location", "date", "people_fully_vaccinated"], figures),
+    }
+    for name, (columns, rows) in deliveries.items():
+        inbox.deliver(name, arrow_table(LAYOUTS[name], [dict(zip(columns, row)) for row in rows]))
+    inbox.run(panels.keep_full_coverage, sink, *deliveries)
+
+
+def test_arriving_days_are_merged_and_stored_in_one_shuffle(inbox, namespace, monkeypatch):
+    save_partitions, plans = Namespace.save_partitions, []
+
+    def watched(self, table, rows, *others):
+        plans.append(plan_of(rows))
+        save_partitions(self, table, rows, *others)
+
+    monkeypatch.setattr(Namespace, "save_partitions", watched)
+    day = datetime(2021, 1, 1)
+    cover(inbox, Sink(namespace, "kept"), [("A", day, "Asia", 10)], [("A", day, 1)])
+    [plan] = plans
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_coverage_keeps_each_day_once_among_repeats_and_nulls(inbox, namespace, either_scale):
+    sink = Sink(namespace, "kept")
+    first, noon, later = datetime(2021, 1, 1), datetime(2021, 1, 1, 12), datetime(2021, 2, 1)
+    reports = [
+        ("A", first, "Asia", 100),
+        ("A", first, "Asia", None),
+        ("A", later, "", 0),
+        ("B", first, "Asia", 10),
+        ("C", first, "Asia", 10),
+    ]
+    unusable = [(None, first, "Asia", 1), ("A", None, "Asia", 1), ("A", first, None, 1)]
+    figures = [("A", first, count) for count in (None, *range(9))]
+    figures += [("B", first, None), ("C", noon, 1), (None, first, 99), ("A", None, 99)]
+    cover(inbox, sink, reports * 2 + unusable, figures)
+    cover(inbox, sink, unusable, [])
+    cover(inbox, sink, reports[:1], [("A", first, 3), ("A", later, 50)])
+
+    assert_rows(
+        sink.rows(),
+        [
+            ("Asia", "A", 8, 100, 8.0),
+            ("Asia", "A", 8, None, None),
+            ("", "A", 50, 0, None),
+            ("Asia", "B", None, 10, None),
+        ],
+    )
+    peaks = [("A", first, 8), ("A", later, 50), ("B", first, None), ("C", noon, 1)]
+    assert_rows(
+        namespace.read("kept_days").drop("cell"),
+        [(*report, None) for report in reports]
+        + [(location, date, None, None, peak) for location, date, peak in peaks],
+    )
+
+
 def test_strictly_watched_folder_takes_only_faultless_files(namespace, tmp_path):
     feed = Feed("counts", schemas.declare(count=schemas.COUNT))
     write_lines(tmp_path / "bad.csv", "header", "1", "one")
