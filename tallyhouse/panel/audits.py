panel_cumulative_audit: shuffle the reports once, by location

Symptom: The audit shuffled 41 MB for 36 MB of input.
Evidence: Each panel was shuffled by location and day (18 MB), which removed under 1% of the rows. The days were then stacked into 1,622,807 rows, one per measure, and shuffled again for the windows (23 MB).
Fix: Both panels share one shuffle by location and one sort, which collapses repeated days and feeds all three measures. Rows without any figure are dropped first. A count over the two key columns finds hot locations and widespread repeats, which are still combined ahead. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 222 -> 225 s, shuffle 0.55 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 36 MB; at 6 GB of input CPU 634 -> 504 s, shuffle 3.41 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.48 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 42 MB; with hot keys, at 1 GB of input CPU 194 -> 249 s, shuffle 0.55 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 36 MB.

@@ -4,8 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.skew import pair_counts
-from tallyhouse.panel.days import CONTINENTS, DAY_KEY, REPORT_KEY, WORLD, daily_reports
+from tallyhouse.operators.skew import find_hot_keys, pair_counts
+from tallyhouse.panel.days import (
+    CONTINENTS,
+    DAY_KEY,
+    REPORT_KEY,
+    WORLD,
+    daily_reports,
+    has_many_repeats,
+    keyed,
+    report_counts,
+)
 
 
 def join_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -29,27 +38,14 @@ def join_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 def cumulative_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Days on which a total fell, or changed by other than the daily figures since the last."""
-    series = _measures(
-        deaths, cases=("total_cases", "new_cases"), deaths=("total_deaths", "new_deaths")
-    ).union(_measures(vaccinations, doses=("total_vaccinations", "new_vaccinations")))
-    in_order = Window.partitionBy("measure", "location").orderBy("day")
-
-    def change(name: str) -> Column:
-        return F.col(name) - F.lag(name).over(in_order)
-
-    total_change = F.col("total_change")
-    return (
-        series.withColumn("reported", F.sum(F.coalesce("daily", F.lit(0))).over(in_order))
-        .where(F.col("total").isNotNull())
-        .select(
-            "measure",
-            *DAY_KEY,
-            F.lag("day").over(in_order).alias("previous_day"),
-            change("total").alias("total_change"),
-            change("reported").alias("reported_change"),
-        )
-        .where((total_change < 0) | (total_change != F.col("reported_change")))
+    cases, dead = ("total_cases", "new_cases"), ("total_deaths", "new_deaths")
+    doses = ("total_vaccinations", "new_vaccinations")
+    figures = deaths.select(*REPORT_KEY, *cases, *dead).unionByName(
+        vaccinations.select(*REPORT_KEY, *doses), allowMissingColumns=True
     )
+    changes = _measures(figures, cases=cases, deaths=dead, doses=doses)
+    total_change = F.col("total_change")
+    return changes.where((total_change < 0) | (total_change != F.col("reported_change")))
 
 
 def subtotal_audit(deaths: DataFrame) -> DataFrame:
@@ -79,14 +75,31 @@ def subtotal_audit(deaths: DataFrame) -> DataFrame:
 
 
 def _measures(panel: DataFrame, **measures: tuple[str, str]) -> DataFrame:
-    """One row per measure, location and day, with the measure's ``total`` and ``daily`` columns."""
+    """Per measure, location and day, the changes since the last earlier day that has a total.
+
+    A measure names its total and its daily column; on a day without a total its changes are null.
+    The measures stay side by side until the end, so they share one shuffle and one sort.
+    """
     columns = [name for pair in measures.values() for name in pair]
-    stacked = [
-        F.struct(
+    counts = report_counts(keyed(panel).groupBy("location"))
+    hot = None if has_many_repeats(counts) else find_hot_keys(counts, ["location"], F.col("rows"))
+    days = daily_reports(panel.dropna(how="all", subset=columns), *columns, hot_locations=hot)
+    in_order = Window.partitionBy("location").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def previous(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    def changes(measure: str, total: Column, daily: Column) -> Column:
+        has_total = total.isNotNull()
+        reported = F.when(has_total, F.sum(F.coalesce(daily, F.lit(0))).over(in_order))
+        return F.struct(
             F.lit(measure).alias("measure"),
-            F.col(total).alias("total"),
-            F.col(daily).alias("daily"),
+            *DAY_KEY,
+            previous(F.when(has_total, F.col("day"))).alias("previous_day"),
+            (total - previous(total)).alias("total_change"),
+            (reported - previous(reported)).alias("reported_change"),
         )
-        for measure, (total, daily) in measures.items()
-    ]
-    return daily_reports(panel, *columns).select(*DAY_KEY, F.inline(F.array(*stacked)))
+
+    stacked = [changes(measure, *map(F.col, pair)) for measure, pair in measures.items()]
+    return days.select(F.array(*stacked).alias("changes")).select(F.inline("changes"))

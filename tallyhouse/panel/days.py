@@ -1,14 +1,16 @@
 """What the panel jobs share: which locations are countries, and one report per location and day.
 
 Subtotals such as World stand among the countries, and a day may be reported more than once. Jobs
-that follow a location through time first collapse its rows to one per day. That aggregate combines
-before the shuffle and bounds every series by the calendar, however many rows a location has.
+that follow a location through time first collapse its rows to one per day. At least for hot
+locations that aggregate combines before the shuffle, and it bounds every series by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.skew import HotKeys, shuffle_partitions
+from tallyhouse.sources.folders import materialize
 
 REPORT_KEY = ["location", "date"]
 DAY_KEY = ["location", "day"]
@@ -39,9 +41,46 @@ def dated(panel: DataFrame) -> DataFrame:
     return keyed(panel).withColumn("day", day_of(F.col("date")))
 
 
-def daily_reports(panel: DataFrame, *columns: str) -> DataFrame:
-    """One row per location and ``day``, holding the largest value of each column."""
-    return dated(panel).groupBy(DAY_KEY).agg(*[F.max(name).alias(name) for name in columns])
+def report_counts(groups: GroupedData) -> DataFrame:
+    """Store each group's number of ``rows`` and the most ``days`` that they can fall on."""
+    rows, span = F.count("*"), F.datediff(day_of(F.max("date")), day_of(F.min("date"))) + 1
+    return materialize(groups.agg(rows.alias("rows"), F.least(rows, span).alias("days")))
+
+
+def has_many_repeats(counts: DataFrame) -> bool:
+    """Whether the locations' :func:`report_counts` clearly exceed the two panels' two rows a day.
+
+    Such rows are best combined before they are sorted, as a sort has to hold every repeat.
+    """
+    return bool(counts.agg(F.sum("rows") > 3 * F.sum("days")).first()[0])
+
+
+def daily_reports(
+    panel: DataFrame, *columns: str, hot_locations: HotKeys | None = None
+) -> DataFrame:
+    """One row per location and ``day``, holding the largest value of each column.
+
+    If the ``hot_locations`` are known, only those are combined ahead. All rows are then shuffled by
+    location and collapsed in order of day, and later windows reuse both the shuffle and the sort.
+    """
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(DAY_KEY).agg(*[F.max(name).alias(name) for name in columns])
+
+    if hot_locations is None:
+        return combined(dated(panel))
+
+    in_order = Window.partitionBy("location").orderBy("day")
+    same_day = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    largest = [F.max(name).over(same_day).alias(name) for name in columns]
+    is_repeat = F.lag("day").over(in_order).eqNullSafe(F.col("day"))
+    return (
+        hot_locations.collapse(dated(panel).select(*DAY_KEY, *columns), combined)
+        .repartition(shuffle_partitions(panel.sparkSession), "location")
+        .select(*DAY_KEY, *largest, is_repeat.alias("is_repeat"))
+        .where(~F.col("is_repeat"))
+        .drop("is_repeat")
+    )
 
 
 def timeline() -> WindowSpec:

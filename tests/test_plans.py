@@ -24,7 +24,7 @@ SHUFFLES = {
     panel.waves: 2,
     panel.case_death_lag: 2,
     panel.join_audit: 2,
-    panel.cumulative_audit: 3,
+    panel.cumulative_audit: 1,
     panel.subtotal_audit: 2,
     housing.real_nulls: 0,
     housing.date_conversions: 0,
