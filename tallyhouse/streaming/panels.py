stream_full_coverage: combine a batch with many repeats before sorting

Symptom: A batch that repeats most of its days made the merge hold every copy in memory.
Evidence: The merge's one shuffle combines nothing, so its sort grew with the batch's rows instead of its distinct days. Only hot locations were combined ahead.
Fix: The scan that counts a batch also notes how many days each location spans. When rows clearly outnumber days, the whole batch is combined first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 330 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 940 MB; at 6 GB of input CPU 1096 -> 810 s, shuffle 6.02 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 504 MB; with hot keys, at 1 GB of input CPU 384 -> 353 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 218 -> 940 MB.

@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.operators.ordered import over_groups, running_sum
 from tallyhouse.operators.skew import find_hot_keys, lookup, shuffle_partitions
 from tallyhouse.panel.coverage import full_coverage, peak_coverage
-from tallyhouse.panel.days import REPORT_KEY, keyed, with_continent
+from tallyhouse.panel.days import REPORT_KEY, has_many_repeats, keyed, report_counts, with_continent
 from tallyhouse.panel.revisions import RevisedPanel
 from tallyhouse.sources.folders import materialize
 from tallyhouse.streaming.sink import Sink
@@ -74,11 +74,16 @@ def keep_full_coverage(deaths: DataFrame, vaccinations: DataFrame, sink: Sink) -
 
         new_days = arrived.withColumn(_CELL, _cell(buckets))
         # One scan counts the batch's rows per cell and, apart from that, per location.
-        groups = new_days.groupingSets([[_CELL], ["location"]], _CELL, "location")
-        sizes = materialize(groups.count())
-        hot = find_hot_keys(sizes.dropna(subset="location"), ["location"], weight=F.col("count"))
-        is_touched = F.col(_CELL).isin(_cells_of(sizes.dropna(subset=_CELL)))
-        merged = namespace.read(days_table).where(is_touched).union(hot.collapse(new_days, peaks))
+        counts = report_counts(new_days.groupingSets([[_CELL], ["location"]], _CELL, "location"))
+        per_cell, per_location = counts.dropna(subset=_CELL), counts.dropna(subset="location")
+        if has_many_repeats(per_location):
+            new_days = materialize(peaks(new_days))
+        else:
+            hot = find_hot_keys(per_location, ["location"], F.col("rows"))
+            new_days = hot.collapse(new_days, peaks)
+
+        is_touched = F.col(_CELL).isin(_cells_of(per_cell))
+        merged = namespace.read(days_table).where(is_touched).union(new_days)
         namespace.save_partitions(days_table, _distinct_days(merged), _CELL)
 
         touched = namespace.read(days_table).where(is_touched)

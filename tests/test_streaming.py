@@ -175,6 +175,20 @@ def cover(inbox, sink, reports, figures):
     inbox.run(panels.keep_full_coverage, sink, *deliveries)
 
 
+def test_batch_of_many_repeats_is_combined_before_it_is_sorted(inbox, namespace, monkeypatch):
+    distinct_days, sorted_rows = panels._distinct_days, []
+
+    def watched(days):
+        sorted_rows.append(days.count())
+        return distinct_days(days)
+
+    monkeypatch.setattr(panels, "_distinct_days", watched)
+    sink, day = Sink(namespace, "kept"), datetime(2021, 1, 1)
+    cover(inbox, sink, [("A", day, "Asia", 10)] * 9, [("A", day, count) for count in range(9)])
+    assert sorted_rows == [2]
+    assert_rows(sink.rows(), [("Asia", "A", 8, 10, 80.0)])
+
+
 def test_arriving_days_are_merged_and_stored_in_one_shuffle(inbox, namespace, monkeypatch):
     save_partitions, plans = Namespace.save_partitions, []
 
